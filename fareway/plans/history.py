@@ -139,9 +139,8 @@ def compact(ws: Workspace, table_name: str = config.RAW_TABLE, small_bytes: int
     if stats["small_files"] >= 2:
         out_files = max(1, -(-int(stats["small_bytes"]) // target_bytes))
         folder = ws.new_version_dir(table_name)
-        ws.store.rows_of(small).drop("source_file").repartition(out_files).write.mode("overwrite").parquet(folder)
-        schema = config.ddl([c for c in config.TRIP_COLUMNS if c[0] != "source_file"])
-        new = written_files(spark, folder, schema).select(
+        ws.store.rows_of(small).repartition(out_files).write.mode("overwrite").parquet(folder)
+        new = written_files(spark, folder, config.ddl(config.TRIP_COLUMNS)).select(
             "file_path", F.lit("add").alias("action"), "record_count", "file_size"
         )
         removed = small.select("file_path", F.lit("remove").alias("action"), "record_count", "file_size")
@@ -157,7 +156,10 @@ def compact(ws: Workspace, table_name: str = config.RAW_TABLE, small_bytes: int
 
 
 class CompactedStore:
-    """A store that reads rewritten files from their Parquet folder and everything else from the base store."""
+    """A store that reads rewritten files from their Parquet folder and everything else from the base store.
+
+    Rewritten files keep every column, ``source_file`` included, so compaction leaves the rows unchanged.
+    """
 
     def __init__(self, base, folder: str):
         self.base = base
@@ -165,24 +167,198 @@ class CompactedStore:
 
     def rows_of(self, paths: DataFrame) -> DataFrame:
         spark = paths.sparkSession
-        schema = config.ddl([c for c in config.TRIP_COLUMNS if c[0] != "source_file"])
-        rewritten = spark.read.schema(schema).parquet(self.folder).withColumn(
-            "source_file", F.col("_metadata.file_path")
+        rewritten = spark.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(self.folder).withColumn(
+            "_file", F.col("_metadata.file_path")
         )
         mine = rewritten.join(
-            paths.select(F.col("file_path").alias("source_file")).distinct(), "source_file", "left_semi"
+            paths.select(F.col("file_path").alias("_file")).distinct(), "_file", "left_semi"
         ).select(*config.TRIP_COLUMN_NAMES)
         return self.base.rows_of(paths).unionByName(mine)
 
     def row_counts(self, paths: DataFrame) -> DataFrame:
-        counts = self.rows_of(paths).groupBy(F.col("source_file").alias("file_path")).agg(
-            F.count("*").alias("actual_count")
-        )
-        return paths.select("file_path").distinct().join(counts, "file_path", "left").select(
-            "file_path", F.coalesce(F.col("actual_count"), F.lit(0)).cast("bigint").alias("actual_count")
+        spark = paths.sparkSession
+        rewritten = spark.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(self.folder)
+        mine = rewritten.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count("*").alias("n"))
+        base = self.base.row_counts(paths)
+        return base.join(mine, "file_path", "left").select(
+            "file_path", (F.col("actual_count") + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("actual_count")
         )
 
 
 def compact_files(spark: SparkSession, src_dir: str) -> DataFrame:
     """Compacts the raw table's small files and reports file and row counts before and after."""
     return compact(Workspace(spark, src_dir))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. Liveness
+# is spelled out directly here: a path is live after load L when its latest row up to L is an add.
+
+LIVE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log
+), live AS (SELECT * FROM ranked WHERE rn = 1 AND action = 'add')
+"""
+
+LOAD_HISTORY_SQL = """
+WITH loads AS (
+    SELECT table_name, load_id, min(committed_at) AS committed_at, min(operation) AS operation,
+           count(DISTINCT CASE WHEN action = 'add' THEN file_path END) AS added_files,
+           count(DISTINCT CASE WHEN action = 'remove' THEN file_path END) AS removed_files,
+           coalesce(sum(CASE WHEN action = 'add' THEN record_count END), 0) AS added_records,
+           coalesce(sum(CASE WHEN action = 'remove' THEN record_count END), 0) AS removed_records
+    FROM load_log GROUP BY table_name, load_id
+)
+SELECT *, lag(load_id) OVER (PARTITION BY table_name ORDER BY load_id) AS parent_load_id FROM loads
+"""
+
+CURRENT_LOAD_SQL = LIVE_SQL + """
+, latest AS (
+    SELECT table_name, max(load_id) AS load_id, arg_max(committed_at, load_id) AS committed_at
+    FROM load_log GROUP BY table_name
+)
+SELECT l.table_name, l.load_id, l.committed_at,
+       (SELECT count(*) FROM live v WHERE v.table_name = l.table_name) AS live_files,
+       (SELECT sum(record_count) FROM live v WHERE v.table_name = l.table_name) AS live_records
+FROM latest l
+"""
+
+TABLE_FILES_SQL = LIVE_SQL + """
+SELECT table_name, file_path, record_count, file_size, load_id AS added_load_id FROM live
+"""
+
+FILES_PER_LOAD_SQL = """
+WITH loads AS (SELECT DISTINCT table_name, load_id FROM load_log),
+state AS (
+    SELECT l.table_name, l.load_id, g.file_path, g.action, g.record_count, g.file_size,
+           row_number() OVER (PARTITION BY l.table_name, l.load_id, g.file_path
+                              ORDER BY g.load_id DESC, g.entry_id DESC) AS rn
+    FROM loads l JOIN load_log g ON g.table_name = l.table_name AND g.load_id <= l.load_id
+)
+SELECT l.table_name, l.load_id,
+       count(s.file_path) AS live_files, sum(s.record_count) AS live_records, sum(s.file_size) AS live_bytes
+FROM loads l LEFT JOIN state s
+  ON s.table_name = l.table_name AND s.load_id = l.load_id AND s.rn = 1 AND s.action = 'add'
+GROUP BY l.table_name, l.load_id
+"""
+
+FILE_CHANGE_COUNTS_SQL = """
+WITH loads AS (SELECT DISTINCT table_name, load_id FROM load_log),
+after_state AS (
+    SELECT l.table_name, l.load_id, g.file_path, g.action,
+           row_number() OVER (PARTITION BY l.table_name, l.load_id, g.file_path
+                              ORDER BY g.load_id DESC, g.entry_id DESC) AS rn
+    FROM loads l JOIN load_log g ON g.table_name = l.table_name AND g.load_id <= l.load_id
+), before_state AS (
+    SELECT l.table_name, l.load_id, g.file_path, g.action,
+           row_number() OVER (PARTITION BY l.table_name, l.load_id, g.file_path
+                              ORDER BY g.load_id DESC, g.entry_id DESC) AS rn
+    FROM loads l JOIN load_log g ON g.table_name = l.table_name AND g.load_id < l.load_id
+), a AS (SELECT table_name, load_id, file_path FROM after_state WHERE rn = 1 AND action = 'add'),
+b AS (SELECT table_name, load_id, file_path FROM before_state WHERE rn = 1 AND action = 'add')
+SELECT l.table_name, l.load_id,
+       (SELECT count(*) FROM a WHERE a.table_name = l.table_name AND a.load_id = l.load_id
+          AND NOT EXISTS (SELECT 1 FROM b WHERE b.table_name = a.table_name AND b.load_id = a.load_id
+                          AND b.file_path = a.file_path)) AS added_files,
+       (SELECT count(*) FROM a WHERE a.table_name = l.table_name AND a.load_id = l.load_id
+          AND EXISTS (SELECT 1 FROM b WHERE b.table_name = a.table_name AND b.load_id = a.load_id
+                      AND b.file_path = a.file_path)) AS existing_files,
+       (SELECT count(*) FROM b WHERE b.table_name = l.table_name AND b.load_id = l.load_id
+          AND NOT EXISTS (SELECT 1 FROM a WHERE a.table_name = b.table_name AND a.load_id = b.load_id
+                          AND a.file_path = b.file_path)) AS deleted_files,
+       (SELECT count(*) FROM a WHERE a.table_name = l.table_name AND a.load_id = l.load_id) AS total_files
+FROM loads l
+"""
+
+STORAGE_GROWTH_SQL = """
+WITH days AS (
+    SELECT table_name, CAST(committed_at AS DATE) AS day, max(load_id) AS last_load
+    FROM load_log GROUP BY ALL
+), state AS (
+    SELECT d.table_name, d.day, g.file_path, g.action, g.file_size,
+           row_number() OVER (PARTITION BY d.table_name, d.day, g.file_path
+                              ORDER BY g.load_id DESC, g.entry_id DESC) AS rn
+    FROM days d JOIN load_log g ON g.table_name = d.table_name AND g.load_id <= d.last_load
+)
+SELECT d.table_name, d.day, count(s.file_path) AS live_files, sum(s.file_size) AS live_bytes
+FROM days d LEFT JOIN state s ON s.table_name = d.table_name AND s.day = d.day AND s.rn = 1 AND s.action = 'add'
+GROUP BY d.table_name, d.day
+"""
+
+DOUBLE_REGISTRATIONS_SQL = """
+WITH o AS (
+    SELECT *, lag(action) OVER (PARTITION BY table_name, file_path ORDER BY load_id, entry_id) AS prev_action
+    FROM load_log
+)
+SELECT table_name, file_path,
+       count(*) FILTER (WHERE action = 'add' AND prev_action = 'add') AS extra_adds,
+       min(load_id) FILTER (WHERE action = 'add') AS first_load_id,
+       max(load_id) FILTER (WHERE action = 'add') AS last_load_id
+FROM o GROUP BY ALL HAVING count(*) FILTER (WHERE action = 'add' AND prev_action = 'add') > 0
+"""
+
+RAW_TABLE_SCAN_SQL = LIVE_SQL + """
+SELECT t.* FROM trip_records t
+WHERE t.source_file IN (SELECT file_path FROM live WHERE table_name = 'raw.yellow_taxi_trips')
+"""
+
+READ_AS_OF_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log WHERE committed_at <= TIMESTAMP '2024-09-01 00:00:00'
+), live AS (SELECT * FROM ranked WHERE rn = 1 AND action = 'add')
+SELECT t.* FROM trip_records t
+WHERE t.source_file IN (SELECT file_path FROM live WHERE table_name = 'raw.yellow_taxi_trips')
+"""
+
+READ_INCREMENT_SQL = """
+WITH r_end AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log WHERE committed_at <= TIMESTAMP '2024-09-01 00:00:00' AND table_name = 'raw.yellow_taxi_trips'
+), r_start AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log WHERE committed_at <= TIMESTAMP '2024-06-01 00:00:00' AND table_name = 'raw.yellow_taxi_trips'
+)
+SELECT t.* FROM trip_records t
+WHERE t.source_file IN (SELECT file_path FROM r_end WHERE rn = 1 AND action = 'add')
+  AND t.source_file NOT IN (SELECT file_path FROM r_start WHERE rn = 1 AND action = 'add')
+"""
+
+RECONCILE_LOAD_COUNTS_SQL = LIVE_SQL + """
+, actual AS (SELECT source_file, count(*) AS n FROM trip_records GROUP BY 1)
+SELECT v.file_path, v.record_count AS logged_count, coalesce(a.n, 0) AS actual_count
+FROM live v LEFT JOIN actual a ON a.source_file = v.file_path
+WHERE v.table_name = 'raw.yellow_taxi_trips' AND (v.record_count IS NULL OR v.record_count <> coalesce(a.n, 0))
+"""
+
+EXPIRED_FILES_SQL = """
+WITH loads AS (SELECT DISTINCT table_name, load_id, committed_at FROM load_log),
+retained AS (
+    SELECT table_name, load_id FROM loads
+    WHERE committed_at >= TIMESTAMP '2025-05-15 00:00:00' - INTERVAL 30 DAY
+    UNION SELECT table_name, max(load_id) FROM loads GROUP BY table_name
+), state AS (
+    SELECT l.table_name, l.load_id, g.file_path, g.action,
+           row_number() OVER (PARTITION BY l.table_name, l.load_id, g.file_path
+                              ORDER BY g.load_id DESC, g.entry_id DESC) AS rn
+    FROM (SELECT DISTINCT table_name, load_id FROM loads) l
+    JOIN load_log g ON g.table_name = l.table_name AND g.load_id <= l.load_id
+), needed AS (SELECT table_name, load_id, file_path FROM state WHERE rn = 1 AND action = 'add'),
+latest AS (
+    SELECT table_name, file_path, arg_max(file_size, (load_id, entry_id)) AS file_size FROM load_log GROUP BY ALL
+), candidates AS (
+    SELECT DISTINCT table_name, file_path FROM needed
+    EXCEPT
+    SELECT DISTINCT n.table_name, n.file_path FROM needed n JOIN retained r USING (table_name, load_id)
+)
+SELECT c.table_name, c.file_path, l.file_size,
+       EXISTS (SELECT 1 FROM storage_objects o WHERE o.object_path = c.file_path) AS present
+FROM candidates c JOIN latest l USING (table_name, file_path)
+WHERE NOT starts_with(c.file_path, 'landing/')
+"""
+
+ORPHAN_FILES_SQL = """
+SELECT object_path, size_bytes, last_modified FROM storage_objects
+WHERE bucket = 'warehouse' AND last_modified < TIMESTAMP '2025-05-15 00:00:00' - INTERVAL 3 DAY
+  AND object_path NOT IN (SELECT file_path FROM load_log)
+"""

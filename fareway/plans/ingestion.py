@@ -283,3 +283,141 @@ def batch_totals(batches: DataFrame) -> DataFrame:
 def batch_totals_as_of(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rows and amount of the appended table as of each accepted batch."""
     return batch_totals(append_batches(spark, src_dir))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. For jobs
+# that register files, it states the result of a first run over the given log.
+
+TRIP_FILES_SQL = """
+WITH trip_files AS (
+    SELECT object_path, size_bytes, last_modified,
+           regexp_extract(object_path, 'year=(\\d{4})/', 1) || '-' ||
+           regexp_extract(object_path, '/month=(\\d{2})/', 1) AS period
+    FROM storage_objects
+    WHERE bucket = 'landing'
+      AND regexp_matches(object_path, '^landing/yellow_taxi/year=\\d{4}/month=\\d{2}/[^/]+$')
+      AND ends_with(regexp_extract(object_path, '[^/]+$'), '.parquet')
+      AND NOT starts_with(regexp_extract(object_path, '[^/]+$'), '.')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log
+), registered AS (
+    SELECT file_path FROM ranked WHERE rn = 1 AND action = 'add' AND table_name = 'raw.yellow_taxi_trips'
+), counts AS (SELECT source_file, count(*) AS n FROM trip_records GROUP BY 1)
+"""
+
+PERIOD_KEYS_SQL = """
+WITH r AS (
+    SELECT request_id, table_name, trim(start_period) AS s, trim(end_period) AS e, end_period IS NULL AS one
+    FROM ingest_requests
+), idx AS (
+    SELECT request_id, table_name,
+           CASE WHEN regexp_matches(s, '^\\d{4}-\\d{1,2}$')
+                 AND TRY_CAST(split_part(s, '-', 2) AS INT) BETWEEN 1 AND 12
+                THEN TRY_CAST(split_part(s, '-', 1) AS INT) * 12 + TRY_CAST(split_part(s, '-', 2) AS INT) - 1 END AS si,
+           CASE WHEN regexp_matches(e, '^\\d{4}-\\d{1,2}$')
+                 AND TRY_CAST(split_part(e, '-', 2) AS INT) BETWEEN 1 AND 12
+                THEN TRY_CAST(split_part(e, '-', 1) AS INT) * 12 + TRY_CAST(split_part(e, '-', 2) AS INT) - 1 END AS ei,
+           one
+    FROM r
+), months AS (
+    SELECT request_id, table_name, unnest(generate_series(si, CASE WHEN one THEN si ELSE ei END)) AS m
+    FROM idx WHERE si IS NOT NULL AND (one OR ei IS NOT NULL)
+)
+SELECT request_id, table_name, CAST(m // 12 AS BIGINT) AS year, CAST(m % 12 + 1 AS BIGINT) AS month,
+       printf('%04d-%02d', m // 12, m % 12 + 1) AS period,
+       printf('landing/yellow_taxi/year=%04d/month=%02d/', m // 12, m % 12 + 1) AS landing_prefix,
+       printf('landing/yellow_taxi/year=%04d/month=%02d/yellow_tripdata_%04d-%02d.parquet',
+              m // 12, m % 12 + 1, m // 12, m % 12 + 1) AS file_key
+FROM months
+"""
+
+LAND_FILES_SQL = TRIP_FILES_SQL + """
+, periods AS (SELECT DISTINCT table_name, period FROM (""" + PERIOD_KEYS_SQL + """) pk)
+SELECT p.table_name, p.period,
+       CASE WHEN count(*) FILTER (WHERE f.size_bytes > 0) > 0 THEN 'present'
+            WHEN p.period > '2025-04' OR p.period < '2009-01' THEN 'missing' ELSE 'fetch' END AS status,
+       count(f.object_path) AS object_count, coalesce(sum(f.size_bytes), 0) AS landed_bytes
+FROM periods p LEFT JOIN trip_files f ON f.period = p.period
+GROUP BY p.table_name, p.period
+"""
+
+STORAGE_LISTING_SQL = """
+SELECT object_path, size_bytes, last_modified FROM storage_objects
+WHERE starts_with(object_path, 'warehouse/marts/fct_trips/') AND ends_with(object_path, '.parquet')
+"""
+
+VALIDATE_LANDING_SQL = """
+WITH o AS (
+    SELECT object_path, size_bytes, regexp_extract(object_path, '[^/]*$') AS name,
+           CASE WHEN regexp_matches(object_path, 'year=\\d{4}/') AND regexp_matches(object_path, '/month=\\d{1,2}/')
+                THEN regexp_extract(object_path, 'year=(\\d{4})/', 1) || '-' ||
+                     lpad(regexp_extract(object_path, '/month=(\\d{1,2})/', 1), 2, '0') END AS folder_period
+    FROM storage_objects WHERE bucket = 'landing'
+)
+SELECT object_path,
+       CASE WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'marker'
+            WHEN NOT ends_with(name, '.parquet') THEN 'not_parquet'
+            WHEN size_bytes = 0 THEN 'empty'
+            WHEN regexp_extract(name, 'yellow_tripdata_(\\d{4}-\\d{2})', 1) = ''
+              OR folder_period IS NULL
+              OR regexp_extract(name, 'yellow_tripdata_(\\d{4}-\\d{2})', 1) <> folder_period THEN 'period_mismatch'
+            ELSE 'ok' END AS reason
+FROM o
+"""
+
+PENDING_FILES_SQL = TRIP_FILES_SQL + """
+SELECT object_path, period, size_bytes, last_modified FROM trip_files
+WHERE size_bytes > 0 AND object_path NOT IN (SELECT file_path FROM registered)
+"""
+
+REGISTER_FILES_SQL = TRIP_FILES_SQL + """
+SELECT object_path AS file_path, coalesce(c.n, 0) AS record_count, size_bytes AS file_size
+FROM trip_files f LEFT JOIN counts c ON c.source_file = f.object_path
+WHERE size_bytes > 0 AND object_path NOT IN (SELECT file_path FROM registered)
+"""
+
+INGEST_PERIODS_SQL = TRIP_FILES_SQL + """
+, periods AS (SELECT DISTINCT table_name, period FROM (""" + PERIOD_KEYS_SQL + """) pk)
+SELECT p.table_name, p.period, f.object_path AS file_path,
+       CASE WHEN f.object_path IS NULL THEN 'missing'
+            WHEN f.object_path IN (SELECT file_path FROM registered) THEN 'skipped'
+            WHEN f.size_bytes = 0 THEN 'invalid' ELSE 'registered' END AS status,
+       CASE WHEN f.object_path IS NULL OR (f.size_bytes = 0 AND f.object_path NOT IN (SELECT file_path FROM registered))
+            THEN NULL ELSE coalesce(c.n, 0) END AS record_count
+FROM periods p LEFT JOIN trip_files f ON f.period = p.period LEFT JOIN counts c ON c.source_file = f.object_path
+"""
+
+BACKFILL_PERIODS_SQL = TRIP_FILES_SQL + """
+, months AS (
+    SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS period
+    FROM range(2024 * 12, 2025 * 12 + 4) t(m)
+), per_month AS (
+    SELECT m.period, count(f.object_path) AS files_registered, coalesce(sum(coalesce(c.n, 0)), 0) AS rows_registered
+    FROM months m
+    LEFT JOIN trip_files f
+      ON f.period = m.period AND f.size_bytes > 0 AND f.object_path NOT IN (SELECT file_path FROM registered)
+    LEFT JOIN counts c ON c.source_file = f.object_path
+    GROUP BY m.period
+), before AS (
+    SELECT coalesce(sum(c.n), 0) AS n FROM registered r JOIN counts c ON c.source_file = r.file_path
+)
+SELECT period, files_registered, rows_registered,
+       (SELECT n FROM before) + sum(rows_registered) OVER (ORDER BY period) AS cumulative_rows
+FROM per_month
+"""
+
+BATCH_TOTALS_AS_OF_SQL = """
+WITH ok AS (SELECT batch_no FROM append_batches GROUP BY batch_no HAVING count(*) FILTER (WHERE id IS NULL) = 0),
+per AS (
+    SELECT batch_no, count(*) AS n, sum(amount) AS amt FROM append_batches WHERE batch_no IN (SELECT batch_no FROM ok)
+    GROUP BY batch_no
+)
+SELECT batch_no, sum(n) OVER w AS rows_as_of, coalesce(sum(amt) OVER w, 0.0) AS amount_as_of
+FROM per WINDOW w AS (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+APPEND_ROWS_SQL = """
+SELECT batch_no, id, name, category, amount FROM append_batches
+WHERE batch_no NOT IN (SELECT batch_no FROM append_batches WHERE id IS NULL)
+"""

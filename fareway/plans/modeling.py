@@ -258,3 +258,131 @@ def check_suite(spark: SparkSession, src_dir: str) -> DataFrame:
     staged = models.stage_trips(raw)
     enriched = models.cleaned_trips(raw)
     return quality.suite(staged, enriched, models.fact_columns(enriched), models.dim_date(spark))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their own names.
+
+STAGE_TRIPS_SQL = """
+SELECT * FROM trip_records
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND year(tpep_pickup_datetime) = year(tpep_dropoff_datetime)
+  AND tpep_pickup_datetime <= tpep_dropoff_datetime
+  AND tpep_pickup_datetime >= TIMESTAMP '2009-01-01 00:00:00'
+"""
+
+FILTER_OUTLIERS_SQL = "SELECT * FROM (" + STAGE_TRIPS_SQL + """) s
+WHERE fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100
+  AND tip_amount >= 0 AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+ENRICH_TRIPS_SQL = """
+SELECT *, date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS trip_duration_minutes,
+       CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount END AS tip_pct,
+       CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile
+FROM (""" + FILTER_OUTLIERS_SQL + ") f"
+
+FCT_TRIPS_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, passenger_count, trip_distance, fare_amount,
+       tip_amount, tip_pct, trip_duration_minutes, fare_per_mile, payment_type
+FROM (""" + ENRICH_TRIPS_SQL + ") e"
+
+TRIP_TIME_PARTS_SQL = """
+SELECT source_file, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(year(tpep_pickup_datetime) AS BIGINT) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS BIGINT) AS pickup_month,
+       CAST(day(tpep_pickup_datetime) AS BIGINT) AS pickup_day,
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+       CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS duration_minutes,
+       dayname(tpep_pickup_datetime) AS day_name,
+       dayofweek(tpep_pickup_datetime) IN (0, 6) AS is_weekend,
+       CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount END AS tip_ratio,
+       CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile,
+       strftime(tpep_pickup_datetime, 'landing/yellow_taxi/year=%Y/month=%m/yellow_tripdata_%Y-%m.parquet')
+           AS landing_key
+FROM trip_records
+"""
+
+DIM_ZONES_SQL = """
+SELECT location_id AS zone_key, borough, regexp_replace(zone, '^\\s+|\\s+$', '', 'g') AS zone_name, service_zone,
+       coalesce(service_zone = 'Airports', false) AS is_airport
+FROM taxi_zones
+"""
+
+QUARANTINE_REJECTS_SQL = """
+SELECT * FROM (
+    SELECT *,
+           CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'null_timestamp'
+                WHEN year(tpep_pickup_datetime) <> year(tpep_dropoff_datetime) THEN 'crosses_year'
+                WHEN tpep_pickup_datetime > tpep_dropoff_datetime THEN 'inverted'
+                WHEN tpep_pickup_datetime < TIMESTAMP '2009-01-01 00:00:00' THEN 'before_2009'
+                WHEN NOT coalesce(fare_amount > 0 AND fare_amount <= 500, false) THEN 'bad_fare'
+                WHEN NOT coalesce(trip_distance > 0 AND trip_distance <= 100, false) THEN 'bad_distance'
+                WHEN NOT coalesce(tip_amount >= 0, false) THEN 'bad_tip'
+                WHEN tpep_pickup_datetime < TIMESTAMP '2024-01-01 00:00:00' THEN 'before_2024'
+           END AS reason
+    FROM trip_records
+) WHERE reason IS NOT NULL
+"""
+
+WRITE_MONTH_PARTITIONS_SQL = """
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS row_count
+FROM (""" + FCT_TRIPS_SQL + """) f GROUP BY 1
+"""
+
+READ_MONTH_RANGE_SQL = "SELECT * FROM (" + FCT_TRIPS_SQL + """) f
+WHERE strftime(tpep_pickup_datetime, '%Y-%m') BETWEEN '2024-03' AND '2024-05'
+"""
+
+RAW_SCAN_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name, file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+    FROM load_log
+), raw AS (
+    SELECT * FROM trip_records WHERE source_file IN (
+        SELECT file_path FROM ranked WHERE rn = 1 AND action = 'add' AND table_name = 'raw.yellow_taxi_trips')
+)
+"""
+
+
+def _over_raw(sql: str) -> str:
+    """A model query rewritten to read the raw table instead of every delivered row."""
+    return sql.replace("FROM trip_records", "FROM raw")
+
+
+LAYER_ROW_COUNTS_SQL = RAW_SCAN_SQL + """
+SELECT 'raw' AS layer, (SELECT count(*) FROM raw) AS row_count, CAST(NULL AS VARCHAR) AS error
+UNION ALL SELECT 'staging', (SELECT count(*) FROM (""" + _over_raw(STAGE_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'intermediate', (SELECT count(*) FROM (""" + _over_raw(ENRICH_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'marts', (SELECT count(*) FROM (""" + _over_raw(FCT_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'dim_date', 487, NULL
+"""
+
+BUILD_MODELS_SQL = RAW_SCAN_SQL + """
+SELECT 'stg_yellow_taxi_trips' AS model, count(*) AS row_count,
+       count(DISTINCT strftime(tpep_pickup_datetime, '%Y-%m')) AS month_count, 0 AS checks_failed
+FROM (""" + _over_raw(STAGE_TRIPS_SQL) + """)
+UNION ALL
+SELECT 'fct_trips', count(*), count(DISTINCT strftime(tpep_pickup_datetime, '%Y-%m')), 0
+FROM (""" + _over_raw(FCT_TRIPS_SQL) + """)
+UNION ALL SELECT 'dim_date', 487, NULL, 0
+"""
+
+CHECK_SUITE_SQL = RAW_SCAN_SQL + """
+, stg AS (""" + _over_raw(STAGE_TRIPS_SQL) + """), enr AS (""" + _over_raw(ENRICH_TRIPS_SQL) + """),
+checks AS (
+    SELECT 'stg_yellow_taxi_trips' AS model, 'tpep_pickup_datetime' AS column_name, 'not_null' AS check_name,
+           count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS failures FROM stg
+    UNION ALL SELECT 'int_trips_enriched', 'tpep_pickup_datetime', 'not_null',
+           count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM enr
+    UNION ALL SELECT 'int_trips_enriched', 'tip_pct', 'not_null', count(*) FILTER (WHERE tip_pct IS NULL) FROM enr
+    UNION ALL SELECT 'int_trips_enriched', 'fare_per_mile', 'not_null',
+           count(*) FILTER (WHERE fare_per_mile IS NULL) FROM enr
+    UNION ALL SELECT 'fct_trips', 'tpep_pickup_datetime', 'not_null',
+           count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM enr
+    UNION ALL SELECT 'dim_date', 'date_key', 'not_null', 0
+    UNION ALL SELECT 'dim_date', 'date_key', 'unique', 0
+)
+SELECT *, failures = 0 AS passed FROM checks
+"""
