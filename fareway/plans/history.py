@@ -362,3 +362,24 @@ SELECT object_path, size_bytes, last_modified FROM storage_objects
 WHERE bucket = 'warehouse' AND last_modified < TIMESTAMP '2025-05-15 00:00:00' - INTERVAL 3 DAY
   AND object_path NOT IN (SELECT file_path FROM load_log)
 """
+
+ROLLBACK_LOAD_SQL = """
+WITH t AS (SELECT * FROM load_log WHERE table_name = 'marts.fct_trips'),
+target AS (SELECT load_id FROM (SELECT DISTINCT load_id FROM t) ORDER BY load_id DESC LIMIT 1 OFFSET 1),
+now_state AS (
+    SELECT file_path, action = 'add' AS live, record_count, file_size FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY load_id DESC, entry_id DESC) AS rn FROM t
+    ) WHERE rn = 1
+), then_state AS (
+    SELECT file_path, action = 'add' AS live FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY load_id DESC, entry_id DESC) AS rn
+        FROM t WHERE load_id <= (SELECT load_id FROM target)
+    ) WHERE rn = 1
+)
+SELECT (SELECT max(load_id) + 1 FROM load_log) AS load_id, TIMESTAMP '2025-05-15 00:00:00' AS committed_at,
+       'marts.fct_trips' AS table_name, 'rollback' AS operation,
+       CASE WHEN coalesce(n.live, false) THEN 'remove' ELSE 'add' END AS action,
+       n.file_path, n.record_count, n.file_size
+FROM now_state n LEFT JOIN then_state h USING (file_path)
+WHERE coalesce(n.live, false) <> coalesce(h.live, false)
+"""

@@ -421,3 +421,16 @@ APPEND_ROWS_SQL = """
 SELECT batch_no, id, name, category, amount FROM append_batches
 WHERE batch_no NOT IN (SELECT batch_no FROM append_batches WHERE id IS NULL)
 """
+
+RECORD_LOAD_SQL = TRIP_FILES_SQL + """
+, pending AS (
+    SELECT object_path AS file_path, coalesce(c.n, 0) AS record_count, size_bytes AS file_size
+    FROM trip_files f LEFT JOIN counts c ON c.source_file = f.object_path
+    WHERE size_bytes > 0 AND object_path NOT IN (SELECT file_path FROM registered)
+)
+SELECT (SELECT max(entry_id) FROM load_log) + row_number() OVER (ORDER BY file_path) AS entry_id,
+       (SELECT max(load_id) + 1 FROM load_log) AS load_id, TIMESTAMP '2025-05-15 00:00:00' AS committed_at,
+       'raw.yellow_taxi_trips' AS table_name, 'append' AS operation, 'add' AS action,
+       file_path, record_count, file_size
+FROM pending
+"""

@@ -13,6 +13,7 @@ from fareway.functions import calendar_date, path_period
 from fareway.operators import models
 from fareway.operators.joins import small_side
 from fareway.operators.quality import TRIP_KEY
+from fareway.plans.modeling import ENRICH_TRIPS_SQL
 from fareway.plans.workspace import Workspace, replace_table_files, written_files
 from fareway.sources.loadlog import live_files
 from fareway.sources.tables import taxi_zones, trip_corrections, trip_records, zone_snapshots
@@ -296,3 +297,95 @@ def read_month_and_day_layouts(spark: SparkSession, monthly: str, daily: str, fi
         "pickup_day"
     )
     return by_month.unionByName(by_day)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their own names.
+
+SCD2_SNAPSHOT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM zone_snapshots),
+d AS (
+    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS idx
+    FROM (SELECT DISTINCT snapshot_date FROM s)
+), z AS (SELECT s.*, d.idx FROM s JOIN d USING (snapshot_date)),
+f AS (
+    SELECT *,
+           CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                  OR borough IS DISTINCT FROM lag(borough) OVER w
+                  OR zone IS DISTINCT FROM lag(zone) OVER w
+                  OR service_zone IS DISTINCT FROM lag(service_zone) OVER w THEN 1 ELSE 0 END AS starts
+    FROM z WINDOW w AS (PARTITION BY location_id ORDER BY idx)
+), r AS (SELECT *, sum(starts) OVER (PARTITION BY location_id ORDER BY idx) AS run FROM f),
+v AS (
+    SELECT location_id, run, min(idx) AS first_idx, max(idx) AS end_idx,
+           first(borough ORDER BY idx) AS borough, first(zone ORDER BY idx) AS zone,
+           first(service_zone ORDER BY idx) AS service_zone
+    FROM r GROUP BY location_id, run
+)
+SELECT v.location_id, v.borough, v.zone, v.service_zone, d1.snapshot_date AS valid_from,
+       d2.snapshot_date AS valid_to, d2.snapshot_date IS NULL AS is_current
+FROM v JOIN d d1 ON d1.idx = v.first_idx LEFT JOIN d d2 ON d2.idx = v.end_idx + 1
+"""
+
+
+ZONE_AS_OF_JOIN_SQL = "WITH versions AS (" + SCD2_SNAPSHOT_SQL + "), e AS (" + ENRICH_TRIPS_SQL + """)
+SELECT e.tpep_pickup_datetime, e.pu_location_id, e.fare_amount, v.zone AS zone_at_pickup,
+       v.borough AS borough_at_pickup, v.service_zone AS service_zone_at_pickup
+FROM e LEFT JOIN versions v
+  ON v.location_id = e.pu_location_id AND v.valid_from <= CAST(e.tpep_pickup_datetime AS DATE)
+ AND (v.valid_to IS NULL OR CAST(e.tpep_pickup_datetime AS DATE) < v.valid_to)
+"""
+
+JOIN_DIMENSIONS_SQL = "WITH e AS (" + ENRICH_TRIPS_SQL + """),
+dim AS (
+    SELECT CAST(d AS DATE) AS date_key, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+    FROM unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-05-01', INTERVAL 1 DAY)) t(d)
+)
+SELECT e.tpep_pickup_datetime, e.pu_location_id, e.do_location_id, pz.borough AS pickup_borough,
+       pz.zone AS pickup_zone, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, dim.day_name, dim.is_weekend,
+       e.fare_amount, e.tip_pct, e.trip_duration_minutes
+FROM e
+LEFT JOIN taxi_zones pz ON pz.location_id = e.pu_location_id
+LEFT JOIN taxi_zones dz ON dz.location_id = e.do_location_id
+LEFT JOIN dim ON dim.date_key = CAST(e.tpep_pickup_datetime AS DATE)
+"""
+
+MERGE_TRIPS_SQL = """
+WITH c AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY correction_id) AS copy FROM trip_corrections
+        WHERE vendor_id IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+          AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+    ) WHERE copy = 1
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id
+            ORDER BY emitted_at DESC, correction_id DESC) AS rn
+        FROM c
+    ) WHERE rn = 1
+)
+SELECT t.vendor_id, t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
+       t.ratecode_id, t.store_and_fwd_flag, t.pu_location_id, t.do_location_id, t.payment_type,
+       CASE WHEN l.op = 'U' THEN l.fare_amount ELSE t.fare_amount END AS fare_amount,
+       t.extra, t.mta_tax,
+       CASE WHEN l.op = 'U' THEN l.tip_amount ELSE t.tip_amount END AS tip_amount,
+       t.tolls_amount, t.improvement_surcharge, t.total_amount, t.congestion_surcharge, t.airport_fee, t.source_file
+FROM trip_records t
+LEFT JOIN latest l
+  ON l.vendor_id = t.vendor_id AND l.tpep_pickup_datetime = t.tpep_pickup_datetime
+ AND l.tpep_dropoff_datetime = t.tpep_dropoff_datetime AND l.pu_location_id = t.pu_location_id
+ AND l.do_location_id = t.do_location_id
+WHERE l.op IS NULL OR l.op <> 'D'
+"""
+
+OVERWRITE_PERIOD_SQL = """
+WITH t AS (
+    SELECT *, regexp_extract(source_file, 'year=(\\d{4})/', 1) || '-' ||
+              regexp_extract(source_file, '/month=(\\d{2})/', 1) AS p,
+           ends_with(source_file, '-resend.parquet') AS resend
+    FROM trip_records
+), has_resend AS (SELECT count(*) > 0 AS yes FROM t WHERE resend AND p = '2024-10')
+SELECT * EXCLUDE (p, resend) FROM t
+WHERE (NOT resend AND (p <> '2024-10' OR NOT (SELECT yes FROM has_resend)))
+   OR (resend AND p = '2024-10')
+"""

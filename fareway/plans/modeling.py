@@ -346,31 +346,31 @@ WITH ranked AS (
 """
 
 
-def _over_raw(sql: str) -> str:
+def over_raw_table(sql: str) -> str:
     """A model query rewritten to read the raw table instead of every delivered row."""
     return sql.replace("FROM trip_records", "FROM raw")
 
 
 LAYER_ROW_COUNTS_SQL = RAW_SCAN_SQL + """
 SELECT 'raw' AS layer, (SELECT count(*) FROM raw) AS row_count, CAST(NULL AS VARCHAR) AS error
-UNION ALL SELECT 'staging', (SELECT count(*) FROM (""" + _over_raw(STAGE_TRIPS_SQL) + """)), NULL
-UNION ALL SELECT 'intermediate', (SELECT count(*) FROM (""" + _over_raw(ENRICH_TRIPS_SQL) + """)), NULL
-UNION ALL SELECT 'marts', (SELECT count(*) FROM (""" + _over_raw(FCT_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'staging', (SELECT count(*) FROM (""" + over_raw_table(STAGE_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'intermediate', (SELECT count(*) FROM (""" + over_raw_table(ENRICH_TRIPS_SQL) + """)), NULL
+UNION ALL SELECT 'marts', (SELECT count(*) FROM (""" + over_raw_table(FCT_TRIPS_SQL) + """)), NULL
 UNION ALL SELECT 'dim_date', 487, NULL
 """
 
 BUILD_MODELS_SQL = RAW_SCAN_SQL + """
 SELECT 'stg_yellow_taxi_trips' AS model, count(*) AS row_count,
        count(DISTINCT strftime(tpep_pickup_datetime, '%Y-%m')) AS month_count, 0 AS checks_failed
-FROM (""" + _over_raw(STAGE_TRIPS_SQL) + """)
+FROM (""" + over_raw_table(STAGE_TRIPS_SQL) + """)
 UNION ALL
 SELECT 'fct_trips', count(*), count(DISTINCT strftime(tpep_pickup_datetime, '%Y-%m')), 0
-FROM (""" + _over_raw(FCT_TRIPS_SQL) + """)
+FROM (""" + over_raw_table(FCT_TRIPS_SQL) + """)
 UNION ALL SELECT 'dim_date', 487, NULL, 0
 """
 
 CHECK_SUITE_SQL = RAW_SCAN_SQL + """
-, stg AS (""" + _over_raw(STAGE_TRIPS_SQL) + """), enr AS (""" + _over_raw(ENRICH_TRIPS_SQL) + """),
+, stg AS (""" + over_raw_table(STAGE_TRIPS_SQL) + """), enr AS (""" + over_raw_table(ENRICH_TRIPS_SQL) + """),
 checks AS (
     SELECT 'stg_yellow_taxi_trips' AS model, 'tpep_pickup_datetime' AS column_name, 'not_null' AS check_name,
            count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS failures FROM stg

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fareway import config
 from fareway.operators import models
-from fareway.plans.ingestion import register
-from fareway.plans.modeling import build_models
+from fareway.plans.ingestion import REGISTER_FILES_SQL, register
+from fareway.plans.modeling import FCT_TRIPS_SQL, RAW_SCAN_SQL, build_models, over_raw_table
+from fareway.plans.reports import HOURLY_KPIS_SQL
 from fareway.plans.workspace import Workspace
 from fareway.sources.loadlog import live_files
 
@@ -127,3 +128,9 @@ def stream_hourly_kpis(spark: SparkSession, src_dir: str) -> DataFrame:
     out_dir = f"{ws.root}/hourly_kpis"
     hourly_stream(trips, out_dir, f"{ws.root}/_checkpoints/hourly")
     return read_hourly(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect): what each stream has produced once it has read all its input.
+STREAM_REGISTER_FILES_SQL = REGISTER_FILES_SQL
+REFRESH_ON_LOAD_SQL = RAW_SCAN_SQL + over_raw_table(FCT_TRIPS_SQL)
+STREAM_HOURLY_KPIS_SQL = HOURLY_KPIS_SQL
