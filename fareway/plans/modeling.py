@@ -20,6 +20,7 @@ from fareway.functions import (
     landing_key,
     minutes_crossed,
     part,
+    path_period,
     safe_ratio,
     year_month,
 )
@@ -135,6 +136,23 @@ def read_month_range(spark: SparkSession, src_dir: str, first: str = "2024-03",
     return read_months(spark, folder, config.FACT_COLUMNS, first, last)
 
 
+def export_sample(rows: DataFrame, month: str, n: int, folder: str) -> DataFrame:
+    """Writes up to ``n`` rows delivered for ``month`` (by their file's folders) as exactly one Parquet file.
+
+    The limit is the point of the job: a bounded sample for sharing. Which rows is left to the plan, so
+    Spark stops reading once it has ``n`` rows.
+    """
+    sample = rows.where(path_period("source_file") == month).limit(n)
+    sample.coalesce(1).write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(folder)
+
+
+def export_sample_job(spark: SparkSession, src_dir: str, month: str = "2024-01", n: int = 10000) -> DataFrame:
+    """A sample of one landed month's raw trips, written to a single Parquet file."""
+    ws = Workspace(spark, src_dir, with_history=False)
+    return export_sample(trip_records(spark, src_dir), month, n, f"{ws.root}/exports/sample-{month}")
+
+
 def quarantine(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Writes every raw row the models reject to ``folder`` with its first broken rule.
 

@@ -24,7 +24,18 @@ class Workspace:
         self.root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
         history = [table_path(src_dir, "load_log")] if with_history else []
         self.log = LoadLog(spark, f"{self.root}/_load_log", history)
-        self.store = DeliveredRowStore(trip_records(spark, src_dir))
+        self._store = None
+
+    @property
+    def store(self):
+        """Contents of landed files; opened on first use, so jobs that never read trips need no trip feed."""
+        if self._store is None:
+            self._store = DeliveredRowStore(trip_records(self.spark, self.src_dir))
+        return self._store
+
+    @store.setter
+    def store(self, value) -> None:
+        self._store = value
 
     def table_dir(self, table_name: str) -> str:
         return f"{self.root}/{table_name.replace('.', '/')}"
