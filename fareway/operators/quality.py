@@ -79,7 +79,10 @@ def relationships(trips: DataFrame, zones: DataFrame, corrections: DataFrame) ->
 
     key_ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in TRIP_KEY])
     child = corrections.where(key_ok).select(*TRIP_KEY)
-    parents = trips.select(*TRIP_KEY).where(key_ok)
+    # Trips are the large side and a trip key may repeat many times: keep only trips whose key a correction
+    # names (a size-checked broadcast of the correction keys), collapse repeats map-side, then anti join.
+    wanted = small_side(child.distinct())
+    parents = trips.join(wanted, TRIP_KEY, "left_semi").select(*TRIP_KEY).distinct()
     orphans = child.join(parents, TRIP_KEY, "left_anti")
     corr = orphans.groupBy(*TRIP_KEY).agg(F.count("*").alias("n")).agg(
         F.lit("correction_trip").alias("relationship"),

@@ -173,32 +173,34 @@ def ingest_periods(spark: SparkSession, src_dir: str, committed_at: str | None =
 def backfill(ws: Workspace, objects: DataFrame, first: str, last: str, committed_at: str | None = None) -> DataFrame:
     """Registers a range of months in ascending order, one load per month with pending files.
 
-    Each step is an anti join against the log, so a rerun after a stop resumes at the first unfinished month.
+    The work list (pending trip files of the range with their row counts) is computed in one pass and written
+    to the run folder; then each month with work is committed as its own load, in month order. Pending files
+    are an anti join against the log, so a rerun after a stop resumes at the first unfinished month.
     Returns per month the files and rows it registered and the raw table's rows after it.
     """
     spark = ws.spark
     before_rows = ws.store.row_counts(live_files(ws.log.read(), config.RAW_TABLE).select("file_path")).agg(
         F.coalesce(F.sum("actual_count"), F.lit(0)).alias("n")
     ).first()["n"]
+    pending = landing.pending_files(objects, ws.log.read()).where(F.col("period").between(first, last))
+    work_dir = f"{ws.root}/_runs/backfill-{uuid.uuid4().hex[:8]}"
+    _with_counts(ws, pending).join(pending.select(F.col("object_path").alias("file_path"), "period"), "file_path") \
+        .write.mode("overwrite").parquet(work_dir)
+    work = spark.read.parquet(work_dir)
+    # One entry per month that has files to register: bounded by the calendar, not by the data.
+    months_with_work = sorted(r["period"] for r in work.select("period").distinct().collect())
+    for month in months_with_work:
+        ws.log.append(work.where(F.col("period") == month).drop("period"), config.RAW_TABLE, "append", committed_at)
     fy, fm = (int(x) for x in first.split("-"))
     ly, lm = (int(x) for x in last.split("-"))
-    months = [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(fy * 12 + fm - 1, ly * 12 + lm)]
-    trip = landing.trip_files(objects)
-    committed = []
-    for month in months:
-        done = register(ws, objects, committed_at, only=trip.where(F.col("period") == month))
-        committed.append(done.withColumn("period", F.lit(month)))
-    spine = spark.createDataFrame([(m,) for m in months], "period string")
-    per_month = (
-        spine.join(
-            _union_all(spark, committed).groupBy("period").agg(
-                F.count("*").alias("files_registered"), F.sum("record_count").alias("rows_registered")
-            ),
-            "period",
-            "left",
-        )
-        .fillna(0, ["files_registered", "rows_registered"])
+    spine = spark.range(fy * 12 + fm - 1, ly * 12 + lm).select(
+        F.format_string("%04d-%02d", F.floor(F.col("id") / 12), F.col("id") % 12 + 1).alias("period")
     )
+    per_month = spine.join(
+        work.groupBy("period").agg(F.count("*").alias("files_registered"), F.sum("record_count").alias("rows_registered")),
+        "period",
+        "left",
+    ).fillna(0, ["files_registered", "rows_registered"])
     running = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     return per_month.select(
         "period",
@@ -208,13 +210,6 @@ def backfill(ws: Workspace, objects: DataFrame, first: str, last: str, committed
     )
 
 
-def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    out = spark.createDataFrame([], REGISTERED + ", period string")
-    for p in parts:
-        out = out.unionByName(p)
-    return out
-
-
 def backfill_periods(spark: SparkSession, src_dir: str, first: str = "2024-01", last: str = "2025-04") -> DataFrame:
     """Loads a historical range month by month, reporting what each month added."""
     ws = Workspace(spark, src_dir)

@@ -104,7 +104,9 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
     """Upserts the latest correction of each trip key into the target: ``D`` deletes every row with the key,
     ``U`` sets fare and tip; other rows pass unchanged. Applying the same feed again changes nothing."""
-    latest = latest_corrections(corrections)
+    # The latest corrections are one row per corrected trip; broadcast them when their count allows, so the
+    # target (and any trip key repeated across many rows) is never shuffled for the merge.
+    latest = small_side(latest_corrections(corrections))
     joined = target.join(latest, TRIP_KEY, "left")
     kept = joined.where(F.col("op").isNull() | (F.col("op") != "D"))
     upd = F.col("op") == "U"
@@ -120,8 +122,10 @@ def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def unmatched_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections whose trip key names no delivered trip."""
-    keys = target.select(*TRIP_KEY).distinct()
-    return corrections.dropDuplicates(["correction_id"]).join(keys, TRIP_KEY, "left_anti")
+    unique = corrections.dropDuplicates(["correction_id"])
+    named = small_side(unique.select(*TRIP_KEY).distinct())
+    keys = target.join(named, TRIP_KEY, "left_semi").select(*TRIP_KEY).distinct()
+    return unique.join(keys, TRIP_KEY, "left_anti")
 
 
 def merge_trips(spark: SparkSession, src_dir: str) -> DataFrame:
