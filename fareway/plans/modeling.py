@@ -25,11 +25,12 @@ from fareway.functions import (
     year_month,
 )
 from fareway.operators import models, quality
-from fareway.plans.workspace import Workspace, replace_table_files, written_files
+from fareway.plans.workspace import Workspace, replacement_rows, written_files
 from fareway.sources.raw_table import raw_table_scan
 from fareway.sources.tables import taxi_zones, trip_records
 
 MONTH_COLUMN = "pickup_month"
+DIM_DATE_TABLE = "marts.dim_date"
 # Rows per written file; a month larger than this is spread over several files.
 ROWS_PER_FILE = 4_000_000
 
@@ -219,7 +220,7 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
 
     stg_dir = ws.new_version_dir(config.STAGING_TABLE)
     fct_dir = ws.new_version_dir(config.FACT_TABLE)
-    dim_dir = ws.new_version_dir("marts.dim_date")
+    dim_dir = ws.new_version_dir(DIM_DATE_TABLE)
     write_by_month(staged, stg_dir)
     write_by_month(fct, fct_dir)
     calendar.coalesce(1).write.mode("overwrite").parquet(dim_dir)
@@ -238,26 +239,26 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
 
     month = config.ddl(config.TRIP_COLUMNS + [("pickup_month", "string")])
     fmonth = config.ddl(config.FACT_COLUMNS + [("pickup_month", "string")])
-    replace_table_files(ws, config.STAGING_TABLE, written_files(spark, stg_dir, month), committed_at)
-    replace_table_files(ws, config.FACT_TABLE, written_files(spark, fct_dir, fmonth), committed_at)
-    replace_table_files(ws, "marts.dim_date", written_files(spark, dim_dir, "date_key date"), committed_at)
-
-    def summary(name: str, df: DataFrame, months: bool) -> DataFrame:
-        return df.agg(
-            F.lit(name).alias("model"),
-            F.count("*").alias("row_count"),
-            (F.count_distinct(year_month("tpep_pickup_datetime")) if months else F.lit(None)).cast("bigint").alias(
-                "month_count"
-            ),
-        )
-
-    out = reduce(
-        DataFrame.unionByName,
+    names = {config.STAGING_TABLE: "stg_yellow_taxi_trips", config.FACT_TABLE: "fct_trips", DIM_DATE_TABLE: "dim_date"}
+    # The three models go live together: one commit holds one overwrite load per model.
+    committed = ws.log.append_loads(
         [
-            summary("stg_yellow_taxi_trips", stg_back, True),
-            summary("fct_trips", fct_back, True),
-            summary("dim_date", dim_back, False),
+            (replacement_rows(ws, config.STAGING_TABLE, written_files(spark, stg_dir, month)),
+             config.STAGING_TABLE, "overwrite"),
+            (replacement_rows(ws, config.FACT_TABLE, written_files(spark, fct_dir, fmonth)),
+             config.FACT_TABLE, "overwrite"),
+            (replacement_rows(ws, DIM_DATE_TABLE, written_files(spark, dim_dir, "date_key date")),
+             DIM_DATE_TABLE, "overwrite"),
         ],
+        committed_at,
+    )
+    # Row and month counts come from the new files' metadata; the data is not scanned again.
+    model = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("table_name")]
+    part_month = F.regexp_extract("file_path", f"{MONTH_COLUMN}=([^/]+)/", 1)
+    out = committed.where(F.col("action") == "add").groupBy(model.alias("model")).agg(
+        F.sum("record_count").cast("bigint").alias("row_count"),
+        F.when(F.first(F.col("table_name")) != DIM_DATE_TABLE, F.count_distinct(part_month)).cast("bigint")
+        .alias("month_count"),
     )
     return out.join(failed, "model", "left").select(
         "model", "row_count", "month_count", F.coalesce(F.col("checks_failed"), F.lit(0)).cast("bigint").alias("checks_failed")

@@ -53,12 +53,16 @@ def written_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
-def replace_table_files(ws: Workspace, table_name: str, new_files: DataFrame, committed_at: str | None,
-                        operation: str = "overwrite") -> DataFrame:
-    """Logs a full rewrite as one load: remove every live file of the table, add every new one."""
+def replacement_rows(ws: Workspace, table_name: str, new_files: DataFrame) -> DataFrame:
+    """File actions of a full rewrite: remove every live file of the table, add every new one."""
     old = live_files(ws.log.read(), table_name).select(
         "file_path", F.lit("remove").alias("action"), "record_count", "file_size"
     )
     new = new_files.select("file_path", F.lit("add").alias("action"), "record_count", "file_size")
-    return ws.log.append(old.unionByName(new), table_name, operation, committed_at)
+    return old.unionByName(new)
+
 
+def replace_table_files(ws: Workspace, table_name: str, new_files: DataFrame, committed_at: str | None,
+                        operation: str = "overwrite") -> DataFrame:
+    """Logs a full rewrite as one load: remove every live file of the table, add every new one."""
+    return ws.log.append(replacement_rows(ws, table_name, new_files), table_name, operation, committed_at)

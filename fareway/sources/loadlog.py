@@ -64,28 +64,55 @@ class LoadLog:
     ) -> DataFrame:
         """Appends one load: one row per row of ``files`` (``file_path, record_count, file_size`` and an
         optional ``action`` column). Returns the committed rows, read back from storage."""
+        return self.append_loads([(files, table_name, operation)], committed_at, action)
+
+    def append_loads(
+        self,
+        loads: list[tuple[DataFrame, str, str]],
+        committed_at: str | None = None,
+        action: Column | str = "add",
+    ) -> DataFrame:
+        """Appends several loads in one commit, with consecutive load ids in list order.
+
+        Each load is ``(files, table_name, operation)``. Writing them together makes a multi-table change, such
+        as replacing every model of a build, visible all at once or not at all.
+        """
         load_id, first_entry = self.next_ids()
-        when = (
-            F.lit(committed_at).cast("timestamp_ntz") if committed_at else F.localtimestamp()
-        )
-        act = F.col("action") if "action" in files.columns else F.lit(action)
-        rows = files.select(
-            (F.lit(first_entry - 1) + F.row_number().over(Window.orderBy(F.col("file_path"), act)))
-            .cast("bigint")
-            .alias("entry_id"),
-            F.lit(load_id).cast("bigint").alias("load_id"),
-            when.alias("committed_at"),
-            F.lit(table_name).alias("table_name"),
-            F.lit(operation).alias("operation"),
-            act.alias("action"),
-            F.col("file_path").cast("string"),
-            F.col("record_count").cast("bigint"),
-            F.col("file_size").cast("bigint"),
-        )
+        when = F.lit(committed_at).cast("timestamp_ntz") if committed_at else F.localtimestamp()
+        parts = []
+        for i, (files, table_name, operation) in enumerate(loads):
+            act = F.col("action") if "action" in files.columns else F.lit(action)
+            parts.append(
+                files.select(
+                    F.lit(i).alias("_part"),
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(operation).alias("operation"),
+                    act.alias("action"),
+                    F.col("file_path").cast("string"),
+                    F.col("record_count").cast("bigint"),
+                    F.col("file_size").cast("bigint"),
+                )
+            )
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
         # A load holds one row per data file, not per trip; numbering them in file order keeps entry ids
         # dense and the same on a retried task, and one write keeps the commit atomic.
+        order = Window.orderBy("_part", "file_path", "action")
+        rows = combined.select(
+            (F.lit(first_entry - 1) + F.row_number().over(order)).cast("bigint").alias("entry_id"),
+            (F.lit(load_id) + F.col("_part")).cast("bigint").alias("load_id"),
+            when.alias("committed_at"),
+            "table_name",
+            "operation",
+            "action",
+            "file_path",
+            "record_count",
+            "file_size",
+        )
         rows.coalesce(1).write.mode("append").parquet(self.folder)
-        return self.read().where(F.col("load_id") == load_id)
+        last = load_id + len(loads) - 1
+        return self.read().where(F.col("load_id").between(load_id, last))
 
 
 def latest_rows(log: DataFrame) -> DataFrame:
