@@ -17,7 +17,7 @@ from fareway.plans.ingestion import REGISTER_FILES_SQL, register
 from fareway.plans.modeling import FCT_TRIPS_SQL, RAW_SCAN_SQL, build_models, over_raw_table
 from fareway.plans.reports import HOURLY_KPIS_SQL
 from fareway.plans.workspace import Workspace
-from fareway.sources.loadlog import live_files
+from fareway.sources.catalog import table_scan
 
 OBJECT_SCHEMA = "object_path string, bucket string, size_bytes bigint, last_modified timestamp_ntz, etag string"
 
@@ -73,20 +73,12 @@ def refresh_stream(ws: Workspace, log_stream: DataFrame, checkpoint: str) -> Non
     _run(log_stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def read_live_table(ws: Workspace, table_name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Reads a stored table from the data files the log has live for it."""
-    files = [r["file_path"] for r in live_files(ws.log.read(), table_name).select("file_path").collect()]
-    if not files:
-        return ws.spark.createDataFrame([], config.ddl(columns))
-    return ws.spark.read.schema(config.ddl(columns)).parquet(*files)
-
-
 def refresh_on_load(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rebuilds the models whenever the load log shows a new raw load; returns the stored fact table."""
     ws = Workspace(spark, src_dir)
     log_stream = file_stream(spark, src_dir, config.ddl(config.LOG_COLUMNS), "load_log.parquet")
     refresh_stream(ws, log_stream, f"{ws.root}/_checkpoints/refresh")
-    return read_live_table(ws, config.FACT_TABLE, config.FACT_COLUMNS)
+    return table_scan(spark, ws.log.read(), config.FACT_TABLE, config.FACT_COLUMNS)
 
 
 def hourly_stream(trips: DataFrame, out_dir: str, checkpoint: str) -> None:

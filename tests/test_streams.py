@@ -9,6 +9,7 @@ from fareway import config
 from fareway.operators import analytics, models
 from fareway.plans import ingestion
 from fareway.plans.workspace import Workspace
+from fareway.sources.catalog import table_scan
 from fareway.sources.tables import load_log_table, storage_objects, trip_records
 from fareway.streaming import jobs
 
@@ -69,7 +70,7 @@ def test_refresh_runs_once_per_new_load(spark, sf01, tmp_path):
     jobs.refresh_stream(ws, jobs.file_stream(spark, str(log_files), config.ddl(config.LOG_COLUMNS)), ckpt)
     again = ws.log.read().where(F.col("table_name") == config.FACT_TABLE).select("load_id").distinct().count()
     assert again == builds
-    facts = jobs.read_live_table(ws, config.FACT_TABLE, config.FACT_COLUMNS)
+    facts = table_scan(spark, ws.log.read(), config.FACT_TABLE, config.FACT_COLUMNS)
     raw = ws.log.read()
     from fareway.sources.raw_table import raw_table_scan
 
