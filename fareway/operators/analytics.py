@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import day_name, ntz_literal, part, path_period, year_month
+from fareway.operators.joins import small_side
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -283,3 +284,42 @@ def duplicate_trips(raw: DataFrame, columns: list[str]) -> DataFrame:
     Grouping treats NULL as equal to NULL and NaN as equal to NaN, as row copies should.
     """
     return raw.groupBy(*columns).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)
+
+
+def payment_mix_trend(enriched: DataFrame) -> DataFrame:
+    """Per pickup month: trips and the shares paid by card (1), cash (2) and anything else, with the change
+    of the card share against the previous calendar month (NULL when that month has no trips)."""
+    pay = F.col("payment_type")
+    idx = (F.year(PICKUP) * 12 + F.month(PICKUP) - 1).cast("bigint")
+    monthly = enriched.groupBy(idx.alias("m")).agg(
+        F.count("*").alias("trip_count"),
+        F.avg(F.when(pay == 1, 1.0).otherwise(0.0)).alias("card_share"),
+        F.avg(F.when(pay == 2, 1.0).otherwise(0.0)).alias("cash_share"),
+    )
+    prev = monthly.select((F.col("m") + 1).alias("m"), F.col("card_share").alias("prev_card_share"))
+    return monthly.join(prev, "m", "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("pickup_month"),
+        "trip_count",
+        "card_share",
+        "cash_share",
+        (1.0 - F.col("card_share") - F.col("cash_share")).alias("other_share"),
+        (F.col("card_share") - F.col("prev_card_share")).alias("card_share_change"),
+    )
+
+
+def borough_flows(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup month, trips, fare revenue and mean duration from each pickup borough to each dropoff
+    borough. Zone ids missing from the lookup, and zones without a borough, give a NULL borough."""
+    z = small_side(zones.select("location_id", "borough"))
+    pu = z.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pickup_borough"))
+    do = z.select(F.col("location_id").alias("do_location_id"), F.col("borough").alias("dropoff_borough"))
+    return (
+        enriched.join(pu, "pu_location_id", "left")
+        .join(do, "do_location_id", "left")
+        .groupBy(year_month(PICKUP).alias("pickup_month"), "pickup_borough", "dropoff_borough")
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.sum("fare_amount").alias("total_revenue"),
+            F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        )
+    )

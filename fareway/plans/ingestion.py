@@ -68,13 +68,21 @@ def register(ws: Workspace, objects: DataFrame, committed_at: str | None = None,
     pending = landing.pending_files(objects, ws.log.read(), table_name)
     if only is not None:
         pending = pending.join(only.select("object_path").distinct(), "object_path", "left_semi")
-    rows = _with_counts(ws, pending)
+    rows = _materialise(ws, _with_counts(ws, pending), "register")
     if rows.limit(1).count() == 0:
         return ws.spark.createDataFrame([], REGISTERED)
     committed = ws.log.append(rows, table_name, "append", committed_at)
     return committed.select("file_path", "record_count", "file_size")
 
 
+def _materialise(ws: Workspace, df: DataFrame, label: str) -> DataFrame:
+    """Writes a small work list (one row per file) to the run folder and reads it back, so the rows of the
+    files it counts are scanned once however often the list is used, and a retry starts from the list."""
+    folder = f"{ws.root}/_runs/{label}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(folder)
+    return ws.spark.read.parquet(folder)
+
+
 def register_files(spark: SparkSession, src_dir: str, committed_at: str | None = None) -> DataFrame:
     """Registers every pending landed trip file in place, with its row count."""
     ws = Workspace(spark, src_dir)
@@ -85,7 +93,7 @@ def record_load(spark: SparkSession, src_dir: str, committed_at: str = "2025-05-
     """Appends the pending files to the raw table's log as one new load and returns the new log rows."""
     ws = Workspace(spark, src_dir)
     pending = landing.pending_files(storage_objects(spark, src_dir), ws.log.read())
-    rows = _with_counts(ws, pending)
+    rows = _materialise(ws, _with_counts(ws, pending), "record")
     if rows.limit(1).count() == 0:
         return spark.createDataFrame([], config.ddl(config.LOG_COLUMNS))
     return ws.log.append(rows, config.RAW_TABLE, "append", committed_at)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareway import config
 from fareway.operators import analytics, models
-from fareway.sources.tables import trip_records
+from fareway.sources.tables import taxi_zones, trip_records
 
 
 def facts(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -116,6 +116,16 @@ def duplicate_trips(spark: SparkSession, src_dir: str) -> DataFrame:
     return analytics.duplicate_trips(trip_records(spark, src_dir), config.TRIP_COLUMN_NAMES)
 
 
+def payment_mix_trend(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly shares of card, cash and other payments over cleaned trips, with the card share's change."""
+    return analytics.payment_mix_trend(cleaned(spark, src_dir))
+
+
+def borough_flows(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly trips, revenue and duration between pickup and dropoff boroughs over cleaned trips."""
+    return analytics.borough_flows(cleaned(spark, src_dir), taxi_zones(spark, src_dir))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. Tests
 # compare the jobs above with it.
 
@@ -286,3 +296,26 @@ FROM r WHERE pickup_month <> file_period GROUP BY ALL
 DUPLICATE_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL HAVING count(*) >= 2
 """
+
+PAYMENT_MIX_TREND_SQL = FCT_TRIPS_SQL + """
+, m AS (
+    SELECT year(tpep_pickup_datetime) * 12 + month(tpep_pickup_datetime) - 1 AS idx, count(*) AS trip_count,
+           avg(CASE WHEN payment_type = 1 THEN 1.0 ELSE 0.0 END) AS card_share,
+           avg(CASE WHEN payment_type = 2 THEN 1.0 ELSE 0.0 END) AS cash_share
+    FROM enriched GROUP BY 1
+)
+SELECT printf('%04d-%02d', cur.idx // 12, cur.idx % 12 + 1) AS pickup_month, cur.trip_count, cur.card_share,
+       cur.cash_share, 1.0 - cur.card_share - cur.cash_share AS other_share,
+       cur.card_share - prev.card_share AS card_share_change
+FROM m cur LEFT JOIN m prev ON prev.idx = cur.idx - 1
+"""
+
+BOROUGH_FLOWS_SQL = FCT_TRIPS_SQL + """
+SELECT strftime(e.tpep_pickup_datetime, '%Y-%m') AS pickup_month, pz.borough AS pickup_borough,
+       dz.borough AS dropoff_borough, count(*) AS trip_count, sum(e.fare_amount) AS total_revenue,
+       avg(e.trip_duration_minutes) AS avg_duration_minutes
+FROM enriched e
+LEFT JOIN taxi_zones pz ON pz.location_id = e.pu_location_id
+LEFT JOIN taxi_zones dz ON dz.location_id = e.do_location_id
+GROUP BY ALL
+"""

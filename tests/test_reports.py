@@ -23,6 +23,8 @@ CASES = [
     ("tip_histogram", reports.TIP_HISTOGRAM_SQL, None),
     ("out_of_month_rows", reports.OUT_OF_MONTH_ROWS_SQL, None),
     ("duplicate_trips", reports.DUPLICATE_TRIPS_SQL, None),
+    ("payment_mix_trend", reports.PAYMENT_MIX_TREND_SQL, None),
+    ("borough_flows", reports.BOROUGH_FLOWS_SQL, None),
 ]
 
 
