@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import duck_rows, same_rows
+from fareway.operators import history as ops
 from fareway.plans import history
 
 CASES = [
@@ -26,3 +29,16 @@ CASES = [
 def test_history_matches_sql(spark, sf01, duck_sf01, name, sql):
     actual = [tuple(r) for r in getattr(history, name)(spark, sf01).collect()]
     same_rows(actual, duck_rows(duck_sf01, sql))
+
+
+def test_sums_over_no_live_files_are_null(spark):
+    # Made-up log for the test: one file added without a count, then removed.
+    log = spark.createDataFrame(
+        [(1, 1, "2025-01-01 00:00:00", "t.x", "append", "add", "f1", None, 10),
+         (2, 2, "2025-01-02 00:00:00", "t.x", "overwrite", "remove", "f1", None, 10)],
+        "entry_id bigint, load_id bigint, committed_at string, table_name string, operation string, action string, "
+        "file_path string, record_count bigint, file_size bigint",
+    ).withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
+    rows = {r["load_id"]: r for r in ops.files_per_load(log).collect()}
+    assert (rows[1]["live_files"], rows[1]["live_records"], rows[1]["live_bytes"]) == (1, None, 10)
+    assert (rows[2]["live_files"], rows[2]["live_records"], rows[2]["live_bytes"]) == (0, None, None)
