@@ -110,8 +110,11 @@ class LoadLog:
             "record_count",
             "file_size",
         )
-        rows.coalesce(1).write.mode("append").parquet(self.folder)
         last = load_id + len(loads) - 1
+        if combined.limit(1).count() == 0:
+            # Nothing changed (a rerun of a compensating or registering job): no commit is written.
+            return self.read().where(F.lit(False))
+        rows.coalesce(1).write.mode("append").parquet(self.folder)
         return self.read().where(F.col("load_id").between(load_id, last))
 
 

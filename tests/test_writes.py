@@ -69,6 +69,9 @@ def test_rollback_restores_target_file_set(spark, sf01):
     now = {r["file_path"] for r in live_files(ws.log.read(), config.FACT_TABLE).collect()}
     then = {r["file_path"] for r in live_files(log.where(F.col("load_id") <= target), config.FACT_TABLE).collect()}
     assert now == then
+    loads_before = ws.log.read().select("load_id").distinct().count()
+    assert history.rollback(ws, config.FACT_TABLE, target, "2025-05-16 00:00:00").count() == 0
+    assert ws.log.read().select("load_id").distinct().count() == loads_before
 
 
 def test_compaction_keeps_every_row(spark, sf01):
