@@ -239,7 +239,10 @@ def append(ws: Workspace, batches: DataFrame, table_name: str = "demo.orders", c
     folder per batch, and each batch's files are logged as their own load, in batch order.
     """
     spark = ws.spark
-    accepted = batches.join(rejected_batches(batches).select("batch_no"), "batch_no", "left_anti").select(
+    rejected = rejected_batches(batches).select("batch_no")
+    # Rejected batch numbers are recorded beside the table; they add nothing to it or to its history.
+    rejected.write.mode("append").parquet(f"{ws.table_dir(table_name)}/_rejected_batches")
+    accepted = batches.join(rejected, "batch_no", "left_anti").select(
         F.col("batch_no").cast("bigint"), *[F.col(n).cast(t).alias(n) for n, t in APPEND_SCHEMA]
     )
     folder = f"{ws.table_dir(table_name)}/data"

@@ -131,7 +131,12 @@ def unmatched_corrections(target: DataFrame, corrections: DataFrame) -> DataFram
 def merge_trips(spark: SparkSession, src_dir: str) -> DataFrame:
     """Applies the correction feed to every delivered trip and stores the merged table as one load."""
     ws = Workspace(spark, src_dir, with_history=False)
-    merged = merge_corrections(trip_records(spark, src_dir), trip_corrections(spark, src_dir))
+    trips, corrections = trip_records(spark, src_dir), trip_corrections(spark, src_dir)
+    # Corrections naming no delivered trip are kept as a report beside the merged table.
+    unmatched_corrections(trips, corrections).write.mode("overwrite").parquet(
+        f"{ws.root}/reports/unmatched_corrections"
+    )
+    merged = merge_corrections(trips, corrections)
     folder = ws.new_version_dir("raw.trips_corrected")
     merged.write.mode("overwrite").parquet(folder)
     replace_table_files(ws, "raw.trips_corrected", written_files(spark, folder, config.ddl(config.TRIP_COLUMNS)), None)

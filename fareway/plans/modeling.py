@@ -30,6 +30,8 @@ from fareway.sources.raw_table import raw_table_scan
 from fareway.sources.tables import taxi_zones, trip_records
 
 MONTH_COLUMN = "pickup_month"
+# Columns of the fact table that may never be NULL.
+FACT_REQUIRED = ["tpep_pickup_datetime", "pickup_date", "pickup_hour"]
 DIM_DATE_TABLE = "marts.dim_date"
 # Rows per written file; a month larger than this is spread over several files.
 ROWS_PER_FILE = 4_000_000
@@ -236,6 +238,12 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
     failed_rows = failed.collect()  # three rows, one per model
     if any(r["checks_failed"] for r in failed_rows):
         raise quality.CheckFailed(f"data checks failed: {[(r['model'], r['checks_failed']) for r in failed_rows]}")
+    # Names and types come from the plan that produced the facts (no scan); NULLs from the written rows.
+    schema_issues = quality.contract_violations(spark, fct, "fct_trips", config.FACT_COLUMNS, [])
+    null_issues = quality.contract_violations(spark, fct_back, "fct_trips", config.FACT_COLUMNS, FACT_REQUIRED)
+    broken = schema_issues.unionByName(null_issues).collect()
+    if broken:
+        raise quality.CheckFailed(f"fact table breaks its contract: {[tuple(r) for r in broken]}")
 
     month = config.ddl(config.TRIP_COLUMNS + [("pickup_month", "string")])
     fmonth = config.ddl(config.FACT_COLUMNS + [("pickup_month", "string")])
