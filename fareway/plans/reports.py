@@ -14,10 +14,12 @@ from fareway.sources.tables import taxi_zones, trip_records
 
 
 def facts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The fact rows of every delivered trip, as the reports read them."""
     return models.fct_trips(trip_records(spark, src_dir))
 
 
 def cleaned(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every delivered trip through staging, the outlier filter and enrichment."""
     return models.cleaned_trips(trip_records(spark, src_dir))
 
 
