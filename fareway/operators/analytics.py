@@ -323,3 +323,25 @@ def borough_flows(enriched: DataFrame, zones: DataFrame) -> DataFrame:
             F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
         )
     )
+
+
+def zone_pair_durations(enriched: DataFrame, zones: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile trip duration per pickup borough, dropoff borough and hour."""
+    z = small_side(zones.select("location_id", "borough"))
+    pu = z.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pickup_borough"))
+    do = z.select(F.col("location_id").alias("do_location_id"), F.col("borough").alias("dropoff_borough"))
+    q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], accuracy)
+    return (
+        enriched.join(pu, "pu_location_id", "left")
+        .join(do, "do_location_id", "left")
+        .groupBy("pickup_borough", "dropoff_borough", part("hour", PICKUP).alias("pickup_hour"))
+        .agg(F.count("*").alias("trip_count"), q.alias("q"))
+        .select(
+            "pickup_borough",
+            "dropoff_borough",
+            "pickup_hour",
+            "trip_count",
+            F.col("q")[0].alias("duration_p50"),
+            F.col("q")[1].alias("duration_p90"),
+        )
+    )

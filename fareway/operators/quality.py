@@ -203,3 +203,26 @@ def freshness(log: DataFrame, store, clock: str, table_name: str = config.RAW_TA
         hours(F.col("committed_at"), mx).alias("lag_hours"),
         hours(F.lit(clock).cast("timestamp_ntz"), mx).alias("age_hours"),
     )
+
+
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "airport_fee"]
+
+
+def fare_component_audit(raw: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """Per delivered file: rows checked, rows whose total_amount differs from the sum of its parts by more
+    than ``tolerance`` (a cent plus slack for float rounding), and the largest difference.
+
+    A NULL part counts as 0 (one feed leaves surcharges unset); rows without a total are not checked. A NaN
+    part makes the difference NaN, which compares above every number and so counts as a mismatch.
+    """
+    parts = F.lit(0.0)
+    for c in FARE_PARTS:
+        parts = parts + F.coalesce(F.col(c), F.lit(0.0))
+    diff = F.abs(F.col("total_amount") - parts)
+    checked = raw.where(F.col("total_amount").isNotNull()).select("source_file", diff.alias("diff"))
+    return checked.groupBy("source_file").agg(
+        F.count("*").alias("rows_checked"),
+        F.count_if(F.col("diff") > tolerance).alias("mismatched_rows"),
+        F.max("diff").alias("max_abs_diff"),
+    )

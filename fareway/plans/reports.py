@@ -128,6 +128,11 @@ def borough_flows(spark: SparkSession, src_dir: str) -> DataFrame:
     return analytics.borough_flows(cleaned(spark, src_dir), taxi_zones(spark, src_dir))
 
 
+def zone_pair_durations(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile duration between boroughs by pickup hour, over cleaned trips."""
+    return analytics.zone_pair_durations(cleaned(spark, src_dir), taxi_zones(spark, src_dir))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. Tests
 # compare the jobs above with it.
 

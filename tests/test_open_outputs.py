@@ -99,3 +99,28 @@ def test_scd2_handles_vanish_return_and_repeats(spark):
         (3, "C", "Three", "Airports", d[0], None, True),
     ], key=str)
     assert sorted((tuple(r) for r in maintenance.scd2(snaps.unionAll(snaps)).collect()), key=str) == got
+
+
+def test_zone_pair_durations_within_rank_error(spark, sf01):
+    from fareway.operators import analytics
+
+    trips = models.cleaned_trips(trip_records(spark, sf01))
+    zones = taxi_zones(spark, sf01)
+    got = {(r["pickup_borough"], r["dropoff_borough"], r["pickup_hour"]): r
+           for r in analytics.zone_pair_durations(trips, zones).collect()}
+    z = zones.select("location_id", "borough")
+    pdf = (trips.join(z.withColumnRenamed("location_id", "pu_location_id").withColumnRenamed("borough", "pb"),
+                      "pu_location_id", "left")
+           .join(z.withColumnRenamed("location_id", "do_location_id").withColumnRenamed("borough", "db"),
+                 "do_location_id", "left")
+           .select("pb", "db", F.hour("tpep_pickup_datetime").alias("h"), "trip_duration_minutes").toPandas())
+    assert sum(r["trip_count"] for r in got.values()) == len(pdf)
+    for (pb, db, h), grp in pdf.groupby(["pb", "db", "h"], dropna=False):
+        key = (None if pd.isna(pb) else pb, None if pd.isna(db) else db, h)
+        values = np.sort(grp["trip_duration_minutes"].to_numpy())
+        n = len(values)
+        for q, col in ((0.5, "duration_p50"), (0.9, "duration_p90")):
+            v = got[key][col]
+            below = int(np.searchsorted(values, v, side="left"))
+            at_most = int(np.searchsorted(values, v, side="right"))
+            assert below <= math.ceil(q * n + 0.01 * n) and at_most >= math.floor(q * n - 0.01 * n)
