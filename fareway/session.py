@@ -61,9 +61,3 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialise a DataFrame to the shared checkpoint folder and continue from it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
