@@ -166,3 +166,16 @@ def test_export_sample_is_one_file_of_input_rows(spark, sf01, tmp_path, n):
     assert out.count() == min(n, month_rows.count())
     assert out.exceptAll(month_rows).count() == 0
     assert len([f for f in os.listdir(tmp_path / f"s{n}") if f.endswith(".parquet")]) == 1
+
+
+def test_reports_run_on_the_stored_fact_table(spark, sf01):
+    from fareway.operators import analytics
+
+    ws = Workspace(spark, sf01)
+    folder = ws.new_version_dir(config.FACT_TABLE)
+    modeling.write_by_month(modeling.fct_trips(spark, sf01), folder)
+    stored = modeling.read_months(spark, folder, config.FACT_COLUMNS, "2025-01", "2025-03")
+    direct = modeling.fct_trips(spark, sf01).where(
+        F.date_format("tpep_pickup_datetime", "yyyy-MM").between("2025-01", "2025-03"))
+    assert rows_of(analytics.hourly_kpis(stored)) == rows_of(analytics.hourly_kpis(direct))
+    assert "PartitionFilters" in analytics.hourly_kpis(stored)._jdf.queryExecution().executedPlan().toString()
