@@ -73,6 +73,11 @@ def refresh_stream(ws: Workspace, log_stream: DataFrame, checkpoint: str) -> Non
     _run(log_stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def log_stream(ws: Workspace) -> DataFrame:
+    """The commits a workspace appends to its load log, as a stream (one new file per commit)."""
+    return file_stream(ws.spark, ws.log.folder, config.ddl(config.LOG_COLUMNS))
+
+
 def refresh_on_load(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rebuilds the models whenever the load log shows a new raw load; returns the stored fact table."""
     ws = Workspace(spark, src_dir)

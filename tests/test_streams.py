@@ -77,3 +77,23 @@ def test_refresh_runs_once_per_new_load(spark, sf01, tmp_path):
     expected = models.fct_trips(raw_table_scan(load_log_table(spark, sf01), ws.store))
     assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
     assert raw.count() > 0
+
+
+def test_registration_commit_triggers_one_rebuild(spark, sf01, tmp_path):
+    ws = Workspace(spark, sf01)
+    ckpt = str(tmp_path / "ckpt")
+    registered = ingestion.register(ws, storage_objects(spark, sf01), "2025-05-15 00:00:00").count()
+    assert registered > 0
+    jobs.refresh_stream(ws, jobs.log_stream(ws), ckpt)
+    builds = ws.log.read().where(F.col("table_name") == config.FACT_TABLE).where(
+        F.col("committed_at") > F.lit("2025-05-15 00:00:00").cast("timestamp_ntz")).select("load_id").distinct()
+    first = builds.count()
+    assert first == 1
+    # The rebuild's own commit reaches the stream too, but holds no raw-table add: it triggers nothing.
+    jobs.refresh_stream(ws, jobs.log_stream(ws), ckpt)
+    assert builds.count() == first
+    facts = table_scan(spark, ws.log.read(), config.FACT_TABLE, config.FACT_COLUMNS)
+    from fareway.sources.raw_table import raw_table_scan
+
+    expected = models.fct_trips(raw_table_scan(ws.log.read(), ws.store))
+    assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
