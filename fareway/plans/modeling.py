@@ -216,19 +216,19 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
     """
     spark = ws.spark
     raw = raw_table_scan(ws.log.read(), ws.store)
-    staged = models.stage_trips(raw)
-    fct = models.fct_trips(raw)
     calendar = models.dim_date(spark)
 
     stg_dir = ws.new_version_dir(config.STAGING_TABLE)
     fct_dir = ws.new_version_dir(config.FACT_TABLE)
     dim_dir = ws.new_version_dir(DIM_DATE_TABLE)
-    write_by_month(staged, stg_dir)
+    # Raw is scanned once, for staging; the facts are built from the stored staging rows, reading only the
+    # columns they need, so they always agree with the staging table they were derived from.
+    write_by_month(models.stage_trips(raw), stg_dir)
+    stg_back = read_months(spark, stg_dir, config.TRIP_COLUMNS)
+    fct = models.fact_columns(models.enrich_trips(models.filter_outliers(stg_back)))
     write_by_month(fct, fct_dir)
     calendar.coalesce(1).write.mode("overwrite").parquet(dim_dir)
 
-    stg_cols = config.TRIP_COLUMNS
-    stg_back = read_months(spark, stg_dir, stg_cols)
     fct_back = read_months(spark, fct_dir, config.FACT_COLUMNS)
     dim_back = spark.read.parquet(dim_dir)
     enriched_back = models.cleaned_trips(stg_back)
