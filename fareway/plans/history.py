@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fareway import config
 from fareway.operators import history
+from fareway.plans.modeling import ENRICH_TRIPS_SQL
 from fareway.plans.workspace import Workspace, written_files
 from fareway.sources import raw_table
 from fareway.sources.loadlog import live_files
-from fareway.sources.tables import load_log_table, storage_objects
+from fareway.operators import models
+from fareway.sources.tables import load_log_table, storage_objects, trip_records
 
 DEFAULT_CLOCK = "2025-05-15 00:00:00"
 
@@ -190,6 +192,13 @@ def compact_files(spark: SparkSession, src_dir: str) -> DataFrame:
     return compact(Workspace(spark, src_dir))
 
 
+def late_rows_by_load(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per raw load, the cleaned rows its files delivered for earlier months, by file month and pickup month."""
+    return history.late_rows_by_load(
+        load_log_table(spark, src_dir), models.cleaned_trips(trip_records(spark, src_dir)), config.RAW_TABLE
+    )
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. Liveness
 # is spelled out directly here: a path is live after load L when its latest row up to L is an add.
 
@@ -383,3 +392,19 @@ SELECT (SELECT max(load_id) + 1 FROM load_log) AS load_id, TIMESTAMP '2025-05-15
 FROM now_state n LEFT JOIN then_state h USING (file_path)
 WHERE coalesce(n.live, false) <> coalesce(h.live, false)
 """
+
+LATE_ROWS_BY_LOAD_SQL = """
+WITH adds AS (
+    SELECT DISTINCT load_id, file_path FROM load_log WHERE table_name = 'raw.yellow_taxi_trips' AND action = 'add'
+), e AS (""" + ENRICH_TRIPS_SQL + """), late AS (
+    SELECT source_file,
+           regexp_extract(source_file, 'year=(\\d{4})/', 1) || '-' ||
+           regexp_extract(source_file, '/month=(\\d{2})/', 1) AS file_period,
+           strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month
+    FROM e
+)
+SELECT a.load_id, l.file_period, l.pickup_month, count(*) AS late_rows
+FROM late l JOIN adds a ON a.file_path = l.source_file
+WHERE l.pickup_month < l.file_period
+GROUP BY ALL
+"""

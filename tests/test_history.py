@@ -22,6 +22,7 @@ CASES = [
     ("reconcile_load_counts", history.RECONCILE_LOAD_COUNTS_SQL),
     ("expired_files", history.EXPIRED_FILES_SQL),
     ("orphan_files", history.ORPHAN_FILES_SQL),
+    ("late_rows_by_load", history.LATE_ROWS_BY_LOAD_SQL),
 ]
 
 
