@@ -136,7 +136,9 @@ def ingest(ws: Workspace, requests: DataFrame, objects: DataFrame, committed_at:
     """
     spark = ws.spark
     if source_template and landing_dir:
+        # One status row per fetched period; the listing is then taken again so new files are seen.
         landing.land_files(landing.land_plan(requests, objects), source_template, landing_dir).collect()
+        objects = landing.list_objects(spark, landing_dir, config.LANDING_BUCKET)
     periods = landing.period_keys(requests).select("table_name", "period").distinct()
     files = landing.trip_files(objects).select("object_path", "period", "size_bytes")
     registered = live_files(ws.log.read(), config.RAW_TABLE).select(

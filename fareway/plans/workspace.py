@@ -18,13 +18,14 @@ from fareway.sources.tables import table_path, trip_records
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, src_dir: str, root: str | None = None, with_history: bool = True):
+    def __init__(self, spark: SparkSession, src_dir: str, root: str | None = None, with_history: bool = True,
+                 store=None):
         self.spark = spark
         self.src_dir = src_dir
         self.root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
         history = [table_path(src_dir, "load_log")] if with_history else []
         self.log = LoadLog(spark, f"{self.root}/_load_log", history)
-        self._store = None
+        self._store = store
 
     @property
     def store(self):

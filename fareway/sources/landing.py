@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import config
@@ -24,6 +24,24 @@ from fareway.sources.loadlog import live_files
 _TRIP_PATH = r"^" + config.LANDING_ROOT + r"year=(\d{4})/month=(\d{2})/([^/]+)$"
 
 
+def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
+    """Lists every file under ``root`` as storage objects (``object_path`` relative to ``root``).
+
+    Uses the ``binaryFile`` source without selecting ``content``, so no file is read, only listed. Spark's
+    listing skips names starting with ``_`` or ``.`` (markers and checksums), which are never trip files.
+    """
+    prefix = root.rstrip("/").removeprefix("file://").removeprefix("file:") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    full = F.regexp_replace(F.col("path"), "^file:(//)?", "")
+    return files.select(
+        F.substring(full, F.locate(prefix, full) + len(prefix), 1 << 20).alias("object_path"),
+        F.lit(bucket).alias("bucket"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        F.lit(None).cast("string").alias("etag"),
+    )
+
+
 def storage_listing(objects: DataFrame, prefix: str, suffix: str) -> DataFrame:
     """Stored objects under ``prefix`` whose path ends with ``suffix`` (exact, case-sensitive)."""
     return objects.where(
