@@ -35,7 +35,8 @@ def hourly_kpis(fct: DataFrame) -> DataFrame:
 
 
 def range_profile(raw: DataFrame) -> DataFrame:
-    """Minimum and maximum of fare, distance and tip, and counts of non-positive fares and distances and negative tips."""
+    """Minimum and maximum of fare, distance and tip; counts of non-positive fares and distances and of
+    negative tips."""
 
     def count(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

@@ -33,7 +33,10 @@ def tip_factors(trips: DataFrame) -> DataFrame:
         F.struct(F.lit("payment_type").alias("factor"), F.col("payment_type").cast("string").alias("level")),
         F.struct(F.lit("distance").alias("factor"), dist_band.alias("level")),
         F.struct(F.lit("duration").alias("factor"), dur_band.alias("level")),
-        F.struct(F.lit("pickup_borough").alias("factor"), F.coalesce(F.col("pickup_borough"), F.lit("(none)")).alias("level")),
+        F.struct(
+            F.lit("pickup_borough").alias("factor"),
+            F.coalesce(F.col("pickup_borough"), F.lit("(none)")).alias("level"),
+        ),
     )
     return (
         trips.where(y.isNotNull() & ~F.isnan(y))

@@ -163,7 +163,8 @@ def quarantine_reason() -> F.Column:
 
 
 def freshness(log: DataFrame, store, clock: str, table_name: str = config.RAW_TABLE) -> DataFrame:
-    """Per load adding files to the table: files, their rows, newest pickup, and its age at load time and at ``clock``."""
+    """Per load adding files to the table: files, their rows, the newest pickup, and its age at load time and
+    at ``clock``."""
     adds = log.where((F.col("table_name") == table_name) & (F.col("action") == "add"))
     files = adds.select("load_id", "file_path").distinct()
     loads = adds.groupBy("load_id").agg(F.min("committed_at").alias("committed_at"))

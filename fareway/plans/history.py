@@ -153,7 +153,8 @@ def compact(ws: Workspace, table_name: str = config.RAW_TABLE, small_bytes: int
     rows_after = ws.store.rows_of(after).count()
     return spark.createDataFrame(
         [(table_name, int(stats["files_before"]), int(stats["small_files"]), files_after, rows_before, rows_after)],
-        "table_name string, files_before bigint, small_files bigint, files_after bigint, rows_before bigint, rows_after bigint",
+        "table_name string, files_before bigint, small_files bigint, files_after bigint, rows_before bigint, "
+        "rows_after bigint",
     )
 
 

@@ -207,7 +207,9 @@ def backfill(ws: Workspace, objects: DataFrame, first: str, last: str, committed
         F.format_string("%04d-%02d", F.floor(F.col("id") / 12), F.col("id") % 12 + 1).alias("period")
     )
     per_month = spine.join(
-        work.groupBy("period").agg(F.count("*").alias("files_registered"), F.sum("record_count").alias("rows_registered")),
+        work.groupBy("period").agg(
+            F.count("*").alias("files_registered"), F.sum("record_count").alias("rows_registered")
+        ),
         "period",
         "left",
     ).fillna(0, ["files_registered", "rows_registered"])
@@ -234,7 +236,9 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch_no").agg(F.count_if(F.col("id").isNull()).alias("null_ids")).where("null_ids > 0")
 
 
-def append(ws: Workspace, batches: DataFrame, table_name: str = "demo.orders", committed_at: str | None = None) -> DataFrame:
+def append(
+    ws: Workspace, batches: DataFrame, table_name: str = "demo.orders", committed_at: str | None = None
+) -> DataFrame:
     """Appends a backlog of batches to a table with a declared schema, one load per accepted batch.
 
     Batches with a NULL ``id`` are rejected whole. Accepted rows are written in one partitioned write, one

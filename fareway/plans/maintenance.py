@@ -91,7 +91,9 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     """
     key_ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in TRIP_KEY])
     unique = corrections.where(key_ok).dropDuplicates(["correction_id"])
-    pick = F.max_by(F.struct("op", "fare_amount", "tip_amount", "correction_id"), F.struct("emitted_at", "correction_id"))
+    pick = F.max_by(
+        F.struct("op", "fare_amount", "tip_amount", "correction_id"), F.struct("emitted_at", "correction_id")
+    )
     return unique.groupBy(*TRIP_KEY).agg(pick.alias("c")).select(
         *TRIP_KEY,
         F.col("c.op").alias("op"),
@@ -173,7 +175,9 @@ def scd2(snapshots: DataFrame) -> DataFrame:
         F.max("idx").alias("end_idx"),
     )
     ends = small_side(indexed_dates.select(F.col("idx").alias("end_next"), F.col("snapshot_date").alias("valid_to")))
-    starts_d = small_side(indexed_dates.select(F.col("idx").alias("first_idx"), F.col("snapshot_date").alias("valid_from")))
+    starts_d = small_side(
+        indexed_dates.select(F.col("idx").alias("first_idx"), F.col("snapshot_date").alias("valid_from"))
+    )
     out = (
         versions.join(starts_d, "first_idx")
         .withColumn("end_next", F.col("end_idx") + 1)

@@ -269,7 +269,10 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
         .alias("month_count"),
     )
     return out.join(failed, "model", "left").select(
-        "model", "row_count", "month_count", F.coalesce(F.col("checks_failed"), F.lit(0)).cast("bigint").alias("checks_failed")
+        "model",
+        "row_count",
+        "month_count",
+        F.coalesce(F.col("checks_failed"), F.lit(0)).cast("bigint").alias("checks_failed"),
     )
 
 

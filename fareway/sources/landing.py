@@ -192,8 +192,9 @@ def _copy_one(source: str, target: str) -> tuple[str, int]:
 def land_files(plan: DataFrame, source_template: str, landing_dir: str) -> DataFrame:
     """Fetches every ``fetch`` period of a plan on the executors, one status row per period.
 
-    ``source_template`` is formatted with ``year`` and ``month`` (e.g. ``file:///src/yellow_tripdata_{year}-{month:02d}.parquet``
-    or an HTTPS address); files land at ``landing_dir/<file_key>``. A failed fetch fails only its period.
+    ``source_template`` is formatted with ``year`` and ``month`` (for example
+    ``file:///src/yellow_tripdata_{year}-{month:02d}.parquet`` or an HTTPS address); files land at
+    ``landing_dir/<file_key>``. A failed fetch fails only its period.
     """
     landing_dir = landing_dir.rstrip("/")
 
