@@ -22,9 +22,14 @@ from fareway.sources.catalog import table_scan
 OBJECT_SCHEMA = "object_path string, bucket string, size_bytes bigint, last_modified timestamp_ntz, etag string"
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches (every file is still read).
+FILES_PER_BATCH = 1000
+
+
 def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder`` (optionally only names matching ``glob``)."""
+                files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the Parquet files that appear in ``folder`` (optionally only names matching ``glob``),
+    oldest first, at most ``files_per_batch`` files per micro-batch."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -97,3 +97,17 @@ def test_registration_commit_triggers_one_rebuild(spark, sf01, tmp_path):
 
     expected = models.fct_trips(raw_table_scan(ws.log.read(), ws.store))
     assert facts.exceptAll(expected).count() == 0 and expected.exceptAll(facts).count() == 0
+
+
+def test_backlog_in_small_batches_gives_the_same_report(spark, sf01, tmp_path):
+    trips = trip_records(spark, sf01)
+    source = tmp_path / "in"
+    os.makedirs(source)
+    split_into(trips, str(source), 5, "source_file")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = jobs.file_stream(spark, str(source), config.ddl(config.TRIP_COLUMNS), files_per_batch=2)
+    jobs.hourly_stream(stream, out, ckpt)
+    expected = [tuple(r) for r in analytics.hourly_kpis(models.fct_trips(trips)).collect()]
+    same_rows([tuple(r) for r in jobs.read_hourly(spark, out).collect()], expected, last_place=2)
+    batches = [f for f in os.listdir(os.path.join(ckpt, "commits")) if not f.startswith(".")]
+    assert len(batches) == 3
