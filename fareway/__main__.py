@@ -18,6 +18,7 @@ from fareway.session import SESSION_DEFAULTS
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>`` in fareway.plans or fareway.streaming."""
     module, _, function = name.rpartition(".")
     for package in ("fareway.plans", "fareway.streaming"):
         try:
@@ -28,6 +29,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line, runs the job and shows or writes its result."""
     parser = argparse.ArgumentParser(prog="fareway", description="Run one fareway job.")
     parser.add_argument("job", help="<module>.<function>, e.g. reports.hourly_kpis")
     parser.add_argument("src_dir", help="folder holding the input tables")

@@ -39,6 +39,7 @@ def load_by_file_period(ws: Workspace, rows: DataFrame, folder: str, table_name:
 
 
 def read_by_file_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads a table stored by file period; the partition column stays for pruning."""
     schema = config.ddl(config.TRIP_COLUMNS + [(PERIOD_COLUMN, "string")])
     return spark.read.schema(schema).parquet(folder)
 

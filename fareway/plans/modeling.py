@@ -119,6 +119,7 @@ def read_months(spark: SparkSession, folder: str, columns: list[tuple[str, str]]
 
 
 def month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each stored pickup month of a month-partitioned fact table."""
     schema = config.ddl(config.FACT_COLUMNS + [(MONTH_COLUMN, "string")])
     return spark.read.schema(schema).parquet(folder).groupBy(MONTH_COLUMN).agg(F.count("*").alias("row_count"))
 

@@ -18,6 +18,8 @@ from fareway.sources.tables import table_path, trip_records
 
 
 class Workspace:
+    """A warehouse folder with its load log (on top of earlier history) and the contents of landed files."""
+
     def __init__(self, spark: SparkSession, src_dir: str, root: str | None = None, with_history: bool = True,
                  store=None):
         self.spark = spark

@@ -27,6 +27,7 @@ def list_tables(log: DataFrame) -> DataFrame:
 
 
 def table_exists(log: DataFrame, table_name: str) -> bool:
+    """True when the log has any row for the table."""
     return log.where(F.col("table_name") == table_name).limit(1).count() > 0
 
 

@@ -12,6 +12,7 @@ from fareway import config
 
 
 def table_path(src_dir: str, name: str) -> str:
+    """The Parquet path of one table in a source folder."""
     return f"{src_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -33,28 +34,35 @@ def trip_records(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def load_log_table(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The load log of earlier table writes."""
     return read_by_name(spark, table_path(src_dir, "load_log"), config.LOG_COLUMNS)
 
 
 def storage_objects(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The listing of stored objects in the landing and warehouse buckets."""
     return read_table(spark, src_dir, "storage_objects")
 
 
 def ingest_requests(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Requests to ingest ranges of monthly periods."""
     return read_table(spark, src_dir, "ingest_requests")
 
 
 def trip_corrections(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The correction feed for delivered trips."""
     return read_table(spark, src_dir, "trip_corrections")
 
 
 def append_batches(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Batches of rows for the declared-schema table."""
     return read_table(spark, src_dir, "append_batches")
 
 
 def taxi_zones(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The zone lookup."""
     return read_table(spark, src_dir, "taxi_zones")
 
 
 def zone_snapshots(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The zone lookup as exported on several dates."""
     return read_table(spark, src_dir, "zone_snapshots")

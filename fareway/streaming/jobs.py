@@ -111,6 +111,7 @@ def hourly_stream(trips: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly report from the stream output, rounded as the batch report is."""
     return (
         spark.read.parquet(out_dir)
         .select(
