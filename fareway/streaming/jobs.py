@@ -105,15 +105,19 @@ def hourly_stream(trips: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        # Each micro-batch writes the complete report to its own folder (a replay rewrites the same one), so
+        # readers never see a half-written report: they read the latest finished batch.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint)
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hourly report from the stream output, rounded as the batch report is."""
+    reports = spark.read.parquet(out_dir)
+    latest = reports.agg(F.max("batch")).first()[0]
     return (
-        spark.read.parquet(out_dir)
+        reports.where(F.col("batch") == latest)
         .select(
             "pickup_hour",
             "trip_count",
