@@ -3,6 +3,7 @@ reading across schema and partition-layout changes."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from fareway.operators.joins import small_side
 from fareway.operators.quality import TRIP_KEY
 from fareway.plans.modeling import ENRICH_TRIPS_SQL
 from fareway.plans.workspace import Workspace, replace_table_files, written_files
+from fareway.sources.catalog import table_scan
 from fareway.sources.loadlog import live_files
 from fareway.sources.tables import taxi_zones, trip_corrections, trip_records, zone_snapshots
 
@@ -38,38 +40,28 @@ def load_by_file_period(ws: Workspace, rows: DataFrame, folder: str, table_name:
     replace_table_files(ws, table_name, written_files(ws.spark, folder, schema), committed_at)
 
 
-def read_by_file_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads a table stored by file period; the partition column stays for pruning."""
-    schema = config.ddl(config.TRIP_COLUMNS + [(PERIOD_COLUMN, "string")])
-    return spark.read.schema(schema).parquet(folder)
-
-
 def overwrite(ws: Workspace, folder: str, period: str, replacement: DataFrame, table_name: str,
               committed_at: str | None = None) -> DataFrame:
-    """Replaces every row of one period partition with ``replacement`` and logs it as one load.
+    """Replaces every row of one period with ``replacement`` by one load, and returns the table after it.
 
-    Dynamic partition overwrite rewrites only the partitions present in the replacement, so other periods
-    are untouched and rerunning with the same rows gives the same table. An empty replacement leaves the
-    period as it was. The files replaced are those the log has live in that partition.
+    The replacement is written to a new version folder and swapped in by a single log commit that removes the
+    period's live files and adds the new ones; other periods are untouched, no file is deleted (earlier loads
+    stay readable), and rerunning with the same rows gives the same table. An empty replacement changes
+    nothing. The table is read through the log, from its live files.
     """
     spark = ws.spark
     schema = config.ddl(config.TRIP_COLUMNS + [(PERIOD_COLUMN, "string")])
     marker = f"{PERIOD_COLUMN}={period}/"
     if replacement.limit(1).count() > 0:
-        (
-            replacement.withColumn(PERIOD_COLUMN, F.lit(period))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD_COLUMN)
-            .parquet(folder)
-        )
+        version = f"{folder}/v-{uuid.uuid4().hex[:12]}"
+        replacement.withColumn(PERIOD_COLUMN, F.lit(period)).write.partitionBy(PERIOD_COLUMN).parquet(version)
         before = live_files(ws.log.read(), table_name).where(F.col("file_path").contains(marker))
-        after = written_files(spark, folder, schema).where(F.col("file_path").contains(marker))
+        after = written_files(spark, version, schema)
         changes = before.select("file_path", F.lit("remove").alias("action"), "record_count", "file_size").unionByName(
             after.select("file_path", F.lit("add").alias("action"), "record_count", "file_size")
         )
         ws.log.append(changes, table_name, "overwrite", committed_at)
-    return read_by_file_period(spark, folder).drop(PERIOD_COLUMN)
+    return table_scan(spark, ws.log.read(), table_name, config.TRIP_COLUMNS)
 
 
 def overwrite_period(spark: SparkSession, src_dir: str, period: str = "2024-10") -> DataFrame:

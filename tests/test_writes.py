@@ -121,11 +121,17 @@ def test_overwrite_period_rerun(spark, sf01):
     folder = f"{ws.table_dir('raw.by_period')}/data"
     maintenance.load_by_file_period(ws, rows.where(~resend), folder, "raw.by_period")
     replacement = rows.where(resend & (maintenance.path_period("source_file") == "2024-10"))
+    loaded = ws.log.read().agg(F.max("load_id")).first()[0]
     first = rows_of(maintenance.overwrite(ws, folder, "2024-10", replacement, "raw.by_period"))
     second = rows_of(maintenance.overwrite(ws, folder, "2024-10", replacement, "raw.by_period"))
     assert first == second
     untouched = rows_of(maintenance.overwrite(ws, folder, "2024-03", replacement.limit(0), "raw.by_period"))
     assert untouched == first
+    from fareway.sources.catalog import table_scan
+
+    as_loaded = table_scan(spark, ws.log.read().where(F.col("load_id") <= loaded), "raw.by_period",
+                           config.TRIP_COLUMNS)
+    assert rows_of(as_loaded) == rows_of(rows.where(~resend))
 
 
 def test_month_range_read_prunes_partitions(spark, sf01):
