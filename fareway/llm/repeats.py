@@ -36,15 +36,17 @@ SPAN_SCHEMA = "doc long, sure boolean, spans binary"
 OWN = "_doc"
 
 
-def planes(values: np.ndarray, width: int) -> bytes:
-    """Integers as their lowest bytes, then the next ones and so on, which compresses well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def packed(values: np.ndarray, width: int) -> bytes:
+    """Integers as their lowest bytes, then the next ones and so on, compressed."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def numbers(blob: bytes, width: int) -> np.ndarray:
-    """The integers of ``planes``."""
-    out = np.zeros((len(blob) // width, 8), dtype=np.uint8)
-    out[:, :width] = np.frombuffer(blob, dtype=np.uint8).reshape(width, -1).T
+def unpacked(blob: bytes, size: int, width: int) -> np.ndarray:
+    """The ``size`` integers of ``packed``."""
+    out = np.zeros((size, 8), dtype=np.uint8)
+    planes = pa.decompress(blob, decompressed_size=size * width, codec="zstd", asbytes=True)
+    out[:, :width] = np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T
     return out.view("<u8").ravel().astype(np.uint64)
 
 
@@ -87,8 +89,8 @@ def dealt(found: dict[str, np.ndarray], splitters: np.ndarray) -> Iterator[pa.Re
         parts = [found[name][edges[b] : edges[b + 1]] for b in full]
         if name == "token":  # steps are shorter than the numbers
             parts = [np.diff(x, prepend=np.uint64(0)) for x in parts]
-        rows[name] = pa.array([planes(x, width) for x in parts], pa.binary())
-    yield pa.RecordBatch.from_pydict(rows, schema=None)
+        rows[name] = pa.array([packed(x, width) for x in parts], pa.binary())
+    yield pa.RecordBatch.from_pydict(rows)
 
 
 def compared(parts: pa.Table) -> pa.Table:
@@ -96,7 +98,8 @@ def compared(parts: pa.Table) -> pa.Table:
 
     ``parts`` has all suffixes of a bucket.
     """
-    read = {name: [numbers(x, width) for x in parts[name].to_pylist()] for name, width in SUFFIX.items()}
+    sizes = parts["size"].to_pylist()
+    read = {k: [unpacked(x, n, width) for x, n in zip(parts[k].to_pylist(), sizes)] for k, width in SUFFIX.items()}
     read["token"] = [np.cumsum(x, dtype=np.uint64) for x in read["token"]]
     token = np.concatenate(read.pop("token"))
     order = np.argsort(token)
@@ -177,7 +180,8 @@ def passages(docs: DataFrame, doubtful: DataFrame, splitters: np.ndarray, length
                     {"token": code, "whole": mix(code), "doc": ids[chunk.first + text], "start": at, "count": one}, splitters
                 )
 
-    return docs.select(OWN, "text").join(doubtful, OWN).mapInArrow(find, SUFFIX_SCHEMA)
+    # With all columns, the shuffled texts serve the last step too.
+    return docs.join(doubtful, OWN).select(*docs.columns, "spans").mapInArrow(find, SUFFIX_SCHEMA)
 
 
 def sampled_splitters(docs: DataFrame, length: int) -> np.ndarray:
@@ -238,8 +242,8 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                     [*(own[c] for c in columns), *new], names=[*columns, *(f.name for f in fields)]
                 )
 
-    joined = keyed.join(spans.withColumnRenamed("spans", "_spans"), OWN, "left")
-    return joined.select(*columns, "_spans").mapInArrow(cut, T.StructType([*docs.schema.fields, *fields]))
+    joined = keyed.join(spans.withColumnRenamed("spans", "_spans"), OWN, "left").select(*keyed.columns, "_spans")
+    return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *fields]))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
