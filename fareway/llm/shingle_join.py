@@ -3,7 +3,7 @@
 Two ways of skipping work rest on how sets relate:
 
 - Index lists are skipped by position. Sets are ordered by a hash. If two are similar, their first tokens already share a
-  known number of tokens. Tokens that no other set has are dropped, sets left with too few are done, and the others are
+  known number of tokens. Tokens that no other set of like size has are dropped, sets left with too few are done, and the others are
   listed under their rarest tokens only, up to the position from which too few would remain. Lists are cut into blocks by
   set size, and blocks of sizes that can't be similar never meet.
 - Answers are derived. Sets that share a list meet in the cluster of the list's first set. There only the differences from
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway.llm.components import components
@@ -90,19 +90,30 @@ def least_common(size: Column, percent: int) -> Column:
     return F.floor(partner * (100 - percent) / 100) + 1
 
 
-def clusters(heads: DataFrame, percent: int) -> DataFrame:
-    """``doc, lead``: the clusters in which each set has to be compared, named by their first documents."""
-    tokens = heads.select("doc", "n", F.explode("tokens").alias("token"))
-    counts = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-tokens")
-    shared = tokens.join(counts, "token").groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("t"))
-    need = least_common(F.col("n"), percent)
+def clusters(heads: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """``doc, lead``: the clusters in which each set has to be compared, named by their first documents.
+
+    ``copies`` names the documents whose set an earlier one has; they only count towards how rare a token is.
+    """
+    counts = heads.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("sets"))
+    counts = stored(counts.where("sets > 1"), "shared-tokens")
+    tokens = heads.join(copies, "doc", "left_anti").select("doc", "n", F.explode("tokens").alias("token"))
     # Sizes of similar sets are of the same or of neighbouring classes; a set is listed in its own and the next.
     size_class = F.floor(F.log(F.col("n")) / math.log(100 / percent) + 1e-9)
-    listed = (
-        shared.where(F.size("t") >= need)
-        .select("doc", size_class.alias("class"), F.explode(F.slice("t", F.lit(1), (F.size("t") - need + 1).cast("int"))).alias("t"))
-        .select("doc", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("class"), F.col("t.token").alias("token"))
+    classes = F.explode(F.array(size_class, size_class + 1)).alias("class")
+    of_list = Window.partitionBy("token", "class")
+    shared = (
+        tokens.join(counts, "token")
+        .select("doc", "n", "token", "sets", classes)
+        .withColumn("partners", F.count("*").over(of_list) - 1)
+        .where("partners > 0")
+        .groupBy("doc", "n")
+        .agg(F.array_sort(F.collect_set(F.struct("sets", "token"))).alias("t"))
     )
+    need = least_common(F.col("n"), percent)
+    rarest = F.slice("t", F.lit(1), (F.size("t") - need + 1).cast("int"))
+    listed = shared.where(F.size("t") >= need).select("doc", "n", F.explode(rarest).alias("t"))
+    listed = listed.select("doc", F.col("t.token").alias("token"), classes)
     listed = stored(listed, "index-lists")
     lists = listed.groupBy("token", "class").agg(F.min("doc").alias("lead"), F.count("*").alias("sets")).where("sets > 1")
     lists = stored(lists.drop("sets"), "index-leads")
@@ -187,8 +198,9 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     filled = found.where("n > 0 AND doc IS NOT NULL")
     equal = filled.groupBy(*whole).agg(F.min("doc").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     equal = stored(equal.drop("copies"), "equal-sets")
-    named = found.join(equal, whole, "left").withColumn("first", F.coalesce("first", "doc"))
-    members = clusters(named.where("n > 0 AND doc = first").select("doc", "n", "tokens"), percent)
+    named = found.select("doc", *whole).join(equal, whole, "left").withColumn("first", F.coalesce("first", "doc"))
+    copies = stored(named.where("doc <> first").select("doc"), "copied-sets")
+    members = clusters(filled.select("doc", "n", "tokens"), copies, percent)
     groups = components(links(docs, members, words, percent))
     return (
         named.select("doc", "n", "first")
