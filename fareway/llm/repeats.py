@@ -29,7 +29,8 @@ from fareway.sources.tables import read_table
 PASSAGE_BYTES = 50
 TOKEN = 20
 SAMPLE_TEXTS = 500
-BUCKET_GROUPS = 1_000_000
+BUCKET_GROUPS = 250_000
+HELD_GROUPS = 500_000
 SUFFIX = {"token": 6, "whole": 5, "doc": 8, "start": 4, "count": 2}  # bytes of each number
 SUFFIX_SCHEMA = "bucket int, size long, " + ", ".join(f"{name} binary" for name in SUFFIX)
 SPAN_SCHEMA = "doc long, sure boolean, spans binary"
@@ -154,7 +155,7 @@ def suffixes(docs: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
                 found = groups(chunk, length)
                 found["doc"] = ids[chunk.first + found.pop("text").astype(np.int64)]
                 held.append(found)
-                if sum(len(x["doc"]) for x in held) > BUCKET_GROUPS:
+                if sum(len(x["doc"]) for x in held) > HELD_GROUPS:
                     yield from sent()
         yield from sent()
 
