@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.llm.store import stored
+from fareway.llm.store import short_batches, stored
 from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
 from fareway.sources.tables import read_table
 
@@ -30,7 +30,7 @@ PASSAGE_BYTES = 50
 TOKEN = 20
 SAMPLE_TEXTS = 500
 BUCKET_GROUPS = 250_000
-HELD_GROUPS = 500_000
+HELD_GROUPS = 400_000
 SUFFIX = {"token": 6, "whole": 5, "doc": 8, "start": 4, "count": 2}  # bytes of each number
 SUFFIX_SCHEMA = "bucket int, size long, " + ", ".join(f"{name} binary" for name in SUFFIX)
 SPAN_SCHEMA = "doc long, sure boolean, spans binary"
@@ -205,6 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     smallest id, and passages that repeat only within one document stay. Rows without an id come last. Ids are unique but
     for equal rows, which don't affect each other.
     """
+    short_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     keyed = docs.withColumn(OWN, F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
     splitters = sampled_splitters(keyed, length)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fareway.session import fresh_dir
 
@@ -17,3 +17,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = fresh_dir(spark, label)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lets the session hand texts to Python in batches of at most ``rows``, so that a task holds a few megabytes of them."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
