@@ -1,7 +1,7 @@
 """Words and rolling hashes of whole columns of text, as numpy arrays.
 
-Operators read text column by column inside Arrow tasks. A column is cut into chunks of about a megabyte (a longer text
-is a chunk of its own), so memory depends on the longest text and not on the size of a batch.
+Operators read text column by column inside Arrow tasks. A column is cut into chunks of a quarter of a megabyte (a longer
+text is a chunk of its own), so memory depends on the longest text and not on the size of a batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+KEPT_POWERS = 1 << 23
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,7 +42,7 @@ def _power(n: int, inverse: bool = False) -> np.ndarray:
         powers = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
         powers[0] = 1
         values = np.multiply.accumulate(powers)
-        if n > 8 * CHUNK_BYTES:  # kept for this text only
+        if n > KEPT_POWERS:  # kept for this text only
             return values[:n]
         _powers[key] = values
     return _powers[key][:n]
