@@ -35,12 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("src_dir", help="folder holding the input tables")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    parser.add_argument("--root", help="warehouse folder of a writing job; the same one on every run keeps its history")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"fareway {args.job}")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = resolve(args.job)(spark, args.src_dir)
+    result = resolve(args.job)(spark, args.src_dir, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -25,12 +25,12 @@ def _width(field: T.StructField) -> Column:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    One aggregate over at most ``max_rows + 1`` rows measures both, so the check stays cheap on a large side.
+    One aggregate with partial sums in every task measures both.
     """
     widths = [_width(f) for f in df.schema.fields] or [F.lit(0)]
     row_bytes = widths[0]
     for w in widths[1:]:
         row_bytes = row_bytes + w
-    probe = df.limit(max_rows + 1).agg(F.count("*").alias("n"), F.sum(row_bytes).alias("b")).first()
+    probe = df.agg(F.count("*").alias("n"), F.sum(row_bytes).alias("b")).first()
     fits = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
     return F.broadcast(df) if fits else df

@@ -52,31 +52,31 @@ def double_registrations(spark: SparkSession, src_dir: str) -> DataFrame:
     return history.double_registrations(load_log_table(spark, src_dir))
 
 
-def raw_table_scan(spark: SparkSession, src_dir: str) -> DataFrame:
+def raw_table_scan(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """The raw table's current rows: rows of the landed files registered now."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return raw_table.raw_table_scan(ws.log.read(), ws.store)
 
 
 def read_as_of(spark: SparkSession, src_dir: str, load_id: int | None = None,
-               at: str | None = "2024-09-01 00:00:00") -> DataFrame:
+               at: str | None = "2024-09-01 00:00:00", root: str | None = None) -> DataFrame:
     """The raw table's rows as of a load id, or as of a time (default 2024-09-01)."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     if load_id is not None:
         at = None
     return raw_table.read_as_of(ws.log.read(), ws.store, load_id=load_id, at=at)
 
 
 def read_increment(spark: SparkSession, src_dir: str, start: str = "2024-06-01 00:00:00",
-                   end: str = "2024-09-01 00:00:00") -> DataFrame:
+                   end: str = "2024-09-01 00:00:00", root: str | None = None) -> DataFrame:
     """Rows appended to the raw table between two times."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return raw_table.read_increment(ws.log.read(), ws.store, start, end)
 
 
-def reconcile_load_counts(spark: SparkSession, src_dir: str) -> DataFrame:
+def reconcile_load_counts(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Registered raw files whose logged row count is missing or differs from the rows they hold."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     log = ws.log.read()
     live = live_files(log, config.RAW_TABLE).select("file_path", F.col("record_count").alias("logged_count"))
     actual = ws.store.row_counts(live)
@@ -112,9 +112,9 @@ def rollback(ws: Workspace, table_name: str, target_load_id: int | None, committ
 
 
 def rollback_load(spark: SparkSession, src_dir: str, table_name: str = config.FACT_TABLE,
-                  target_load_id: int | None = None, committed_at: str = DEFAULT_CLOCK) -> DataFrame:
+                  target_load_id: int | None = None, committed_at: str = DEFAULT_CLOCK, root: str | None = None) -> DataFrame:
     """Restores a table (default the fact table) to its second-latest load by a compensating load."""
-    return rollback(Workspace(spark, src_dir), table_name, target_load_id, committed_at)
+    return rollback(Workspace(spark, src_dir, root), table_name, target_load_id, committed_at)
 
 
 SMALL_FILE_BYTES = 64 * 1024 * 1024
@@ -147,7 +147,6 @@ def compact(ws: Workspace, table_name: str = config.RAW_TABLE, small_bytes: int
         )
         removed = small.select("file_path", F.lit("remove").alias("action"), "record_count", "file_size")
         ws.log.append(removed.unionByName(new), table_name, "replace", committed_at)
-        ws.store = CompactedStore(ws.store, folder)
     after = live_files(ws.log.read(), table_name)
     files_after = after.count()
     rows_after = ws.store.rows_of(after).count()
@@ -158,39 +157,9 @@ def compact(ws: Workspace, table_name: str = config.RAW_TABLE, small_bytes: int
     )
 
 
-class CompactedStore:
-    """A store that reads rewritten files from their Parquet folder and everything else from the base store.
-
-    Rewritten files keep every column, ``source_file`` included, so compaction leaves the rows unchanged.
-    """
-
-    def __init__(self, base, folder: str):
-        self.base = base
-        self.folder = folder
-
-    def rows_of(self, paths: DataFrame) -> DataFrame:
-        spark = paths.sparkSession
-        rewritten = spark.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(self.folder).withColumn(
-            "_file", F.col("_metadata.file_path")
-        )
-        mine = rewritten.join(
-            paths.select(F.col("file_path").alias("_file")).distinct(), "_file", "left_semi"
-        ).select(*config.TRIP_COLUMN_NAMES)
-        return self.base.rows_of(paths).unionByName(mine)
-
-    def row_counts(self, paths: DataFrame) -> DataFrame:
-        spark = paths.sparkSession
-        rewritten = spark.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(self.folder)
-        mine = rewritten.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count("*").alias("n"))
-        base = self.base.row_counts(paths)
-        return base.join(mine, "file_path", "left").select(
-            "file_path", (F.col("actual_count") + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("actual_count")
-        )
-
-
-def compact_files(spark: SparkSession, src_dir: str) -> DataFrame:
+def compact_files(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Compacts the raw table's small files and reports file and row counts before and after."""
-    return compact(Workspace(spark, src_dir))
+    return compact(Workspace(spark, src_dir, root))
 
 
 def late_rows_by_load(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from fareway import config
 from fareway.plans.workspace import Workspace
 from fareway.sources import landing
 from fareway.sources.loadlog import live_files
+from fareway.sources.raw_table import stored_path
 from fareway.sources.tables import append_batches, ingest_requests, storage_objects
 
 REGISTERED = "file_path string, record_count bigint, file_size bigint"
@@ -44,9 +45,9 @@ def validate_landing(spark: SparkSession, src_dir: str) -> DataFrame:
     return landing.validate_landing(storage_objects(spark, src_dir))
 
 
-def pending_files(spark: SparkSession, src_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Landed trip files not yet registered in the raw table."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return landing.pending_files(storage_objects(spark, src_dir), ws.log.read())
 
 
@@ -83,15 +84,15 @@ def _materialise(ws: Workspace, df: DataFrame, label: str) -> DataFrame:
     return ws.spark.read.parquet(folder)
 
 
-def register_files(spark: SparkSession, src_dir: str, committed_at: str | None = None) -> DataFrame:
+def register_files(spark: SparkSession, src_dir: str, committed_at: str | None = None, root: str | None = None) -> DataFrame:
     """Registers every pending landed trip file in place, with its row count."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return register(ws, storage_objects(spark, src_dir), committed_at)
 
 
-def record_load(spark: SparkSession, src_dir: str, committed_at: str = "2025-05-15 00:00:00") -> DataFrame:
+def record_load(spark: SparkSession, src_dir: str, committed_at: str = "2025-05-15 00:00:00", root: str | None = None) -> DataFrame:
     """Appends the pending files to the raw table's log as one new load and returns the new log rows."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     pending = landing.pending_files(storage_objects(spark, src_dir), ws.log.read())
     rows = _materialise(ws, _with_counts(ws, pending), "record")
     if rows.limit(1).count() == 0:
@@ -120,9 +121,9 @@ def ensure_raw_table(ws: Workspace, objects: DataFrame, table_name: str = config
     return spark.createDataFrame(fields, "position bigint, column_name string, data_type string, nullable boolean")
 
 
-def infer_table_schema(spark: SparkSession, src_dir: str) -> DataFrame:
+def infer_table_schema(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """The raw table's schema, created from the earliest landed trip file if the table is absent."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return ensure_raw_table(ws, storage_objects(spark, src_dir))
 
 
@@ -174,9 +175,9 @@ def ingest(ws: Workspace, requests: DataFrame, objects: DataFrame, committed_at:
     return report.drop("size_bytes")
 
 
-def ingest_periods(spark: SparkSession, src_dir: str, committed_at: str | None = None) -> DataFrame:
+def ingest_periods(spark: SparkSession, src_dir: str, committed_at: str | None = None, root: str | None = None) -> DataFrame:
     """Whole ingestion job over the requests, listing, log and landed rows of a source folder."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return ingest(ws, ingest_requests(spark, src_dir), storage_objects(spark, src_dir), committed_at)
 
 
@@ -222,9 +223,9 @@ def backfill(ws: Workspace, objects: DataFrame, first: str, last: str, committed
     )
 
 
-def backfill_periods(spark: SparkSession, src_dir: str, first: str = "2024-01", last: str = "2025-04") -> DataFrame:
+def backfill_periods(spark: SparkSession, src_dir: str, first: str = "2024-01", last: str = "2025-04", root: str | None = None) -> DataFrame:
     """Loads a historical range month by month, reporting what each month added."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     return backfill(ws, storage_objects(spark, src_dir), first, last)
 
 
@@ -251,10 +252,10 @@ def append(
     accepted = batches.join(rejected, "batch_no", "left_anti").select(
         F.col("batch_no").cast("bigint"), *[F.col(n).cast(t).alias(n) for n, t in APPEND_SCHEMA]
     )
-    folder = f"{ws.table_dir(table_name)}/data"
+    folder = ws.new_version_dir(table_name)
     accepted.write.mode("append").partitionBy("batch_no").parquet(folder)
     data = spark.read.schema(config.ddl(APPEND_SCHEMA + [("batch_no", "bigint")])).parquet(folder)
-    files = data.groupBy(F.col("_metadata.file_path").alias("file_path"), "batch_no").agg(
+    files = data.groupBy(stored_path().alias("file_path"), "batch_no").agg(
         F.count("*").alias("record_count"), F.max("_metadata.file_size").alias("file_size")
     )
     load_id, first_entry = ws.log.next_ids()
@@ -274,9 +275,9 @@ def append(
     return data.select("batch_no", *[n for n, _ in APPEND_SCHEMA])
 
 
-def append_rows(spark: SparkSession, src_dir: str) -> DataFrame:
+def append_rows(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Appends the submitted batches to the declared-schema table; batches with a NULL id are rejected."""
-    ws = Workspace(spark, src_dir, with_history=False)
+    ws = Workspace(spark, src_dir, root, with_history=False)
     return append(ws, append_batches(spark, src_dir))
 
 

@@ -64,9 +64,9 @@ def overwrite(ws: Workspace, folder: str, period: str, replacement: DataFrame, t
     return table_scan(spark, ws.log.read(), table_name, config.TRIP_COLUMNS)
 
 
-def overwrite_period(spark: SparkSession, src_dir: str, period: str = "2024-10") -> DataFrame:
+def overwrite_period(spark: SparkSession, src_dir: str, period: str = "2024-10", root: str | None = None) -> DataFrame:
     """Reloads one month from its re-delivered file, replacing that month's rows without duplicates."""
-    ws = Workspace(spark, src_dir, with_history=False)
+    ws = Workspace(spark, src_dir, root, with_history=False)
     rows = trip_records(spark, src_dir)
     resend = F.col("source_file").endswith(RESEND_SUFFIX)
     folder = f"{ws.table_dir('raw.trips_by_period')}/data"
@@ -123,9 +123,9 @@ def unmatched_corrections(target: DataFrame, corrections: DataFrame) -> DataFram
     return unique.join(keys, TRIP_KEY, "left_anti")
 
 
-def merge_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+def merge_trips(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Applies the correction feed to every delivered trip and stores the merged table as one load."""
-    ws = Workspace(spark, src_dir, with_history=False)
+    ws = Workspace(spark, src_dir, root, with_history=False)
     trips, corrections = trip_records(spark, src_dir), trip_corrections(spark, src_dir)
     # Corrections naming no delivered trip are kept as a report beside the merged table.
     unmatched_corrections(trips, corrections).write.mode("overwrite").parquet(

@@ -101,7 +101,7 @@ def write_by_month(df: DataFrame, folder: str, ts_column: str = "tpep_pickup_dat
         with_month.hint("rebalance", MONTH_COLUMN)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(MONTH_COLUMN)
+        .option("partitionOverwriteMode", "static").partitionBy(MONTH_COLUMN)
         .parquet(folder)
     )
 
@@ -124,17 +124,17 @@ def month_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).groupBy(MONTH_COLUMN).agg(F.count("*").alias("row_count"))
 
 
-def write_month_partitions(spark: SparkSession, src_dir: str, folder: str | None = None) -> DataFrame:
+def write_month_partitions(spark: SparkSession, src_dir: str, folder: str | None = None, root: str | None = None) -> DataFrame:
     """Stores the fact table partitioned by pickup month and reports the rows of each stored month."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     folder = folder or ws.new_version_dir(config.FACT_TABLE)
     write_by_month(fct_trips(spark, src_dir), folder)
     return month_counts(spark, folder)
 
 
-def read_month_range(spark: SparkSession, src_dir: str, first: str = "2024-03", last: str = "2024-05") -> DataFrame:
+def read_month_range(spark: SparkSession, src_dir: str, first: str = "2024-03", last: str = "2024-05", root: str | None = None) -> DataFrame:
     """Stores the fact table by month, then reads back only the months of ``[first, last]``."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     folder = ws.new_version_dir(config.FACT_TABLE)
     write_by_month(fct_trips(spark, src_dir), folder)
     return read_months(spark, folder, config.FACT_COLUMNS, first, last)
@@ -151,9 +151,9 @@ def export_sample(rows: DataFrame, month: str, n: int, folder: str) -> DataFrame
     return rows.sparkSession.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(folder)
 
 
-def export_sample_job(spark: SparkSession, src_dir: str, month: str = "2024-01", n: int = 10000) -> DataFrame:
+def export_sample_job(spark: SparkSession, src_dir: str, month: str = "2024-01", n: int = 10000, root: str | None = None) -> DataFrame:
     """A sample of one landed month's raw trips, written to a single Parquet file."""
-    ws = Workspace(spark, src_dir, with_history=False)
+    ws = Workspace(spark, src_dir, root, with_history=False)
     return export_sample(trip_records(spark, src_dir), month, n, f"{ws.root}/exports/sample-{month}")
 
 
@@ -171,16 +171,16 @@ def quarantine(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     return rejected, accepted
 
 
-def quarantine_rejects(spark: SparkSession, src_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Sets aside every raw trip the models reject, with the first rule it breaks."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     rejected, _ = quarantine(trip_records(spark, src_dir), f"{ws.root}/quarantine/trip_rejects")
     return rejected
 
 
-def layer_row_counts(spark: SparkSession, src_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Rows in each layer of the model chain; a layer whose table is missing is reported with its error."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
 
     def layer(name: str, build) -> DataFrame:
         try:
@@ -230,6 +230,8 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
     write_by_month(fct, fct_dir)
     calendar.coalesce(1).write.mode("overwrite").parquet(dim_dir)
 
+    if raw.limit(1).count() == 0:
+        raise quality.CheckFailed("no raw row could be read; the stored tables stay as they are")
     fct_back = read_months(spark, fct_dir, config.FACT_COLUMNS)
     dim_back = spark.read.parquet(dim_dir)
     enriched_back = models.cleaned_trips(stg_back)
@@ -269,22 +271,23 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
         F.when(F.first(F.col("table_name")) != DIM_DATE_TABLE, F.count_distinct(part_month)).cast("bigint")
         .alias("month_count"),
     )
-    return out.join(failed, "model", "left").select(
+    reported = spark.createDataFrame([(name,) for name in names.values()], "model string")
+    return reported.join(out, "model", "left").join(failed, "model", "left").select(
         "model",
-        "row_count",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         "month_count",
         F.coalesce(F.col("checks_failed"), F.lit(0)).cast("bigint").alias("checks_failed"),
     )
 
 
-def build_models_job(spark: SparkSession, src_dir: str) -> DataFrame:
+def build_models_job(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """Whole transformation job over the raw table of a source folder."""
-    return build_models(Workspace(spark, src_dir))
+    return build_models(Workspace(spark, src_dir, root))
 
 
-def check_suite(spark: SparkSession, src_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
     """The seven declared data tests on the models built from the raw table."""
-    ws = Workspace(spark, src_dir)
+    ws = Workspace(spark, src_dir, root)
     raw = raw_table_scan(ws.log.read(), ws.store)
     staged = models.stage_trips(raw)
     enriched = models.cleaned_trips(raw)

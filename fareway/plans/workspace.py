@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareway.session import fresh_dir
 from fareway.sources.loadlog import LoadLog, live_files
-from fareway.sources.raw_table import DeliveredRowStore
+from fareway.sources.raw_table import DeliveredRowStore, WarehouseStore, stored_path
 from fareway.sources.tables import table_path, trip_records
 
 
@@ -31,14 +31,13 @@ class Workspace:
 
     @property
     def store(self):
-        """Contents of landed files; opened on first use, so jobs that never read trips need no trip feed."""
+        """Contents of landed files, and of files rewritten in this warehouse by any earlier run.
+
+        Opened on first use, so jobs that never read trips need no trip feed.
+        """
         if self._store is None:
             self._store = DeliveredRowStore(trip_records(self.spark, self.src_dir))
-        return self._store
-
-    @store.setter
-    def store(self, value) -> None:
-        self._store = value
+        return WarehouseStore(self._store, self.root)
 
     def table_dir(self, table_name: str) -> str:
         return f"{self.root}/{table_name.replace('.', '/')}"
@@ -51,7 +50,7 @@ class Workspace:
 def written_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """``file_path, record_count, file_size`` of every data file under ``folder``, from file metadata."""
     df = spark.read.schema(schema).parquet(folder)
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+    return df.groupBy(stored_path().alias("file_path")).agg(
         F.count("*").alias("record_count"), F.max("_metadata.file_size").alias("file_size")
     )
 

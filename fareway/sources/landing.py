@@ -211,7 +211,7 @@ def land_files(plan: DataFrame, source_template: str, landing_dir: str) -> DataF
                     status, size = _copy_one(source, target)
                     out.append((row.table_name, row.period, row.file_key, status, size, None))
                 except Exception as exc:
-                    out.append((row.table_name, row.period, row.file_key, "failed", None, str(exc)[:500]))
+                    out.append((row.table_name, row.period, row.file_key, "failed", None, str(exc)))
             yield pd.DataFrame(
                 out, columns=["table_name", "period", "file_key", "status", "size_bytes", "error"]
             ).astype({"size_bytes": "Int64"})

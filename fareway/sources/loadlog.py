@@ -22,25 +22,22 @@ from fareway import config
 class LoadLog:
     """A load log stored as Parquet commit files in ``folder``, on top of optional earlier history.
 
-    ``consolidate`` writes the whole log as one snapshot under ``<folder>_snapshots/upto=<load_id>``; commits
-    after it go to ``<folder>_after_<load_id>``. Reads then touch the latest snapshot and the commits since,
-    so the number of files a read lists stays bounded however long the log grows. Nothing is deleted.
+    ``consolidate`` writes the whole log as one snapshot under ``<folder>_snapshots/upto=<load_id>``. Reads take
+    the latest snapshot and the commits of later loads. Every writer commits to the same folder, so one that
+    opened the log before a consolidation loses nothing. Nothing is deleted.
+
+    Named history that can't be read is an error: a log that seems empty would make every table look empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: list[str] | None = None):
         self.spark = spark
-        self.base = folder.rstrip("/")
+        self.folder = folder.rstrip("/")
         self.history = list(history or [])
         self.snapshot = self._latest_snapshot()
 
-    @property
-    def folder(self) -> str:
-        """Where the next commit is written."""
-        return self.base if self.snapshot is None else f"{self.base}_after_{self.snapshot}"
-
     def _latest_snapshot(self) -> int | None:
         try:
-            found = self.spark.read.parquet(f"{self.base}_snapshots").agg(F.max("upto")).first()[0]
+            found = self.spark.read.parquet(f"{self.folder}_snapshots").agg(F.max("upto")).first()[0]
         except AnalysisException:
             return None
         return None if found is None else int(found)
@@ -52,12 +49,12 @@ class LoadLog:
             return None
 
     def consolidate(self) -> int | None:
-        """Writes every log row as one snapshot and starts a new commit folder; returns the snapshot's last load."""
+        """Writes every log row as one snapshot and returns the snapshot's last load."""
         rows = self.read()
         upto = rows.agg(F.max("load_id")).first()[0]
         if upto is None:
             return None
-        rows.write.mode("overwrite").parquet(f"{self.base}_snapshots/upto={upto}")
+        rows.write.mode("overwrite").parquet(f"{self.folder}_snapshots/upto={upto}")
         self.snapshot = int(upto)
         return self.snapshot
 
@@ -65,12 +62,12 @@ class LoadLog:
         """All log rows, earlier history first."""
         parts = []
         if self.snapshot is not None:
-            parts.append(self._read_paths([f"{self.base}_snapshots/upto={self.snapshot}"]))
+            parts.append(self._read_paths([f"{self.folder}_snapshots/upto={self.snapshot}"]))
         elif self.history:
-            parts.append(self._read_paths(self.history))
+            parts.append(self.spark.read.schema(config.ddl(config.LOG_COLUMNS)).parquet(*self.history))
         appended = self._read_paths([self.folder])
         if appended is not None:
-            parts.append(appended)
+            parts.append(appended if self.snapshot is None else appended.where(F.col("load_id") > self.snapshot))
         parts = [p for p in parts if p is not None]
         if not parts:
             return self.spark.createDataFrame([], config.ddl(config.LOG_COLUMNS))

@@ -1,14 +1,14 @@
 """The raw trip table: landed files registered in place, read by column name.
 
 Registration writes no data: the table is the set of paths live in the load log, and reading it reads those
-files. Two stores of file contents are supported: ``ParquetFileStore`` reads the files themselves, and
+files. Two stores of landed file contents are supported: ``ParquetFileStore`` reads the files themselves, and
 ``DeliveredRowStore`` takes a table of delivered rows tagged with ``source_file`` (as a landed feed is
 often kept). Both return the 20 trip columns with ``source_file`` naming the file of each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import config
@@ -69,6 +69,45 @@ class ParquetFileStore:
         )
 
 
+def stored_path() -> Column:
+    """The path of each row's file as file systems take it; Spark's metadata has it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+class WarehouseStore:
+    """Reads files under the warehouse folder ``root`` as Parquet, and all others from the store of landed files.
+
+    Rewritten files keep every column, ``source_file`` included, so compaction leaves the rows unchanged. Which file lies
+    where follows from its path in the log, so every process reads the same rows.
+    """
+
+    def __init__(self, landed, root: str):
+        self.landed = landed
+        self.inside = f"{root.split(':', 1)[-1].rstrip('/')}/".replace("//", "/")
+
+    def _split(self, paths: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The landed paths, and the rows of the rewritten files with their ``_file``."""
+        inside = F.contains(F.col("file_path"), F.lit(self.inside))
+        # The file list is metadata the scan needs on the driver anyway; its size is the number of rewritten files.
+        files = [r["file_path"] for r in paths.where(inside).select("file_path").distinct().collect()]
+        if not files:
+            return paths, None
+        rows = read_by_name(paths.sparkSession, files).withColumn("_file", stored_path())
+        return paths.where(~inside), rows
+
+    def rows_of(self, paths: DataFrame) -> DataFrame:
+        landed, rewritten = self._split(paths)
+        rows = self.landed.rows_of(landed)
+        return rows if rewritten is None else rows.unionByName(rewritten.select(*config.TRIP_COLUMN_NAMES))
+
+    def row_counts(self, paths: DataFrame) -> DataFrame:
+        landed, rewritten = self._split(paths)
+        counts = self.landed.row_counts(landed)
+        if rewritten is None:
+            return counts
+        return counts.unionByName(rewritten.groupBy(F.col("_file").alias("file_path")).agg(F.count("*").alias("actual_count")))
+
+
 def raw_table_scan(log: DataFrame, store, table_name: str = config.RAW_TABLE) -> DataFrame:
     """The raw table's current rows: rows of files currently registered; nothing is cleaned."""
     return store.rows_of(live_files(log, table_name))

@@ -1,5 +1,7 @@
 """The load log: commits, consolidation into a snapshot, and reads that see every row exactly once."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareway.sources.loadlog import LoadLog
@@ -24,8 +26,20 @@ def test_consolidated_log_reads_the_same_rows(spark, tmp_path):
     assert log.read().agg(F.max("load_id")).first()[0] == 4
     reopened = LoadLog(spark, folder)
     assert reopened.snapshot == 3 and sorted(map(tuple, reopened.read().collect())) == after
-    read_files = reopened.read().inputFiles()
-    assert not any(f.split("/_load_log/")[-1].startswith("part-") and "/_load_log/" in f for f in read_files)
+
+
+def test_a_log_opened_before_consolidation_loses_no_commit(spark, tmp_path):
+    folder = str(tmp_path / "_load_log")
+    LoadLog(spark, folder).append(files(spark, "t", 1), "db.t", "append")
+    early, late = LoadLog(spark, folder), LoadLog(spark, folder)
+    late.consolidate()
+    early.append(files(spark, "u", 2), "db.u", "append")
+    assert late.read().count() == LoadLog(spark, folder).read().count() == 3
+
+
+def test_history_that_is_missing_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        LoadLog(spark, str(tmp_path / "_load_log"), [str(tmp_path / "gone.parquet")]).read().count()
 
 
 def test_entry_ids_rise_within_a_load_and_stay_unique(spark, tmp_path):
