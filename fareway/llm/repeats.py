@@ -74,7 +74,8 @@ def groups(chunk: Chunk, length: int) -> dict[str, np.ndarray]:
     begin, anchor, count = at[first], anchor[first], np.diff(np.append(first, len(at)))
     text = np.searchsorted(chunk.offsets, begin, side="right") - 1
     whole = mix(chunk.hashes(begin, begin + count - 1 + length) + (anchor - begin).astype(np.uint64))
-    return {"token": codes[anchor], "whole": whole, "text": text, "start": begin - chunk.offsets[text], "count": count}
+    token = mix(codes[anchor])  # anchors have small codes; spread again, they fill the same buckets as single passages
+    return {"token": token, "whole": whole, "text": text, "start": begin - chunk.offsets[text], "count": count}
 
 
 def dealt(found: dict[str, np.ndarray], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
