@@ -140,6 +140,19 @@ def telling_terms(examples: DataFrame, size: int = TERMS) -> Vocabulary | None:
     return Vocabulary(np.array([r["term"] for r in best], dtype=np.int64).view(np.uint64), np.array([r["least"] for r in best]))
 
 
+def texts_with(held: DataFrame, size: int) -> DataFrame:
+    """``term, n``: how many texts hold each of ``size`` terms. Every task adds up its own texts before anything is shuffled."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(batch["terms"].flatten().to_numpy(), minlength=size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"term": found, "n": total[found]})
+
+    return held.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
 @dataclass
 class Index:
     """Examples as unit vectors in blocks of similar ones, with each term's highest weight in every block."""
@@ -200,10 +213,9 @@ def score_texts(docs: DataFrame, labels: DataFrame, per_kind: int = EXAMPLES_PER
         return docs.select("doc_id", F.lit(0.0).alias("score"), none[0].alias("neighbours"), none[1].alias("cosines"))
 
     held = stored(vectors(docs, vocabulary), "toxicity-terms")
-    found = held.select(F.explode("terms").alias("term")).groupBy("term").count().collect()  # a row per telling term
     frequency = np.zeros(len(vocabulary.codes))
-    for row in found:
-        frequency[row["term"]] = row["count"]
+    for row in texts_with(held, len(frequency)).collect():  # a row per telling term
+        frequency[row["term"]] = row["n"]
     idf = 1 + np.log((1 + held.count()) / (1 + frequency))
 
     rows = vectors(examples, vocabulary, ("toxic",)).collect()  # two kinds of at most per_kind rows
