@@ -177,13 +177,15 @@ def rolling_7day_trips(fct: DataFrame, dim_date: DataFrame, days: int = 7) -> Da
     daily = fct.groupBy("pickup_date").agg(F.count("*").alias("n"), F.sum("fare_amount").alias("rev"))
     spread = daily.select(
         "pickup_date", "n", "rev", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
-    ).select(F.date_add("pickup_date", F.col("offset")).alias("date_key"), "n", "rev")
-    window_totals = spread.groupBy("date_key").agg(F.sum("n").alias("trips_7d"), F.sum("rev").alias("revenue_7d"))
-    same_day = daily.select(F.col("pickup_date").alias("date_key"), F.col("n").alias("trip_count"))
+    ).select(F.date_add("pickup_date", F.col("offset")).alias("date_key"), "n", "rev", "offset")
+    totals = spread.groupBy("date_key").agg(
+        F.sum(F.when(F.col("offset") == 0, F.col("n"))).alias("trip_count"),
+        F.sum("n").alias("trips_7d"),
+        F.sum("rev").alias("revenue_7d"),
+    )
     return (
         dim_date.select("date_key")
-        .join(same_day, "date_key", "left")
-        .join(window_totals, "date_key", "left")
+        .join(totals, "date_key", "left")
         .select(
             "date_key",
             F.coalesce(F.col("trip_count"), F.lit(0)).cast("bigint").alias("trip_count"),
@@ -193,15 +195,23 @@ def rolling_7day_trips(fct: DataFrame, dim_date: DataFrame, days: int = 7) -> Da
     )
 
 
+def _previous_month(column: str) -> Column:
+    """The value of ``column`` one calendar month before, over rows with a month number ``m``; NULL after a gap.
+
+    The window has no partition: it runs over one row per month, not over trips.
+    """
+    by_month = Window.orderBy("m")
+    return F.when(F.lag("m").over(by_month) == F.col("m") - 1, F.lag(column).over(by_month))
+
+
 def monthly_trend(fct: DataFrame) -> DataFrame:
     """Monthly trips and revenue with the previous calendar month's trips and the growth against it."""
     idx = (F.year(PICKUP) * 12 + F.month(PICKUP) - 1).cast("bigint")
     monthly = fct.groupBy(idx.alias("m")).agg(
         F.count("*").alias("trip_count"), F.sum("fare_amount").alias("total_revenue")
     )
-    prev = monthly.select((F.col("m") + 1).alias("m"), F.col("trip_count").alias("prev_trip_count"))
     year = F.floor(F.col("m") / 12)
-    return monthly.join(prev, "m", "left").select(
+    return monthly.withColumn("prev_trip_count", _previous_month("trip_count")).select(
         F.format_string("%04d-%02d", year, F.col("m") % 12 + 1).alias("pickup_month"),
         "trip_count",
         "total_revenue",
@@ -242,7 +252,9 @@ def distinct_routes_per_day(enriched: DataFrame) -> DataFrame:
 def tip_histogram(fct: DataFrame, buckets: int = 10, width_denominator: int = 20) -> DataFrame:
     """Counts of tip ratio in 5-point buckets (k/20) per payment type; bucket 10 holds 0.5 and above."""
     r = F.col("tip_pct")
-    guess = F.floor(r * width_denominator).cast("bigint")
+    # Held near the buckets, as an infinite ratio has no whole part.
+    near = F.greatest(F.lit(-1.0), F.least(r * width_denominator, F.lit(buckets + 1.0)))
+    guess = F.floor(near).cast("bigint")
 
     def edge(k: Column) -> Column:
         return k.cast("double") / float(width_denominator)
@@ -297,8 +309,7 @@ def payment_mix_trend(enriched: DataFrame) -> DataFrame:
         F.avg(F.when(pay == 1, 1.0).otherwise(0.0)).alias("card_share"),
         F.avg(F.when(pay == 2, 1.0).otherwise(0.0)).alias("cash_share"),
     )
-    prev = monthly.select((F.col("m") + 1).alias("m"), F.col("card_share").alias("prev_card_share"))
-    return monthly.join(prev, "m", "left").select(
+    return monthly.withColumn("prev_card_share", _previous_month("card_share")).select(
         F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("pickup_month"),
         "trip_count",
         "card_share",
@@ -308,6 +319,25 @@ def payment_mix_trend(enriched: DataFrame) -> DataFrame:
     )
 
 
+def correction_impact(delivered: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Trips, fare revenue and tips of each pickup month in the facts as delivered and as corrected.
+
+    Both sides are tagged and summed in one aggregate, so a month that only one of them has is kept. NaN tips are left out.
+    """
+    tip = F.col("tip_amount")
+    tips = F.when(~F.isnan(tip), tip)
+    sides = {"delivered": delivered, "corrected": corrected}
+    tagged = [
+        facts.select(year_month(PICKUP).alias("pickup_month"), "fare_amount", tips.alias("tips"), F.lit(side).alias("side"))
+        for side, facts in sides.items()
+    ]
+    totals = []
+    for name, value in (("trips", F.lit(1)), ("revenue", F.col("fare_amount")), ("tips", F.col("tips"))):
+        none = F.lit(0) if name == "trips" else F.lit(0.0)
+        totals += [F.coalesce(F.sum(F.when(F.col("side") == side, value)), none).alias(f"{name}_{side}") for side in sides]
+    return tagged[0].unionByName(tagged[1]).groupBy("pickup_month").agg(*totals)
+
+
 def borough_flows(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup month, trips, fare revenue and mean duration from each pickup borough to each dropoff
     borough. Zone ids missing from the lookup, and zones without a borough, give a NULL borough."""

@@ -6,11 +6,13 @@ levels explain (eta squared). Each trip is expanded into one (factor, level) pai
 scan stage; the partial aggregate collapses them before the shuffle.
 
 ``demand_forecast`` is a seasonal mean: the expected trips of a zone in an hour of next week is the average
-count of that zone in the same hour of the week over the last ``weeks`` weeks of history, zero hours included.
+count of that zone in the same hour of the week over all complete weeks of history, zero hours included.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,27 +71,32 @@ def tip_drivers(trips: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(fct: DataFrame, zone_column: str = "pu_location_id", weeks: int = 4) -> DataFrame:
-    """Expected trips per zone for every hour of the week after the last observed pickup hour."""
-    hour = F.date_format(PICKUP, "yyyy-MM-dd HH:00:00").cast("timestamp_ntz")
-    hourly = fct.groupBy(F.col(zone_column).alias("zone"), hour.alias("h")).agg(F.count("*").alias("n"))
-    end_value = hourly.agg(F.max("h").alias("end")).first()["end"]
-    if end_value is None:
-        return fct.sparkSession.createDataFrame(
-            [], f"{zone_column} bigint, forecast_hour timestamp_ntz, expected_trips double"
-        )
-    end = F.lit(end_value.isoformat(sep=" ")).cast("timestamp_ntz")
-    recent = hourly.where(F.col("h") > end - F.make_dt_interval(F.lit(weeks * 7)))
-    how = ((F.dayofweek("h") - 1) * 24 + F.hour("h")).alias("how")
-    by_slot = recent.groupBy("zone", how).agg((F.sum("n") / F.lit(float(weeks))).alias("expected_trips"))
+def demand_forecast(fct: DataFrame, end: dt.date, zone_column: str = "pu_location_id") -> DataFrame:
+    """Expected trips per zone for every hour of the week that begins on ``end``.
+
+    ``end`` is the first day after the history: later pickups, such as early rows of the next delivery or wrong dates, are
+    left out. All complete weeks before it count alike. With less than one complete week there is no forecast.
+    """
+    day = F.lit(end.isoformat()).cast("date")
+    hourly = (
+        fct.where(F.col(PICKUP).cast("date") < day)
+        .groupBy(F.col(zone_column).alias("zone"), F.col(PICKUP).cast("date").alias("day"), F.hour(PICKUP).alias("hour"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("week", F.floor((F.datediff(day, "day") - 1) / 7))
+    )
+    weeks = fct.where(F.col(PICKUP).cast("date") < day).agg(
+        F.floor(F.datediff(day, F.min(F.col(PICKUP).cast("date"))) / 7).alias("weeks")
+    ).first()["weeks"] or 0
+    slot = [F.weekday("day").alias("weekday"), "hour"]
+    by_slot = hourly.where(F.col("week") < weeks).groupBy("zone", *slot).agg((F.sum("n") / float(max(weeks, 1))).alias("expected_trips"))
     grid = (
-        hourly.select("zone").distinct()
-        .select("zone", F.explode(F.sequence(F.lit(1), F.lit(168))).alias("step"))
-        .select("zone", (end + F.make_dt_interval(F.lit(0), F.col("step"))).alias("h"))
-        .select("zone", F.col("h").alias("forecast_hour"), how)
+        hourly.where(F.lit(weeks > 0)).select("zone").distinct()
+        .select("zone", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("ahead"))
+        .select("zone", F.date_add(day, F.col("ahead")).alias("day"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+        .select("zone", "day", F.weekday("day").alias("weekday"), "hour")
     )
-    return grid.join(by_slot, ["zone", "how"], "left").select(
+    return grid.join(by_slot, ["zone", "weekday", "hour"], "left").select(
         F.col("zone").alias(zone_column),
-        "forecast_hour",
+        (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("forecast_hour"),
         F.coalesce(F.col("expected_trips"), F.lit(0.0)).alias("expected_trips"),
     )

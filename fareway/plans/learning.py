@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.functions import path_period
 from fareway.operators import learning, models
 from fareway.operators.joins import small_side
 from fareway.sources.tables import taxi_zones, trip_records
@@ -21,6 +24,10 @@ def tip_drivers(spark: SparkSession, src_dir: str) -> DataFrame:
     return learning.tip_drivers(trips.join(zones, "pu_location_id", "left"))
 
 
-def demand_forecast(spark: SparkSession, src_dir: str, weeks: int = 4) -> DataFrame:
-    """Expected trips per pickup zone for each hour of the week after the history ends."""
-    return learning.demand_forecast(models.cleaned_trips(trip_records(spark, src_dir)), weeks=weeks)
+def demand_forecast(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Expected trips per pickup zone for each hour of the week after the last delivered month."""
+    raw = trip_records(spark, src_dir)
+    last = raw.agg(F.max(path_period("source_file")).alias("period")).first()["period"] or "1970-01"
+    year, month = (int(x) for x in last.split("-"))
+    end = dt.date(year + month // 12, month % 12 + 1, 1)
+    return learning.demand_forecast(models.cleaned_trips(raw), end)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway import config
-from fareway.operators import analytics, models
-from fareway.sources.tables import taxi_zones, trip_records
+from fareway.operators import analytics, models, occupancy
+from fareway.plans.maintenance import MERGE_TRIPS_SQL, merge_corrections
+from fareway.sources.tables import taxi_zones, trip_corrections, trip_records
 
 
 def facts(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -133,6 +134,19 @@ def zone_pair_durations(spark: SparkSession, src_dir: str) -> DataFrame:
     return analytics.zone_pair_durations(cleaned(spark, src_dir), taxi_zones(spark, src_dir))
 
 
+def trips_under_way(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Peak and average number of busy taxis in every hour of the calendar."""
+    return occupancy.trips_under_way(cleaned(spark, src_dir), models.dim_date(spark))
+
+
+def correction_impact(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How the correction feed changes the monthly trips, revenue and tips already reported."""
+    delivered = trip_records(spark, src_dir)
+    return analytics.correction_impact(
+        models.fct_trips(delivered), models.fct_trips(merge_corrections(delivered, trip_corrections(spark, src_dir)))
+    )
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under their own names. Tests
 # compare the jobs above with it.
 
@@ -317,6 +331,41 @@ SELECT printf('%04d-%02d', cur.idx // 12, cur.idx % 12 + 1) AS pickup_month, cur
 FROM m cur LEFT JOIN m prev ON prev.idx = cur.idx - 1
 """
 
+TRIPS_UNDER_WAY_SQL = FCT_TRIPS_SQL + """
+, hours AS (
+    SELECT h FROM unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-05-01 23:00:00', INTERVAL 1 HOUR)) t(h)
+), parts AS (
+    SELECT h, greatest(tpep_pickup_datetime, h) AS a, least(tpep_dropoff_datetime, h + INTERVAL 1 HOUR) AS b
+    FROM hours JOIN fct ON tpep_pickup_datetime < h + INTERVAL 1 HOUR AND tpep_dropoff_datetime > h
+    WHERE tpep_pickup_datetime < tpep_dropoff_datetime
+), busy AS (
+    SELECT x.h, x.a, count(*) AS n
+    FROM (SELECT DISTINCT h, a FROM parts) x JOIN parts y ON y.h = x.h AND y.a <= x.a AND y.b > x.a
+    GROUP BY ALL
+), peaks AS (SELECT h, max(n) AS peak FROM busy GROUP BY h),
+means AS (SELECT h, sum(date_diff('microsecond', a, b)) / 3600000000.0 AS mean FROM parts GROUP BY h)
+SELECT CAST(h AS DATE) AS date_key, hour(h) AS hour, coalesce(peak, 0) AS peak_trips,
+       CAST(coalesce(mean, 0) AS DOUBLE) AS avg_trips
+FROM hours LEFT JOIN peaks USING (h) LEFT JOIN means USING (h)
+"""
+
+CORRECTION_IMPACT_SQL = "WITH merged AS (" + MERGE_TRIPS_SQL + "), delivered AS (" + FCT_TRIPS_SQL + """
+SELECT * FROM fct), corrected AS (""" + FCT_TRIPS_SQL.replace("FROM trip_records", "FROM merged") + """
+SELECT * FROM fct), d AS (
+    SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS m, count(*) AS n, sum(fare_amount) AS rev,
+           sum(CASE WHEN CAST(tip_amount AS VARCHAR) NOT ILIKE '%nan%' THEN tip_amount END) AS tips
+    FROM delivered GROUP BY 1
+), c AS (
+    SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS m, count(*) AS n, sum(fare_amount) AS rev,
+           sum(CASE WHEN CAST(tip_amount AS VARCHAR) NOT ILIKE '%nan%' THEN tip_amount END) AS tips
+    FROM corrected GROUP BY 1
+)
+SELECT m AS pickup_month, coalesce(d.n, 0) AS trips_delivered, coalesce(c.n, 0) AS trips_corrected,
+       coalesce(d.rev, 0.0) AS revenue_delivered, coalesce(c.rev, 0.0) AS revenue_corrected,
+       coalesce(d.tips, 0.0) AS tips_delivered, coalesce(c.tips, 0.0) AS tips_corrected
+FROM d FULL JOIN c USING (m)
+"""
+
 BOROUGH_FLOWS_SQL = FCT_TRIPS_SQL + """
 SELECT strftime(e.tpep_pickup_datetime, '%Y-%m') AS pickup_month, pz.borough AS pickup_borough,
        dz.borough AS dropoff_borough, count(*) AS trip_count, sum(e.fare_amount) AS total_revenue,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareway import config
-from fareway.operators import analytics, models, quality
+from fareway.operators import analytics, models, occupancy, quality
 
 BASE = dict(
     vendor_id=1, passenger_count=1, ratecode_id=1, store_and_fwd_flag="N", pu_location_id=161, do_location_id=1,
@@ -108,6 +108,30 @@ def test_duplicates_are_kept_and_nan_tip_hour_is_nan(spark):
     assert math.isnan(rows[11]["avg_tip_pct"])
 
 
+def test_infinite_tip_falls_into_the_last_bucket(spark):
+    raw = frame(spark, [trip(tip=float("inf")), trip(tip=5.0), trip(tip=0.5)])
+    rows = {r["bucket"]: r["trip_count"] for r in analytics.tip_histogram(models.fct_trips(raw)).collect()}
+    assert rows == {10: 2, 1: 1}
+
+
+def test_trips_under_way_across_midnight(zoned):
+    # Two trips meet from 23:30 to 00:15; one ends as another begins; a zero-length trip never counts.
+    raw = frame(zoned, [
+        trip("2024-03-09 23:00:00", "2024-03-10 00:15:00"), trip("2024-03-09 23:30:00", "2024-03-10 02:30:00"),
+        trip("2024-03-10 02:30:00", "2024-03-10 02:45:00"), trip("2024-03-10 02:40:00", "2024-03-10 02:40:00"),
+    ])
+    days = models.dim_date(zoned, "2024-03-09", "2024-03-10")
+    rows = reports_by_hour(occupancy.trips_under_way(models.cleaned_trips(raw), days))
+    assert len(rows) == 48
+    assert {k: v for k, v in rows.items() if v != (0, 0.0)} == {
+        (9, 23): (2, 1.5), (10, 0): (2, 1.25), (10, 1): (1, 1.0), (10, 2): (1, 0.75),
+    }
+
+
+def reports_by_hour(out):
+    return {(r["date_key"].day, r["hour"]): (r["peak_trips"], r["avg_trips"]) for r in out.collect()}
+
+
 def test_dim_date_shape(spark):
     d = models.dim_date(spark)
     assert d.count() == 487

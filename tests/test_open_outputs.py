@@ -67,16 +67,20 @@ def test_demand_forecast_matches_brute_force(spark):
             for k in range(3 if h == 17 else 1):
                 pickup = base + dt.timedelta(days=7 * week, hours=h, minutes=k)
                 rows.append((pickup, 161 if k < 2 else 7))
-    # Made-up trips for the test: zone 161 busy at 17:00 on Mondays, zone 7 once per week.
+    # Made-up trips for the test: zone 161 busy at 17:00 on Mondays, zone 7 once per week; an early row of the next
+    # delivery and a wrong date lie after the history.
+    rows += [(dt.datetime(2025, 4, 15, 9), 161), (dt.datetime(2031, 1, 1, 9), 7)]
     trips = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, pu_location_id bigint")
-    out = learning.demand_forecast(trips, weeks=4).toPandas()
+    out = learning.demand_forecast(trips, dt.date(2025, 4, 14)).toPandas()
     assert len(out) == 2 * 168
-    last = max(r[0] for r in rows).replace(minute=0)
-    monday_17 = [t for t in pd.to_datetime(out["forecast_hour"]).unique() if t.weekday() == 0 and t.hour == 17][0]
-    assert monday_17 > pd.Timestamp(last)
-    z161 = out[(out["pu_location_id"] == 161) & (pd.to_datetime(out["forecast_hour"]) == monday_17)]
-    assert z161["expected_trips"].iloc[0] == pytest.approx(2.0)
-    assert out["expected_trips"].sum() == pytest.approx((2 + 1 + 1) * 4 / 4)
+    hours = {dt.datetime(2025, 4, 14) + dt.timedelta(hours=h) for h in range(168)}
+    assert {t.to_pydatetime() for t in pd.to_datetime(out["forecast_hour"])} == hours
+    expected = {(r.pu_location_id, r.forecast_hour.to_pydatetime()): r.expected_trips for r in out.itertuples() if r.expected_trips}
+    monday = dt.datetime(2025, 4, 14)
+    assert expected == pytest.approx({
+        (161, monday.replace(hour=8)): 1.0, (161, monday.replace(hour=17)): 2.0, (7, monday.replace(hour=17)): 1.0,
+    })
+    assert learning.demand_forecast(trips, dt.date(2025, 3, 5)).count() == 0
 
 
 def test_scd2_handles_vanish_return_and_repeats(spark):

@@ -25,6 +25,8 @@ CASES = [
     ("duplicate_trips", reports.DUPLICATE_TRIPS_SQL, None),
     ("payment_mix_trend", reports.PAYMENT_MIX_TREND_SQL, None),
     ("borough_flows", reports.BOROUGH_FLOWS_SQL, None),
+    ("trips_under_way", reports.TRIPS_UNDER_WAY_SQL, None),
+    ("correction_impact", reports.CORRECTION_IMPACT_SQL, None),
 ]
 
 
