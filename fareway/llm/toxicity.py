@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm.store import stored
@@ -107,8 +107,9 @@ def sampled_examples(docs: DataFrame, labels: DataFrame, per_kind: int) -> tuple
     """Texts of up to ``per_kind`` labelled documents of each kind, and how many labels each kind has."""
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.withColumn("place", place).where(F.col("place") <= per_kind).drop("place")
+    # A sort with a limit keeps the first rows of every task, so no task ranks all labels of a kind.
+    clean, toxic = (labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_kind) for kind in (0, 1))
+    chosen = clean.unionByName(toxic)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # two kinds of at most per_kind rows
     return stored(texts, "toxicity-examples"), totals
 
