@@ -1,9 +1,8 @@
 """What drives tipping, and next week's demand: both learned with aggregations, so they scale with the data.
 
-``tip_drivers`` decomposes the variance of the tip ratio one factor at a time: for every factor level it
-reports the mean and its effect against the overall mean, and for every factor the share of variance its
-levels explain (eta squared). Each trip is expanded into one (factor, level) pair per factor inside the
-scan stage; the partial aggregate collapses them before the shuffle.
+``tip_drivers`` explains the tip ratio one factor at a time. Payment type is compared over all trips, every other factor
+within a payment type, because cash tips are mostly not recorded and would colour the rest. ``tip_model_holdout`` adds the
+same factors up to a prediction and tests it on a month that it has not seen.
 
 ``demand_forecast`` is a seasonal mean: the expected trips of a zone in an hour of next week is the average
 count of that zone in the same hour of the week over all complete weeks of history, zero hours included.
@@ -13,62 +12,119 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import day_name
+from fareway.session import fresh_dir
 
 PICKUP = "tpep_pickup_datetime"
+#: Trips without effect that every level counts besides its own, so that rare levels stay near the mean.
+PRIOR_TRIPS = 100
+#: Higher tip ratios count as this much in a level's effect; they come from tiny fares.
+HIGHEST_RATIO = 1.0
+HOLDOUT_COLUMNS = (
+    "holdout_month string, payment_type bigint, train_trips bigint, test_trips bigint, baseline_rmse double, model_rmse double"
+)
 
 
-def tip_factors(trips: DataFrame) -> DataFrame:
-    """One row per trip and factor: ``factor, level, y`` with y the tip ratio (NaN and NULL ratios dropped)."""
-    y = F.col("tip_pct")
-    dist_band = F.when(F.col("trip_distance") < 1, "<1 mi").when(F.col("trip_distance") < 3, "1-3 mi").when(
-        F.col("trip_distance") < 10, "3-10 mi").otherwise("10+ mi")
-    dur_band = F.when(F.col("trip_duration_minutes") < 5, "<5 min").when(
-        F.col("trip_duration_minutes") < 15, "5-15 min").when(
-        F.col("trip_duration_minutes") < 30, "15-30 min").otherwise("30+ min")
-    pairs = F.array(
-        F.struct(F.lit("hour").alias("factor"), F.hour(PICKUP).cast("string").alias("level")),
-        F.struct(F.lit("weekday").alias("factor"), day_name(F.col(PICKUP).cast("date")).alias("level")),
-        F.struct(F.lit("payment_type").alias("factor"), F.col("payment_type").cast("string").alias("level")),
-        F.struct(F.lit("distance").alias("factor"), dist_band.alias("level")),
-        F.struct(F.lit("duration").alias("factor"), dur_band.alias("level")),
-        F.struct(
-            F.lit("pickup_borough").alias("factor"),
-            F.coalesce(F.col("pickup_borough"), F.lit("(none)")).alias("level"),
-        ),
-    )
-    return (
-        trips.where(y.isNotNull() & ~F.isnan(y))
-        .select(y.alias("y"), F.explode(pairs).alias("p"))
-        .select("p.factor", "p.level", "y")
-    )
+def factor_levels() -> dict[str, Column]:
+    """Each factor besides payment type, with a trip's level of it."""
+    miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
+    return {
+        "hour": F.hour(PICKUP).cast("string"),
+        "weekday": day_name(F.col(PICKUP).cast("date")),
+        "distance": F.when(miles < 1, "<1 mi").when(miles < 3, "1-3 mi").when(miles < 10, "3-10 mi").otherwise("10+ mi"),
+        "duration": F.when(minutes < 5, "<5 min").when(minutes < 15, "5-15 min").when(minutes < 30, "15-30 min").otherwise("30+ min"),
+        "pickup_zone": F.col("pickup_zone"),
+    }
+
+
+def with_tip_ratio(trips: DataFrame) -> DataFrame:
+    """Trips whose tip ratio is a finite number."""
+    return trips.where(F.abs("tip_pct") < float("inf"))
 
 
 def tip_drivers(trips: DataFrame) -> DataFrame:
-    """Per factor level: trips, mean tip percentage, its effect against the overall mean, and the factor's
-    explained share of tip-ratio variance."""
-    rows = tip_factors(trips)
-    levels = rows.groupBy("factor", "level").agg(F.count("*").alias("trip_count"), F.avg("y").alias("mean_y"))
-    # The overall mean and total sum of squares are two numbers; they enter the plan as literals.
-    stats = trips.where(F.col("tip_pct").isNotNull() & ~F.isnan("tip_pct")).agg(
-        F.avg("tip_pct").alias("mu"), (F.var_pop("tip_pct") * F.count("*")).alias("ss")
-    ).first()
-    mu = F.lit(stats["mu"]).cast("double")
-    ss = F.lit(stats["ss"]).cast("double")
-    between = levels.groupBy("factor").agg(
-        (F.sum(F.col("trip_count") * (F.col("mean_y") - mu) ** 2) / ss).alias("explained_share")
+    """Per factor level: trips, mean tip percentage, its effect, and the factor's explained share of the variance.
+
+    ``trips`` are cleaned trips with ``pickup_zone``. Effects are against the mean of the payment type, or of all trips for
+    the factor ``payment_type``, whose rows have no ``payment_type`` of their own. Each trip becomes one pair per factor
+    within the scan, and the partial aggregate collapses them before the shuffle.
+    """
+    nothing = F.lit(None).cast("bigint")
+    pairs = [F.struct(F.lit("payment_type").alias("factor"), nothing.alias("payment_type"), F.col("payment_type").cast("string").alias("level"))]
+    pairs += [F.struct(F.lit(name).alias("factor"), F.col("payment_type"), level.alias("level")) for name, level in factor_levels().items()]
+    levels = (
+        with_tip_ratio(trips)
+        .select(F.col("tip_pct").alias("y"), F.explode(F.array(*pairs)).alias("p"))
+        .groupBy("p.factor", "p.payment_type", "p.level")
+        .agg(F.count("*").alias("trip_count"), F.avg("y").alias("mean"), (F.var_pop("y") * F.count("*")).alias("inside"))
     )
-    return levels.join(between, "factor").select(
+    factor = Window.partitionBy("factor", "payment_type")
+    n = F.col("trip_count")
+    levels = levels.withColumn("effect", F.col("mean") - F.sum(n * F.col("mean")).over(factor) / F.sum(n).over(factor))
+    between = F.sum(n * F.col("effect") ** 2).over(factor)
+    return levels.select(
         "factor",
+        "payment_type",
         "level",
         "trip_count",
-        (F.col("mean_y") * 100).alias("mean_tip_pct"),
-        ((F.col("mean_y") - mu) * 100).alias("effect_pct_points"),
-        "explained_share",
+        (F.col("mean") * 100).alias("mean_tip_pct"),
+        (F.col("effect") * 100).alias("effect_pct_points"),
+        F.try_divide(between, between + F.sum("inside").over(factor)).alias("explained_share"),
+    )
+
+
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """A small table written to the shared folder, so that later steps do not derive it again."""
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def tip_model_holdout(trips: DataFrame, month: dt.date) -> DataFrame:
+    """Errors of predicted tip ratios in the month that begins on ``month``, learned from earlier trips only.
+
+    The baseline predicts the payment type's mean. The model adds an effect for the trip's level of every factor, each
+    fitted on what the factors before it leave. Trips are first counted by all their levels, so the fit reads those
+    counts and not the trips. Levels and payment types without earlier trips add nothing; without any there are no rows.
+    """
+    after = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+    factors = factor_levels()
+    rows = with_tip_ratio(trips).select(
+        "payment_type", F.col("tip_pct").alias("y"), F.col(PICKUP).cast("date").alias("day"), *[v.alias(k) for k, v in factors.items()]
+    )
+    test = rows.where((F.col("day") >= F.lit(month)) & (F.col("day") < F.lit(after)))
+    cells = rows.where(F.col("day") < F.lit(month)).groupBy("payment_type", *factors).agg(
+        F.count("*").alias("n"), F.sum("y").alias("total"), F.sum(F.least("y", F.lit(HIGHEST_RATIO))).alias("left")
+    )
+    cells = _kept(cells, "tip-cells")
+    overall = cells.agg((F.sum("total") / F.sum("n")).alias("mean")).first()["mean"]
+    if overall is None:
+        return trips.sparkSession.createDataFrame([], HOLDOUT_COLUMNS)
+
+    means = _kept(
+        cells.groupBy("payment_type").agg(
+            F.sum("n").alias("train_trips"), (F.sum("total") / F.sum("n")).alias("mean"), (F.sum("left") / F.sum("n")).alias("usual")
+        ),
+        "tip-means",
     )
+    cells = cells.join(means, "payment_type").withColumn("left", F.col("left") - F.col("n") * F.col("usual"))
+    test = test.join(means, "payment_type", "left").withColumn("mean", F.coalesce("mean", F.lit(overall)))
+    test = test.withColumn("predicted", F.col("mean"))
+    for factor in factors:
+        effect = (F.sum("left") / (F.sum("n") + PRIOR_TRIPS)).alias("effect")
+        effects = _kept(cells.groupBy("payment_type", factor).agg(effect), "tip-effects")
+        cells = cells.join(effects, ["payment_type", factor]).withColumn("left", F.col("left") - F.col("n") * F.col("effect")).drop("effect")
+        test = test.join(effects, ["payment_type", factor], "left")
+        test = test.withColumn("predicted", F.col("predicted") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    return test.groupBy("payment_type").agg(
+        F.coalesce(F.max("train_trips"), F.lit(0)).alias("train_trips"),
+        F.count("*").alias("test_trips"),
+        F.sqrt(F.avg((F.col("y") - F.col("mean")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.col("y") - F.col("predicted")) ** 2)).alias("model_rmse"),
+    ).select(F.lit(f"{month:%Y-%m}").alias("holdout_month"), "*")
 
 
 def demand_forecast(fct: DataFrame, end: dt.date, zone_column: str = "pu_location_id") -> DataFrame:

@@ -40,23 +40,22 @@ def test_fare_quantiles_within_rank_error(spark, sf01):
 
 
 def test_tip_drivers_match_brute_force(spark, sf01):
-    trips = models.cleaned_trips(trip_records(spark, sf01))
-    zones = taxi_zones(spark, sf01).select(F.col("location_id").alias("pu_location_id"),
-                                           F.col("borough").alias("pickup_borough"))
-    got = {(r["factor"], r["level"]): r for r in learning_jobs.tip_drivers(spark, sf01).collect()}
-    pdf = trips.join(zones, "pu_location_id", "left").select(
-        "tip_pct", F.hour("tpep_pickup_datetime").alias("hour"), "payment_type").toPandas()
-    pdf = pdf[pdf["tip_pct"].notna() & ~np.isnan(pdf["tip_pct"])]
-    mu = pdf["tip_pct"].mean()
-    ss = ((pdf["tip_pct"] - mu) ** 2).sum()
-    for factor, column in (("hour", "hour"), ("payment_type", "payment_type")):
-        grp = pdf.groupby(column)["tip_pct"].agg(["count", "mean"])
-        share = (grp["count"] * (grp["mean"] - mu) ** 2).sum() / ss
-        for level, row in grp.iterrows():
-            r = got[(factor, str(level))]
+    got = {(r["factor"], r["payment_type"], r["level"]): r for r in learning_jobs.tip_drivers(spark, sf01).collect()}
+    rows = learning.with_tip_ratio(learning_jobs.trips_with_zone(spark, sf01)).select(
+        "tip_pct", F.hour("tpep_pickup_datetime").alias("hour"), "payment_type", "pickup_zone").toPandas()
+    groups = [("payment_type", None, rows)]
+    groups += [(factor, kind, own) for kind, own in rows.groupby("payment_type") for factor in ("hour", "pickup_zone")]
+    for factor, kind, own in groups:
+        mean, spread = own["tip_pct"].mean(), ((own["tip_pct"] - own["tip_pct"].mean()) ** 2).sum()
+        levels = own.groupby(factor)["tip_pct"].agg(["count", "mean"])
+        share = (levels["count"] * (levels["mean"] - mean) ** 2).sum()
+        for level, row in levels.iterrows():
+            r = got[(factor, kind, str(level))]
             assert r["trip_count"] == row["count"]
             assert r["mean_tip_pct"] == pytest.approx(row["mean"] * 100)
-            assert r["explained_share"] == pytest.approx(share)
+            assert r["effect_pct_points"] == pytest.approx((row["mean"] - mean) * 100, abs=1e-9)
+            if spread > 1e-9:
+                assert r["explained_share"] == pytest.approx(share / spread, abs=1e-9)
 
 
 def test_demand_forecast_matches_brute_force(spark):
