@@ -133,12 +133,15 @@ def ingest(ws: Workspace, requests: DataFrame, objects: DataFrame, committed_at:
     one per requested period without any trip file (missing).
 
     The report is materialised before the registration commit, so it describes this run even though the
-    registration changes what a later read of the log would say.
+    registration changes what a later read of the log would say. If a fetch fails, the other periods are still
+    registered before ``FetchFailed`` names the failed ones.
     """
     spark = ws.spark
+    failed = []
     if source_template and landing_dir:
         # One status row per fetched period; the listing is then taken again so new files are seen.
-        landing.land_files(landing.land_plan(requests, objects), source_template, landing_dir).collect()
+        fetched = landing.land_files(landing.land_plan(requests, objects), source_template, landing_dir).collect()
+        failed = [f"{r['period']}: {r['error']}" for r in fetched if r["status"] == "failed"]
         objects = landing.list_objects(spark, landing_dir, config.LANDING_BUCKET)
     periods = landing.period_keys(requests).select("table_name", "period").distinct()
     files = landing.trip_files(objects).select("object_path", "period", "size_bytes")
@@ -172,6 +175,8 @@ def ingest(ws: Workspace, requests: DataFrame, objects: DataFrame, committed_at:
     ).dropDuplicates(["file_path"])
     if new.limit(1).count() > 0:
         ws.log.append(new, config.RAW_TABLE, "append", committed_at)
+    if failed:
+        raise landing.FetchFailed("; ".join(failed))
     return report.drop("size_bytes")
 
 

@@ -170,6 +170,10 @@ def land_plan(
     )
 
 
+class FetchFailed(RuntimeError):
+    """Raised when files of requested periods could not be fetched."""
+
+
 def _copy_one(source: str, target: str) -> tuple[str, int]:
     """Copies ``source`` to ``target`` byte for byte via a temporary name, never overwriting an existing target."""
     if os.path.exists(target):
@@ -218,5 +222,5 @@ def land_files(plan: DataFrame, source_template: str, landing_dir: str) -> DataF
 
     schema = "table_name string, period string, file_key string, status string, size_bytes bigint, error string"
     todo = plan.where(F.col("status") == "fetch").select("table_name", "period", "file_key")
-    # One period per task: copies are I/O bound and independent.
-    return todo.repartition(F.col("period")).mapInPandas(copy, schema)
+    # One period per task: copies are I/O bound and independent. Spark does not merge a stated number of partitions.
+    return todo.repartitionByRange(max(todo.count(), 1), "period").mapInPandas(copy, schema)

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -49,3 +50,9 @@ def test_ingest_lands_lists_registers_and_reads(spark, tmp_path):
         F.col("source_file").isin(list(months.values())))
     assert raw.count() == expected.count()
     assert raw.select(*config.TRIP_COLUMN_NAMES).exceptAll(expected.select(*config.TRIP_COLUMN_NAMES)).count() == 0
+    # April is published but its source has no file: the run fails with its name, and March stays registered.
+    later = spark.createDataFrame([(4, config.RAW_TABLE, "2024-03", "2024-04")], requests.schema)
+    other = Workspace(spark, str(tmp_path), with_history=False, store=ParquetFileStore(spark, str(bucket)))
+    with pytest.raises(landing.FetchFailed, match="2024-04"):
+        ingestion.ingest(other, later, listed, "2025-05-17 00:00:00", template, str(bucket))
+    assert [r["file_path"] for r in other.log.read().collect()] == [months["2024-03"]]
