@@ -20,6 +20,8 @@ from fareway.llm.toxicity import score_texts
 from fareway.sources.tables import read_table
 
 TOXIC_FROM = 0.5
+#: Shorter repeats are mostly ordinary phrases, of which a larger corpus shares more; this is a passage of over 30 words.
+PASSAGE_BYTES = 200
 #: How often the mix passes over the sources, in turn by code point; nothing is left out.
 PASSES = (1.5, 1.0, 1.25)
 
@@ -38,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages that an earlier document holds, and documents of which nothing is left."""
-    cut = remove_repeats(docs)
+    """Cuts out long passages that an earlier document holds, and documents of which nothing is left."""
+    cut = remove_repeats(docs, PASSAGE_BYTES)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
     cut = cut.withColumn("text", changed).where("n_removed = 0 OR trim(text) <> ''")
