@@ -1,106 +1,50 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
-A bounded number of labelled examples of each kind is indexed by the terms that tell the kinds apart. Every text becomes a
-TF-IDF vector over these terms, with document frequencies counted over all texts, and an exact search finds the examples
-with the highest cosine. Their votes, weighted by similarity and by how common their kind is, give the score; the examples
-themselves are the evidence.
+A bounded number of labelled examples of each kind is indexed by all of their words. Every text becomes a TF-IDF vector over
+these words, with document frequencies counted over all texts, and an exact search finds the examples with the highest
+cosine. Words that tell the kinds apart weigh more, and none weighs nothing. The examples' votes, weighted by similarity and
+by how common their kind is, give the score; the examples themselves are the evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm.store import stored
-from fareway.llm.text import LOWER, Chunk, chunks, mix, runs
+from fareway.llm.store import short_batches, stored
+from fareway.llm.text import LOWER, Chunk, chunks, ragged, runs
 from fareway.sources.tables import read_table
 
 EXAMPLES_PER_KIND = 2048
-TERMS = 384
 NEIGHBOURS = 15
-LEAST_STRENGTH = 7
-LEAST_RATIO = 5
 BLOCK = 64
-STEMS = (4, 5, 7)
-LEVELS = (1, 2, 4)
+COMMON = 256
+PIECES = 32
 WORD_BYTE = ((np.arange(256) | 32) >= 97) & ((np.arange(256) | 32) <= 122) | (np.arange(256) >= 0x80)
 
 
-def terms(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the words and word stems of a chunk, without case, and the text that each stands in."""
+def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of a chunk, without case, and the text that each stands in."""
     lowered = Chunk(chunk.first, LOWER[chunk.data], chunk.offsets)
     starts, ends, first = runs(WORD_BYTE[lowered.data], lowered.offsets)
-    text = np.repeat(np.arange(len(chunk)), np.diff(first))
-    codes, texts = [lowered.hashes(starts, ends)], [text]
-    for size in STEMS:
-        long = ends - starts >= size
-        codes.append(mix(lowered.hashes(starts[long], starts[long] + size) + np.uint64(size)))
-        texts.append(text[long])
-    return np.concatenate(codes), np.concatenate(texts)
+    return lowered.hashes(starts, ends), np.repeat(np.arange(len(chunk)), np.diff(first))
 
 
-def counted(codes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of text and code, ordered by text, with its count."""
-    order = np.lexsort((codes, texts))
-    codes, texts = codes[order], texts[order]
-    new = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (texts[1:] != texts[:-1])])[: len(codes)])
-    return codes[new], texts[new], np.diff(np.append(new, len(codes)))
-
-
-def lists(values: np.ndarray, texts: np.ndarray, rows: int) -> pa.Array:
-    """``values`` as one list per text."""
-    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(rows + 1)).astype(np.int32), pa.array(values))
-
-
-@dataclass
-class Vocabulary:
-    """Terms by code, each with the number of times that a text has to hold it."""
-
-    codes: np.ndarray
-    least: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.known = np.unique(self.codes)
-        self.keys = mix(self.codes + self.least.astype(np.uint64))
-        self.order = np.argsort(self.keys)
-
-    def held(self, codes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the terms that each text holds, the texts in order, and the counts."""
-        at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
-        mine = self.known[at] == codes
-        codes, texts, counts = counted(codes[mine], texts[mine])
-        found = []
-        for least in LEVELS:
-            often = np.flatnonzero(counts >= least)
-            keys = mix(codes[often] + np.uint64(least))
-            at = self.order[np.minimum(np.searchsorted(self.keys, keys, sorter=self.order), len(self.keys) - 1)]
-            same = self.keys[at] == keys
-            found.append((at[same], texts[often[same]], counts[often[same]]))
-        number, texts, counts = map(np.concatenate, zip(*found))
-        order = np.lexsort((number, texts))
-        return number[order], texts[order], counts[order]
-
-
-def vectors(texts: DataFrame, vocabulary: Vocabulary | None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, the numbers of the ``vocabulary``'s terms in the text and their counts; all term codes without one."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                names, owner, n = (vocabulary.held if vocabulary else counted)(*terms(chunk))
-                own = [batch[c].slice(chunk.first, len(chunk)) for c in ("doc_id", *extra)]
-                both = [lists(x, owner, len(chunk)) for x in (names.view(np.int64), n)]
-                yield pa.RecordBatch.from_arrays([*own, *both], names=["doc_id", *extra, "terms", "counts"])
-
-    kinds = "".join(f", {c} int" for c in extra)
-    return texts.select("doc_id", *extra, "text").mapInArrow(
-        count, f"doc_id long{kinds}, terms array<long>, counts array<long>"
-    )
+def counted(chunk: Chunk, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``known``, which is sorted, of each text's distinct words, the texts in order, and the words' counts."""
+    codes, texts = words(chunk)
+    if not len(known):
+        return texts[:0], texts[:0], texts[:0]
+    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    mine = known[at] == codes
+    pairs, counts = np.unique(texts[mine] * len(known) + at[mine], return_counts=True)
+    return pairs % len(known), pairs // len(known), counts
 
 
 def sampled_examples(docs: DataFrame, labels: DataFrame, per_kind: int) -> tuple[DataFrame, dict[int, int]]:
@@ -114,138 +58,180 @@ def sampled_examples(docs: DataFrame, labels: DataFrame, per_kind: int) -> tuple
     return stored(texts, "toxicity-examples"), totals
 
 
-def telling_terms(examples: DataFrame, size: int = TERMS) -> Vocabulary | None:
-    """The terms whose share of toxic examples differs most from their share of the others.
+def example_words(examples: DataFrame) -> pa.Table:
+    """``doc_id, toxic, words``: the codes of all words of each example, repeated as in its text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                codes, texts = words(chunk)
+                edges = np.searchsorted(texts, np.arange(len(chunk) + 1)).astype(np.int32)
+                own = [batch[c].slice(chunk.first, len(chunk)) for c in ("doc_id", "toxic")]
+                found = pa.ListArray.from_arrays(edges, pa.array(codes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*own, found], names=["doc_id", "toxic", "words"])
+
+    found = examples.select("doc_id", "toxic", "text").mapInArrow(find, "doc_id long, toxic int, words array<long>")
+    return found.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])  # two kinds of at most per_kind rows
+
+
+def texts_with(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts hold each known word, and how many texts there are.
 
-    A term can count from several occurrences on. The difference counts in standard deviations of what chance gives;
-    chance finds are left out, and a term has to be several times as common in one kind.
+    Every task adds up its own texts, and its sums are shuffled as a few long pieces.
     """
-    kinds = F.sum("toxic").alias("toxic"), F.count("*").alias("all")
-    total = examples.agg(*kinds).first()
-    toxic = total["toxic"] or 0
-    others = total["all"] - toxic
-    if not toxic or not others:
-        return None
-    held = vectors(examples, None, ("toxic",)).select("toxic", F.explode(F.arrays_zip("terms", "counts")).alias("held"))
-    least = F.explode(F.filter(F.array(*map(F.lit, LEVELS)), lambda x: x <= F.col("held.counts"))).alias("least")
-    held = held.select("toxic", F.col("held.terms").alias("term"), least).groupBy("term", "least").agg(*kinds)
-    with_it, without = F.col("toxic") / toxic, (F.col("all") - F.col("toxic")) / others
-    share = F.col("all") / total["all"]
-    noise = F.sqrt(share * (1 - share) * (1 / toxic + 1 / others))
-    one_sided = F.greatest(with_it, without) >= LEAST_RATIO * F.least(with_it, without)
-    strength = F.abs(with_it - without) / noise
-    sure = held.where(one_sided & (share < 1)).withColumn("strength", strength).where(F.col("strength") >= LEAST_STRENGTH)
-    best = sure.orderBy(F.desc("strength"), "term", "least").limit(size).select("term", "least").collect()
-    if not best:
-        return None
-    return Vocabulary(np.array([r["term"] for r in best], dtype=np.int64).view(np.uint64), np.array([r["least"] for r in best]))
-
-
-def texts_with(held: DataFrame, size: int) -> DataFrame:
-    """``term, n``: how many texts hold each of ``size`` terms. Every task adds up its own texts before anything is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        known = shared.value
+        total = np.zeros(len(known) + 1, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(batch["terms"].flatten().to_numpy(), minlength=size)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"term": found, "n": total[found]})
+            for chunk in chunks(batch["text"]):
+                total += np.bincount(counted(chunk, known)[0], minlength=len(total))
+                total[-1] += len(chunk)
+        yield pa.RecordBatch.from_pydict({"piece": np.arange(PIECES, dtype=np.int32), "n": pa.array(np.array_split(total, PIECES))})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = parts["n"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1).sum(axis=0)
+        return pa.table({"piece": parts["piece"][:1], "n": pa.array([total])})
+
+    kinds = "piece int, n array<long>"
+    sums = docs.select("text").mapInArrow(count, kinds).groupBy("piece").applyInArrow(add, kinds).toArrow().sort_by("piece")
+    total = sums["n"].combine_chunks().flatten().to_numpy() if len(sums) else np.zeros(len(known) + 1, dtype=np.int64)
+    return total[:-1], int(total[-1])
+
+
+def telling(number: np.ndarray, toxic: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
+    """How far each word's share of toxic examples is from its share of the others: chi-square, about 1 by chance.
 
-    return held.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    ``number`` and ``toxic`` have an entry for each word of each example, ``kinds`` the number of examples of each kind.
+    """
+    if not kinds.all():
+        return np.zeros(size)
+    clean, bad = (np.bincount(number[toxic == kind], minlength=size) for kind in (0, 1))
+    share = (clean + bad) / kinds.sum()
+    noise = share * (1 - share) * (1 / kinds).sum()
+    return np.where(noise > 0, (bad / kinds[1] - clean / kinds[0]) ** 2 / np.where(noise > 0, noise, 1), 0)
 
 
 @dataclass
 class Index:
-    """Examples as unit vectors in blocks of similar ones, with each term's highest weight in every block."""
+    """Examples in order of their ids, and for each known word the examples that hold it, with its share of their vectors."""
 
     ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
-    weights: np.ndarray
-    idf: np.ndarray
+    known: np.ndarray
+    weight: np.ndarray
+    edges: np.ndarray
+    example: np.ndarray
+    share: np.ndarray
     without: float
 
-    def __post_init__(self) -> None:
-        order = np.lexsort((self.ids, self.weights.argmax(axis=1)))
-        for name in ("ids", "toxic", "votes", "weights"):
-            setattr(self, name, getattr(self, name)[order])
-        edges = np.arange(0, len(order), BLOCK)
-        self.highest = np.maximum.reduceat(self.weights, edges) if len(order) else self.weights
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` most similar examples, ties to the smaller id; none with cosine 0."""
-        bounds = self.highest[:, terms] @ weights
-        at, cosine = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosine[-1] - 1e-6:
-                break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            new = np.round(self.weights[own[:, None], terms] @ weights, 6)
-            at, cosine = np.concatenate([at, own[new > 0]]), np.concatenate([cosine, new[new > 0]])
-            best = np.lexsort((self.ids[at], -cosine))[:k]
-            at, cosine = at[best], cosine[best]
-        return at, cosine
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column of each word that many examples hold, else -1, and these words' shares as a matrix."""
+        size = np.diff(self.edges)
+        often = np.flatnonzero(size >= COMMON)
+        column = np.full(len(size), -1)
+        column[often] = np.arange(len(often))
+        table = np.zeros((len(often), len(self.ids)))
+        at = ragged(self.edges[often], size[often])
+        table[np.repeat(np.arange(len(often)), size[often]), self.example[at]] = self.share[at]
+        return column, table
+
+    def cosines(self, number: np.ndarray, texts: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+        """Cosine of each of ``rows`` texts with every example."""
+        column, table = self.common
+        often = column[number] >= 0
+        dense = np.zeros((rows, len(table)))
+        dense[texts[often], column[number[often]]] = weights[often]
+        number, texts, weights = number[~often], texts[~often], weights[~often]
+        size = self.edges[number + 1] - self.edges[number]
+        at = ragged(self.edges[number], size)
+        cells = np.repeat(texts * len(self.ids), size) + self.example[at]
+        rare = np.bincount(cells, np.repeat(weights, size) * self.share[at], minlength=rows * len(self.ids))
+        return np.round(dense @ table + rare.reshape(rows, -1), 6)
+
+    def nearest(self, chunk: Chunk, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, places and cosines of the ``k`` most similar examples, ties to the smaller id; none with cosine 0."""
+        number, texts, counts = counted(chunk, self.known)
+        weights = unit((1 + np.log(counts)) * self.weight[number], texts, len(chunk))
+        for first in range(0, len(chunk), BLOCK):
+            rows = min(BLOCK, len(chunk) - first)
+            own = slice(*np.searchsorted(texts, [first, first + rows]))
+            cosines = self.cosines(number[own], texts[own] - first, weights[own], rows)
+            k = min(k, len(self.ids))
+            least = np.partition(cosines, -k, axis=1)[:, -k]
+            for row, limit in zip(cosines, least):
+                at = np.flatnonzero((row >= limit) & (row > 0))
+                at = at[np.argsort(-row[at], kind="stable")][:k]
+                yield at, row[at]
 
     def score(self, at: np.ndarray, cosine: np.ndarray) -> float:
-        """Share of the votes for toxic; examples without any telling term vote where nothing is similar."""
+        """Share of the votes for toxic; examples without any word vote where nothing is similar."""
         if not len(at):
             return self.without
         votes = self.votes[at] * cosine
         return float((votes * self.toxic[at]).sum() / votes.sum())
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF weights of one text at unit length."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt((weights**2).sum())
+
+def unit(weights: np.ndarray, texts: np.ndarray, rows: int) -> np.ndarray:
+    """The weights of each text's words, scaled to a vector of length 1."""
+    return weights / np.sqrt(np.bincount(texts, weights**2, minlength=rows))[texts]
+
+
+def indexed(docs: DataFrame, examples: pa.Table, totals: dict[int, int]) -> Index:
+    """An index of ``examples``, with document frequencies from ``docs``; ``totals`` has the number of labels of each kind."""
+    toxic = examples["toxic"].to_numpy()
+    kinds = np.bincount(toxic, minlength=2)
+    votes = np.array([totals[t] for t in toxic]) / kinds[toxic]
+    found = examples["words"].combine_chunks()
+    size = found.value_lengths().to_numpy()
+    known, number = np.unique(found.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    # By word, then by example.
+    pairs, counts = np.unique(number * len(toxic) + np.repeat(np.arange(len(toxic)), size), return_counts=True)
+    number, example = pairs // len(toxic), pairs % len(toxic)
+
+    frequency, total = texts_with(docs, known)
+    weight = (1 + np.log((1 + total) / (1 + frequency))) * (1 + telling(number, toxic[example], kinds, len(known)))
+    share = unit((1 + np.log(counts)) * weight[number], example, len(toxic))
+    edges = np.searchsorted(number, np.arange(len(known) + 1))
+    empty = votes[size == 0].sum()
+    without = float((votes * toxic)[size == 0].sum() / empty) if empty else 0.0
+    return Index(examples["doc_id"].to_numpy(), toxic, votes, known, weight, edges, example, share, without)
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, per_kind: int = EXAMPLES_PER_KIND, k: int = NEIGHBOURS) -> DataFrame:
     """``doc_id, score, neighbours, cosines`` for each row of ``docs``, learned from ``labels``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are ignored). Only
-    the text counts. ``score`` is between 0 and 1. A text without any telling term, such as a null or empty one, has no
-    neighbours and gets the share of toxic labels among such examples. Without labels every score is 0. Repeated rows stay.
+    the text counts. ``score`` is between 0 and 1. A text without any word of the examples, such as a null or empty one, has
+    no neighbours and gets the share of toxic labels among examples without words. Without labels every score is 0.
+    Repeated rows stay.
     """
+    short_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     examples, totals = sampled_examples(docs, labels, per_kind)
-    vocabulary = telling_terms(examples)
-    if vocabulary is None:
+    found = example_words(examples)
+    if not len(found):
         none = F.array().cast("array<long>"), F.array().cast("array<double>")
         return docs.select("doc_id", F.lit(0.0).alias("score"), none[0].alias("neighbours"), none[1].alias("cosines"))
-
-    held = stored(vectors(docs, vocabulary), "toxicity-terms")
-    frequency = np.zeros(len(vocabulary.codes))
-    for row in texts_with(held, len(frequency)).collect():  # a row per telling term
-        frequency[row["term"]] = row["n"]
-    idf = 1 + np.log((1 + held.count()) / (1 + frequency))
-
-    rows = vectors(examples, vocabulary, ("toxic",)).collect()  # two kinds of at most per_kind rows
-    toxic = np.array([r["toxic"] for r in rows])
-    votes = np.array([totals[t] for t in toxic]) / np.bincount(toxic, minlength=2)[toxic]
-    full = np.array([len(r["terms"]) > 0 for r in rows])
-    weights = np.zeros((len(rows), len(vocabulary.codes)), dtype=np.float32)
-    empty = votes[~full].sum()
-    index = Index(np.zeros(0), toxic[:0], votes[:0], weights[:0], idf, float((votes * toxic)[~full].sum() / empty) if empty else 0.0)
-    for at in np.flatnonzero(full):
-        own = np.array(rows[at]["terms"])
-        weights[at, own] = index.vector(own, np.array(rows[at]["counts"]))
-    ids = np.array([r["doc_id"] for r in rows])
-    shared = docs.sparkSession.sparkContext.broadcast(Index(ids[full], toxic[full], votes[full], weights[full], idf, index.without))
+    shared = docs.sparkSession.sparkContext.broadcast(indexed(docs, found, totals))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            scores, names, cosines = [], [], []
-            for own, counts in zip(batch["terms"], batch["counts"]):
-                own, counts = own.values.to_numpy(), counts.values.to_numpy()
-                at, cosine = index.nearest(own, index.vector(own, counts), k) if len(own) else (own, own)
-                scores.append(index.score(at, cosine))
-                names.append(index.ids[at])
-                cosines.append(cosine)
-            columns = [pa.array(scores, pa.float64()), pa.array(names, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "score", "neighbours", "cosines"])
-
-    return held.mapInArrow(vote, "doc_id long, score double, neighbours array<long>, cosines array<double>")
+            for chunk in chunks(batch["text"]):
+                near = list(index.nearest(chunk, k))
+                columns = [
+                    batch["doc_id"].slice(chunk.first, len(chunk)),
+                    pa.array([index.score(*x) for x in near], pa.float64()),
+                    pa.array([index.ids[at] for at, _ in near], pa.list_(pa.int64())),
+                    pa.array([cosine for _, cosine in near], pa.list_(pa.float64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "neighbours", "cosines"])
+
+    return docs.mapInArrow(vote, "doc_id long, score double, neighbours array<long>, cosines array<double>")
 
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:

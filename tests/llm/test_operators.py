@@ -231,3 +231,16 @@ def test_held_out_languages_and_toxicity(spark, sf01):
 def test_toxicity_without_labels(docs, spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_texts(docs, labels).collect()} == {0.0}
+
+
+def test_toxicity_from_few_labels(spark):
+    """Made-up texts with a stand-in for an insult; every text with a known word gets neighbours, however few labels exist."""
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + ["zounds"] * (i % 4 == 0))) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, "Zounds!"), (41, plain[0]), (42, "unheard"), (43, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(24)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_texts(docs, labels, k=5).collect()}
+    assert [got[i].score >= 0.5 for i in range(42)] == [i % 4 == 0 for i in range(41)] + [False]
+    assert all(got[i].neighbours for i in range(42))
+    assert not got[42].neighbours and not got[43].neighbours
