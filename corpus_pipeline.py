@@ -28,8 +28,9 @@ PASSES = (1.5, 1.0, 1.25)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that most of their nearest labelled examples call toxic."""
-    toxic = score_texts(docs, read_table(spark, sf_dir, "labels")).where(F.col("score") >= TOXIC_FROM)
-    return docs.join(toxic.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    scored = score_texts(rows, read_table(spark, sf_dir, "labels"), extra=("row",))
+    return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

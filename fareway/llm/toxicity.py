@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareway.llm.store import short_batches, stored
 from fareway.llm.text import LOWER, Chunk, chunks, ragged, runs
@@ -26,6 +27,12 @@ NEIGHBOURS = 15
 BLOCK = 64
 COMMON = 256
 PIECES = 32
+SCORED = {
+    "doc_id": T.LongType(),
+    "score": T.DoubleType(),
+    "neighbours": T.ArrayType(T.LongType()),
+    "cosines": T.ArrayType(T.DoubleType()),
+}
 WORD_BYTE = ((np.arange(256) | 32) >= 97) & ((np.arange(256) | 32) <= 122) | (np.arange(256) >= 0x80)
 
 
@@ -201,21 +208,23 @@ def indexed(docs: DataFrame, examples: pa.Table, totals: dict[int, int]) -> Inde
     return Index(examples["doc_id"].to_numpy(), toxic, votes, known, weight, edges, example, share, without)
 
 
-def score_texts(docs: DataFrame, labels: DataFrame, per_kind: int = EXAMPLES_PER_KIND, k: int = NEIGHBOURS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, labels: DataFrame, per_kind: int = EXAMPLES_PER_KIND, k: int = NEIGHBOURS, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """``doc_id, score, neighbours, cosines`` for each row of ``docs``, learned from ``labels``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are ignored). Only
     the text counts. ``score`` is between 0 and 1. A text without any word of the examples, such as a null or empty one, has
     no neighbours and gets the share of toxic labels among examples without words. Without labels every score is 0.
-    Repeated rows stay.
+    Repeated rows stay. The columns ``extra`` of each row stay too.
     """
     short_batches(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra)
     examples, totals = sampled_examples(docs, labels, per_kind)
     found = example_words(examples)
     if not len(found):
         none = F.array().cast("array<long>"), F.array().cast("array<double>")
-        return docs.select("doc_id", F.lit(0.0).alias("score"), none[0].alias("neighbours"), none[1].alias("cosines"))
+        return docs.select("doc_id", F.lit(0.0).alias("score"), none[0].alias("neighbours"), none[1].alias("cosines"), *extra)
     shared = docs.sparkSession.sparkContext.broadcast(indexed(docs, found, totals))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,10 +237,11 @@ def score_texts(docs: DataFrame, labels: DataFrame, per_kind: int = EXAMPLES_PER
                     pa.array([index.score(*x) for x in near], pa.float64()),
                     pa.array([index.ids[at] for at, _ in near], pa.list_(pa.int64())),
                     pa.array([cosine for _, cosine in near], pa.list_(pa.float64())),
+                    *(batch[c].slice(chunk.first, len(chunk)) for c in extra),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "neighbours", "cosines"])
+                yield pa.RecordBatch.from_arrays(columns, names=[*SCORED, *extra])
 
-    return docs.mapInArrow(vote, "doc_id long, score double, neighbours array<long>, cosines array<double>")
+    return docs.mapInArrow(vote, T.StructType([*(T.StructField(*x) for x in SCORED.items()), *(docs.schema[c] for c in extra)]))
 
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:

@@ -29,3 +29,16 @@ def test_only_long_repeats_are_cut(spark, table):
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
     assert [left[i] for i in range(3)] == texts[:3]
     assert left[3].strip() == own[3]
+
+
+def test_toxic_rows_go_alone(spark, table, tmp_path):
+    """Made-up texts with a stand-in for an insult; ids are missing or shared by toxic and clean rows."""
+    rng = random.Random(2)
+    clean, toxic = [prose(rng, 20) for _ in range(12)], [f"zounds {prose(rng, 20)} zounds" for _ in range(12)]
+    labelled = [(i, t, "web") for i, t in enumerate(clean + toxic)]
+    spark.createDataFrame([(i, int(i >= 12)) for i in range(24)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(None, clean[0], "web"), (None, "zounds", "web"), (50, clean[1], None), (50, "zounds zounds", None)]
+    left = corpus_pipeline.drop_toxic(spark, table(labelled + odd), str(tmp_path))
+    assert left.columns == table(odd).columns
+    want = [*labelled[:12], odd[0], odd[2]]
+    assert sorted((r.doc_id or -1, r.text) for r in left.collect()) == sorted((i or -1, t) for i, t, _ in want)
