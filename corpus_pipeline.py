@@ -34,10 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares 80% of its five-word shingles."""
-    groups = similar_groups(docs)
-    other = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(other, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Keeps the first document of each group that shares 80% of its five-word shingles.
+
+    Rows are compared by a key of their own, so that repeated and missing ids don't matter. Texts without words are in a
+    group only with equal rows.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    blank = F.when(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)), None).otherwise(F.struct("doc_id", "text"))
+    named = rows.select("_row", "doc_id", blank.alias("blank")).join(groups, F.col("_row") == F.col("_key"))
+    group = F.when(F.col("blank").isNull(), F.col("component_id")).alias("group")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    return rows.join(named.groupBy(group, "blank").agg(first).select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

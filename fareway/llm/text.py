@@ -37,7 +37,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power(n: int, inverse: bool = False) -> np.ndarray:
     """Powers 0 to n - 1 of an odd base, or of its inverse, modulo 2**64."""
     key = "inverse" if inverse else "base"
-    if len(_powers.get(key, ())) < n:
+    if len(_powers.get(key, ())) < max(n, 1):
         base = pow(int(ODD), -1, 1 << 64) if inverse else int(ODD)
         powers = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
         powers[0] = 1

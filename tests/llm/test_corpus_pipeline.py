@@ -42,3 +42,12 @@ def test_toxic_rows_go_alone(spark, table, tmp_path):
     assert left.columns == table(odd).columns
     want = [*labelled[:12], odd[0], odd[2]]
     assert sorted((r.doc_id or -1, r.text) for r in left.collect()) == sorted((i or -1, t) for i, t, _ in want)
+
+
+def test_one_row_of_each_group_stays(spark, table):
+    rng = random.Random(3)
+    a, b, c, d = (prose(rng, 40) for _ in range(4))
+    rows = [(None, a), (7, a), (3, a + " more"), (5, b), (5, b), (5, c), (None, d), (None, d), (8, ""), (8, ""), (9, ""), (10, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, table([(i, t, "web") for i, t in rows]), "").collect()
+    want = [(3, a + " more"), (5, b), (5, c), (None, d), (8, ""), (9, ""), (10, None)]
+    assert sorted(map(str, [(r.doc_id, r.text) for r in left])) == sorted(map(str, want))
