@@ -27,7 +27,8 @@ BOILERPLATE = re.compile(
     rb"all rights reserved|licen[cs]ed? under|general public license|terms of (use|service)|privacy policy"
     rb"|cookie policy|accept cookies|javascript is (disabled|required)|subscribe to our|click here"
 )
-LINE_ENDS = ".!?…:;\"'”’»)]"
+#: Latin marks; then those of Greek, Armenian, Hebrew, Arabic and Syriac, of Indic and Southeast Asian scripts, Ethiopic, and East Asian ones.
+LINE_ENDS = ".!?…:;\"'”’»)]" "\u037e" "։՜՞" "׃" "؟۔؛܀܁܂" "।॥෴" "။၊។៕៖།༎" "።፧፨፤፥፦" "。！？：；．｡」』）］】》〉｣" "᠃᠉"
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareway.llm import language, line_quality, mixing, packing, repeats, shingle_join, token_counts, toxicity, url_rules, vector_search
 from fareway.llm.components import components
+from fareway.llm.text import chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n_bytes string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -244,3 +246,13 @@ def test_toxicity_from_few_labels(spark):
     assert [got[i].score >= 0.5 for i in range(42)] == [i % 4 == 0 for i in range(41)] + [False]
     assert all(got[i].neighbours for i in range(42))
     assert not got[42].neighbours and not got[43].neighbours
+
+
+@pytest.mark.parametrize("letters, end", [("कखगघचछजझ", "।"), ("অআইকখগঘচ", "।"), ("ابتثجحخد", "۔"), ("ابتثجحخد", "؟"), ("ሀለሐመሠረሰቀ", "።"), ("あいうえおかき", "。")])
+def test_sentences_end_in_every_script(letters, end):
+    """Made-up words; clean lines stay whatever script they are in."""
+    rng = random.Random(4)
+    lines = [" ".join("".join(rng.choices(letters, k=5)) for _ in range(12)) for _ in range(8)]
+    ended, cut = (line_quality.clean(next(chunks(pa.array([x]))), line_quality.Rules()) for x in ((end + "\n").join(lines) + end, "\n".join(lines)))
+    assert ended["kept"][0] and ended["words_left"][0] == 96
+    assert not cut["kept"][0]
