@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm.mixing import cycled_weights, mix, word_count
+from fareway.llm.mixing import cycled_weights, mix, whole_budgets, word_count
 from fareway.llm.packing import pack
 from fareway.llm.repeats import remove_repeats
 from fareway.llm.shingle_join import similar_groups
@@ -22,8 +22,8 @@ from fareway.sources.tables import read_table
 TOXIC_FROM = 0.5
 #: Shorter repeats are mostly ordinary phrases, of which a larger corpus shares more; this is a passage of over 30 words.
 PASSAGE_BYTES = 200
-#: How often the mix passes over the sources, in turn by code point; nothing is left out.
-PASSES = (1.5, 1.0, 1.25)
+#: The mix passes over each source once at least, so that nothing is left out, and this often at most.
+MOST_PASSES = 4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents so that the sources reach their target number of words."""
+    """Repeats documents so that the sources' shares of all words move towards their weights."""
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), PASSES)
-    targets = sources.withColumn("target", F.col("weight") * F.col("source_size"))
+    sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = whole_budgets(sources, epochs=MOST_PASSES)
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     taken = mix(sizes, targets).groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies"))
     mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")

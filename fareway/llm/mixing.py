@@ -54,6 +54,27 @@ def budgets(sources: DataFrame, share: float = SHARE, epochs: int = MOST_EPOCHS)
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def whole_budgets(sources: DataFrame, share: float = SHARE, epochs: int = MOST_EPOCHS) -> DataFrame:
+    """Like ``budgets``, but every source is taken once at least, so that no document is left out.
+
+    A target is a common level times the source's weight, within one to ``epochs`` times the source's own words. ``share``
+    is between 1 and ``epochs``. As the level rises, each source's target starts to grow at one point and stops at
+    another; running sums over these points give the level at which the targets add up to ``share`` of all words.
+    """
+    start = F.col("source_size") / F.col("weight")
+    ends = (start, F.col("weight")), (epochs * start, -F.col("weight"))
+    points = F.array(*(F.struct(at.alias("at"), slope.alias("slope")) for at, slope in ends))
+    points = sources.select(F.inline(points)).groupBy("at").agg(F.sum("slope").alias("slope"))
+    upto = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    points = points.select("at", F.sum("slope").over(upto).alias("slope"), F.sum(F.col("slope") * F.col("at")).over(upto).alias("base"))
+    wanted = sources.agg(((share - 1) * F.sum("source_size")).alias("wanted"))
+    passed = points.join(F.broadcast(wanted), F.col("slope") * F.col("at") - F.col("base") <= F.col("wanted"))  # one row
+    rest = F.when(F.col("slope") > 1e-9, (F.col("wanted") + F.col("base")) / F.col("slope")).otherwise(F.col("at"))
+    level = passed.agg(F.max_by(rest, "at").alias("level"))
+    target = F.least(epochs * F.col("source_size"), F.greatest("source_size", F.col("level") * F.col("weight")))
+    return sources.crossJoin(F.broadcast(level)).select("source", "source_size", target.cast("double").alias("target"))
+
+
 def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Adds to each row ``taken``, the words that the mix takes from it, with its source's size and target.
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from fareway.llm.mixing import whole_budgets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,3 +52,18 @@ def test_one_row_of_each_group_stays(spark, table):
     left = corpus_pipeline.drop_near_duplicates(spark, table([(i, t, "web") for i, t in rows]), "").collect()
     want = [(3, a + " more"), (5, b), (5, c), (None, d), (8, ""), (9, ""), (10, None)]
     assert sorted(map(str, [(r.doc_id, r.text) for r in left])) == sorted(map(str, want))
+
+
+def test_targets_follow_weights_above_one_pass(spark):
+    sources = spark.createDataFrame([("a", 100, 3.0), ("b", 600, 1.0), ("c", 300, 2.0), (None, 0, 1.0)], "source string, source_size long, weight double")
+    got = {r.source: r.target for r in whole_budgets(sources, 1.5, 4).collect()}
+    assert got == pytest.approx({"a": 400, "b": 600, "c": 500, None: 0})
+    assert sum(r.target for r in whole_budgets(sources, 4, 4).collect()) == pytest.approx(4000)
+
+
+def test_mix_moves_shares_and_keeps_all(spark, table):
+    rows = [(i, "one two three four five", "abc"[i % 3]) for i in range(300)]
+    mixed = corpus_pipeline.mix_sources(spark, table(rows), "").collect()
+    assert {r.doc_id for r in mixed} == set(range(300))
+    words = [sum(r.source == s for r in mixed) for s in "abc"]
+    assert words == pytest.approx([210, 100, 140], abs=1)
