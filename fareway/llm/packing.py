@@ -26,29 +26,68 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 ODD_SPACE = re.compile(r"[^\S \t-\r]")
 BATCH_BYTES = 3 << 20
+#: Distinct words whose ids a Python worker remembers, about 32 bytes each, and how many new ones it encodes at once.
+KNOWN_WORDS, WORDS_AT_ONCE = 1 << 20, 200
 PIECES = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 )
 
 
 class Encoder:
-    """Token ids of many texts at once; each distinct word is encoded once per batch.
+    """Token ids of many texts at once; ids of known words are remembered from one batch to the next.
 
     The tokenizer never joins a word to the white space after it, so a text's ids are those of its words, each with the
-    white space before it, one after the other. Texts with other than ASCII white space, or with white space at their
-    end, are encoded whole. Strings that look like special tokens are ordinary text.
+    white space before it, one after the other. Texts with other than ASCII white space, with white space at their end, or
+    with a special token are encoded whole.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], dtype=np.int64)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts = self.counts = self.uses = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def _forget(self) -> None:
+        """Forgets the words of a single batch, or all if they are still too many."""
+        keep = self.uses > (1 if np.count_nonzero(self.uses > 1) < KNOWN_WORDS // 2 else self.uses.max())
+        self.keys, self.starts, self.counts, self.uses = (x[keep] for x in (self.keys, self.starts, self.counts, self.uses))
+        self.ids = self.ids[ragged(self.starts, self.counts)]
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=np.uint32) for x in found]
+
+    def _special(self, data: np.ndarray) -> list[int]:
+        """Where special tokens begin."""
+        raw = data.tobytes()
+        return [m.start() for token in self.special for m in re.finditer(re.escape(token), raw)]
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> None:
+        """Encodes words that aren't known yet; ``keys`` are distinct."""
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), dtype=bool)
+        new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != keys[at < len(self.keys)]
+        keys, begins, lengths = keys[new], begins[new], (ends - begins)[new]
+        if not len(keys):
+            return
+        raw = data[ragged(begins, lengths)].tobytes()
+        edges = np.concatenate([[0], np.cumsum(lengths)])
+        cuts = edges[np.append(np.arange(0, len(keys), WORDS_AT_ONCE), len(keys))]
+        ids = np.concatenate(self._ids([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])]))
+        places = np.searchsorted(np.concatenate([[0], np.cumsum(self.widths[ids])]), edges)
+        order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
+        self.keys = np.concatenate([self.keys, keys])[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + places[:-1]])[order]
+        self.counts = np.concatenate([self.counts, np.diff(places)])[order]
+        self.uses = np.concatenate([self.uses, np.zeros(len(keys), dtype=np.int64)])[order]
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids begin."""
@@ -60,6 +99,7 @@ class Encoder:
         suspect = np.isin(data, [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
         for i in np.unique(np.searchsorted(offsets, np.flatnonzero(suspect), side="right") - 1):
             whole[i] |= bool(ODD_SPACE.search(data[offsets[i] : offsets[i + 1]].tobytes().decode()))
+        whole[np.searchsorted(offsets, self._special(data), side="right") - 1] = True
 
         # A text that begins with a word gets a line break before it, which is one id of its own.
         plain = full[~whole[full]]
@@ -75,14 +115,15 @@ class Encoder:
         keep = ~whole[text]
         begins, ends, text = begins[keep], ends[keep], text[keep]
 
-        keys = Chunk(0, data, offsets).hashes(begins, ends)
-        _, pick, word = np.unique(keys, return_index=True, return_inverse=True)
-        lengths = (ends - begins)[pick]
-        ids = self._ids(data[ragged(begins[pick], lengths)].tobytes().decode())
-        edges = np.concatenate([[0], np.cumsum(self.widths[ids])])
-        cuts = np.searchsorted(edges, np.concatenate([[0], np.cumsum(lengths)]))
-        counts = np.diff(cuts)[word]
-        pieces = ids[ragged(cuts[:-1][word], counts)]
+        keys, pick, word = np.unique(Chunk(0, data, offsets).hashes(begins, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > KNOWN_WORDS:
+            self._forget()
+        self._learn(keys, data, begins[pick], ends[pick])
+        known = np.searchsorted(self.keys, keys)
+        self.uses[known] += 1
+        known = known[word]
+        counts = self.counts[known]
+        pieces = self.ids[ragged(self.starts[known], counts)]
         bounds = np.concatenate([[0], np.cumsum(np.bincount(text, weights=counts, minlength=len(chunk)))]).astype(np.int64)
         drop = np.zeros(len(pieces), dtype=bool)
         drop[bounds[marked]] = True
@@ -93,7 +134,7 @@ class Encoder:
             return pieces, np.concatenate([[0], np.cumsum(totals)])
         own = np.split(pieces, np.cumsum(totals)[:-1])
         for i in np.flatnonzero(whole):
-            own[i] = self._ids(chunk.data[chunk.offsets[i] : chunk.offsets[i + 1]].tobytes().decode())
+            own[i] = self._ids([chunk.data[chunk.offsets[i] : chunk.offsets[i + 1]].tobytes().decode()])[0]
         return np.concatenate(own), np.concatenate([[0], np.cumsum([len(x) for x in own])])
 
 
