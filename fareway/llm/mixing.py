@@ -75,15 +75,15 @@ def whole_budgets(sources: DataFrame, share: float = SHARE, epochs: int = MOST_E
     return sources.crossJoin(F.broadcast(level)).select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, extra: tuple[str, ...] = ()) -> DataFrame:
     """Adds to each row ``taken``, the words that the mix takes from it, with its source's size and target.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``; ``targets`` has a row per source as ``budgets`` returns it. A
     document is taken once for each whole pass over its source, and the last pass stops within a document at the exact
     budget. Null is a source like others. The order depends on ``doc_id`` and ``seed`` alone, so reruns agree; equal rows
-    are taken one after the other. No rows give no rows.
+    are taken one after the other. Columns named in ``extra`` stay. No rows give no rows.
     """
-    keyed = sizes.select("doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
+    keyed = sizes.select("doc_id", "source", "size", *extra, F.xxhash64("doc_id", F.lit(seed)).alias("key"))
     keyed = keyed.withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
@@ -102,7 +102,7 @@ def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - passes * F.col("source_size") - (F.col("base") + F.col("upto") - F.col("size"))
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", *extra, "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.llm.store import short_batches, stored
+from fareway.llm.store import numbered, short_batches, stored
 from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
+from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
 
 PASSAGE_BYTES = 50
@@ -35,6 +36,8 @@ SUFFIX = {"token": 6, "whole": 5, "doc": 8, "start": 4, "count": 2}  # bytes of
 SUFFIX_SCHEMA = "bucket int, size long, " + ", ".join(f"{name} binary" for name in SUFFIX)
 SPAN_SCHEMA = "doc long, sure boolean, spans binary"
 OWN = "_doc"
+#: Keys of rows without an id of their own start here.
+LAST = 1 << 62
 
 
 def packed(values: np.ndarray, width: int) -> bytes:
@@ -198,28 +201,52 @@ def sampled_splitters(docs: DataFrame, length: int) -> np.ndarray:
     return np.unique(tokens[np.arange(1, buckets) * len(tokens) // buckets]) if len(tokens) else tokens
 
 
-def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with a key of their own, which orders them by ``doc_id``, and the ``rest`` of each row.
+
+    Rows whose id is missing or shared come last, in the order in which they are stored.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    shared = docs.groupBy(F.col("doc_id").alias("shared")).agg(F.count("*").alias("rows"))
+    shared = stored(shared.where("shared IS NULL OR rows > 1"), "shared-ids")
+    if shared.isEmpty():
+        return docs.select(F.col("doc_id").cast("long").alias(OWN), "text", rest)
+    rows = numbered(docs).select("number", "row", F.col("row.doc_id").alias("id"))
+    rows = rows.join(small_side(shared), F.col("id").eqNullSafe(F.col("shared")), "left")
+    own = F.when(F.col("rows").isNull(), F.col("id").cast("long")).otherwise(F.col("number") + F.lit(LAST))
+    rest = F.struct(*[F.col("row")[c].alias(c) for c in docs.columns if c != "text"]).alias("rest")
+    return rows.select(own.alias(OWN), F.col("row.text").alias("text"), rest)
+
+
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Marks all bytes of a character if one of them is marked."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data)))) if len(data) else gone
+
+
+def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, characters: bool = False) -> DataFrame:
     """Adds to each row ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
     ``docs`` has ``doc_id`` and ``text``; other columns stay, but for those of the names above, which are replaced. Texts
-    are compared as UTF-8 bytes and never across documents; null counts as empty. A passage stays in the document with the
-    smallest id, and passages that repeat only within one document stay. Rows without an id come last. Ids are unique but
-    for equal rows, which don't affect each other.
+    are compared as UTF-8 bytes and never across rows; null counts as empty. A passage stays in the document with the
+    smallest id, and passages that repeat only within one document stay. Rows whose id is missing or shared by several rows
+    come last, each on its own; other ids are below 2**62. With ``characters``, a character that a span cuts in two goes as
+    a whole, so that what stays is valid text.
     """
     short_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    keyed = docs.withColumn(OWN, F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    splitters = sampled_splitters(keyed, length)
-    found = stored(suffixes(keyed, splitters, length).groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA), "repeats")
+    rows = keyed(docs)
+    splitters = sampled_splitters(rows, length)
+    found = stored(suffixes(rows, splitters, length).groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA), "repeats")
 
     def by_doc(spans: DataFrame) -> DataFrame:
         return spans.groupBy(F.col("doc").alias(OWN)).agg(F.collect_list("spans").alias("spans"))
 
-    single = passages(keyed, by_doc(found.where("NOT sure")), splitters, length)
+    single = passages(rows, by_doc(found.where("NOT sure")), splitters, length)
     more = single.groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA)
     spans = by_doc(found.unionByName(more).where("sure"))
 
-    columns = docs.columns
+    columns = ["text", "rest"]
     fields = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,12 +254,14 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             for chunk in chunks(batch["text"]):
                 own = batch.slice(chunk.first, len(chunk))
                 gone = np.zeros(len(chunk.data) + 1, dtype=np.int64)
-                for begin, value in zip(chunk.offsets, own["_spans"].to_pylist()):
+                for begin, value in zip(chunk.offsets, own["spans"].to_pylist()):
                     if value:
                         start, count = spans_of(b"".join(value)).T
                         np.add.at(gone, begin + start, 1)
                         np.add.at(gone, begin + start + count - 1 + length, -1)
                 gone = np.cumsum(gone)[:-1] > 0
+                if characters:
+                    gone = whole_characters(chunk.data, gone)
                 first = gone.copy()
                 first[1:] &= ~gone[:-1]
                 inner = chunk.offsets[:-1][np.diff(chunk.offsets) > 0]
@@ -245,8 +274,10 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                     [*(own[c] for c in columns), *new], names=[*columns, *(f.name for f in fields)]
                 )
 
-    joined = keyed.join(spans.withColumnRenamed("spans", "_spans"), OWN, "left").select(*keyed.columns, "_spans")
-    return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *fields]))
+    joined = rows.join(spans, OWN, "left").select(*rows.columns, "spans")
+    kept = joined.mapInArrow(cut, T.StructType([*(rows.schema[c] for c in columns), *fields]))
+    own = [F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns]
+    return kept.select(*own, *(f.name for f in fields))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

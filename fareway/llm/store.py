@@ -1,10 +1,22 @@
-"""Results kept between the steps of a job."""
+"""Results kept between the steps of a job, and keys for rows whose ids can't be relied on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fareway.operators.joins import small_side
 from fareway.session import fresh_dir
+from fareway.sources.files import delete_folder
+
+#: Rows that a file can hold before numbers of one file could run into those of the next.
+FILE_ROWS = 1 << 36
+
+# Folders that this process has written with stored(), in order.
+_made: list[str] = []
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -15,10 +27,38 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_dir(spark, label)
+    _made.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What ``build`` returns, stored; all that it stored on the way is deleted, as nothing needs it any more."""
+    before = len(_made)
+    result = stored(build(), label)
+    for folder in _made[before:-1]:
+        delete_folder(spark, folder)
+    del _made[before:-1]
+    return result
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, with a ``number`` of its own that stays the same however often it is read.
+
+    The number follows from the row's place in its file. Rows that don't come straight from files are stored first.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), place["file_path"].alias("file"), place["row_index"].alias("at"))
+    files = docs.select(place["file_path"].alias("file")).distinct()
+    files = files.select("file", (F.row_number().over(Window.orderBy("file")) - 1).alias("files_before"))
+    number = F.col("files_before") * F.lit(FILE_ROWS) + F.col("at")
+    return rows.join(small_side(files), "file").select(number.alias("number"), "row")
+
+
 def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Lets the session hand texts to Python in batches of at most ``rows``, so that a task holds a few megabytes of them."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
