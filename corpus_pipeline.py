@@ -15,7 +15,7 @@ from fareway.llm.mixing import cycled_weights, mix, whole_budgets, word_count
 from fareway.llm.packing import pack
 from fareway.llm.repeats import remove_repeats
 from fareway.llm.shingle_join import similar_groups
-from fareway.llm.store import stored
+from fareway.llm.store import numbered, settled, stored
 from fareway.llm.toxicity import score_texts
 from fareway.sources.tables import read_table
 
@@ -36,36 +36,55 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group that shares 80% of its five-word shingles.
 
-    Rows are compared by a key of their own, so that repeated and missing ids don't matter. Texts without words are in a
-    group only with equal rows.
+    Rows are compared by a number of their own, so that repeated and missing ids don't matter; rows without an id come
+    last. Null texts and others without words are in a group only with rows of the same id and text.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
-    blank = F.when(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)), None).otherwise(F.struct("doc_id", "text"))
-    named = rows.select("_row", "doc_id", blank.alias("blank")).join(groups, F.col("_row") == F.col("_key"))
-    group = F.when(F.col("blank").isNull(), F.col("component_id")).alias("group")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    return rows.join(named.groupBy(group, "blank").agg(first).select("_row"), "_row", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+
+    def first_rows() -> DataFrame:
+        texts = rows.select("number", F.col("row.doc_id").alias("id"), F.col("row.text").alias("text"))
+        groups = similar_groups(texts.select(F.col("number").alias("doc_id"), "text")).withColumnRenamed("doc_id", "number")
+        wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        named = texts.select("number", "id", F.when(wordless, F.struct("id", "text")).alias("blank")).join(groups, "number")
+        group = F.when(F.col("blank").isNull(), F.col("component_id")).alias("group")
+        first = F.min(F.struct(F.col("id").isNull(), "id", "number"))["number"].alias("number")
+        return named.groupBy(group, "blank").agg(first).select("number")
+
+    return rows.join(settled(spark, first_rows, "first-rows"), "number", "left_semi").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out long passages that an earlier document holds, and documents of which nothing is left."""
-    cut = remove_repeats(docs, PASSAGE_BYTES)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
-    cut = cut.withColumn("text", changed).where("n_removed = 0 OR trim(text) <> ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cuts out long passages that a document with a smaller id holds, and documents of which nothing is left.
+
+    Rows with a missing or shared id give way to all others. Documents in which nothing repeats stay as they are, null and
+    empty ones too.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    cut = remove_repeats(docs.select(rest, "doc_id", "text"), PASSAGE_BYTES, characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    cut = cut.select("row", text.alias("text"), "n_removed").where("n_removed = 0 OR trim(text) <> ''")
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, size).otherwise(F.col("row.n_chars"))}
+    return cut.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents so that the sources' shares of all words move towards their weights."""
-    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = whole_budgets(sources, epochs=MOST_PASSES)
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    taken = mix(sizes, targets).groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies"))
-    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Repeats documents so that the sources' shares of all words move towards their weights.
+
+    Every row is taken once at least, those without words exactly once, and rows that share an id each by their own turn.
+    """
+    rows = numbered(docs)
+
+    def taken() -> DataFrame:
+        text = rows.select("number", "row.doc_id", "row.source", "row.text")
+        sizes = stored(text.select("number", "doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+        sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+        copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+        mixed = mix(sizes, whole_budgets(sources, epochs=MOST_PASSES), extra=("number",))
+        return mixed.select("number", copies.alias("copies")).where("copies > 0")
+
+    mixed = rows.join(settled(spark, taken, "copies"), "number")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
