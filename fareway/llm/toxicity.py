@@ -24,7 +24,8 @@ from fareway.sources.tables import read_table
 
 EXAMPLES_PER_KIND = 2048
 NEIGHBOURS = 15
-BLOCK = 64
+#: Texts that are searched for at once, examples of a block, and blocks that are searched first for each text.
+TEXTS, BLOCK, FIRST = 256, 64, 3
 COMMON = 256
 PIECES = 32
 SCORED = {
@@ -122,7 +123,11 @@ def telling(number: np.ndarray, toxic: np.ndarray, kinds: np.ndarray, size: int)
 
 @dataclass
 class Index:
-    """Examples in order of their ids, and for each known word the examples that hold it, with its share of their vectors."""
+    """Examples in blocks, and for each known word the examples that hold it, with its share of their vectors.
+
+    The largest share of a word in each block bounds what the block's examples can have in common with a text. A block is
+    searched only if that reaches the similarity of the neighbours already found.
+    """
 
     ids: np.ndarray
     toxic: np.ndarray
@@ -135,43 +140,74 @@ class Index:
     without: float
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """The column of each word that many examples hold, else -1, and these words' shares as a matrix."""
+    def blocks(self) -> int:
+        return -(-len(self.ids) // BLOCK)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The column of each word that many examples hold, else -1; these words' shares by example, and the largest by block."""
         size = np.diff(self.edges)
         often = np.flatnonzero(size >= COMMON)
         column = np.full(len(size), -1)
         column[often] = np.arange(len(often))
-        table = np.zeros((len(often), len(self.ids)))
+        table = np.zeros((len(often), self.blocks * BLOCK))
         at = ragged(self.edges[often], size[often])
         table[np.repeat(np.arange(len(often)), size[often]), self.example[at]] = self.share[at]
-        return column, table
+        return column, table, table.reshape(len(often), self.blocks, BLOCK).max(axis=2, initial=0)
 
-    def cosines(self, number: np.ndarray, texts: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
-        """Cosine of each of ``rows`` texts with every example."""
-        column, table = self.common
+    @cached_property
+    def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's examples cut by block: where the parts begin, their blocks and largest shares, and each word's parts."""
+        word, block = np.repeat(np.arange(len(self.known)), np.diff(self.edges)), self.example // BLOCK
+        new = np.ones(len(word), dtype=bool)
+        new[1:] = (word[1:] != word[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(new)
+        most = np.maximum.reduceat(self.share, first) if len(first) else self.share
+        return np.append(first, len(word)), block[first], most, np.searchsorted(word[first], np.arange(len(self.known) + 1))
+
+    def cosines(self, number: np.ndarray, texts: np.ndarray, weights: np.ndarray, rows: int, k: int) -> np.ndarray:
+        """Cosine of each of ``rows`` texts with every example that can be among its ``k`` nearest, else 0."""
+        column, table, table_most = self.common
+        begins, block, most, parts = self.lists
         often = column[number] >= 0
         dense = np.zeros((rows, len(table)))
         dense[texts[often], column[number[often]]] = weights[often]
         number, texts, weights = number[~often], texts[~often], weights[~often]
-        size = self.edges[number + 1] - self.edges[number]
-        at = ragged(self.edges[number], size)
-        cells = np.repeat(texts * len(self.ids), size) + self.example[at]
-        rare = np.bincount(cells, np.repeat(weights, size) * self.share[at], minlength=rows * len(self.ids))
-        return np.round(dense @ table + rare.reshape(rows, -1), 6)
+        size = parts[number + 1] - parts[number]
+        part, text, weight = ragged(parts[number], size), np.repeat(texts, size), np.repeat(weights, size)
+        bound = np.bincount(text * self.blocks + block[part], weight * most[part], minlength=rows * self.blocks)
+        bound = bound.reshape(rows, -1) + dense @ table_most
+        found = np.zeros((rows, self.blocks * BLOCK))
+
+        def search(wanted: np.ndarray) -> None:
+            for b in np.flatnonzero(wanted.any(axis=0)):
+                asks = np.flatnonzero(wanted[:, b])
+                found[asks, b * BLOCK : (b + 1) * BLOCK] = dense[asks] @ table[:, b * BLOCK : (b + 1) * BLOCK]
+            own = wanted[text, block[part]]
+            size = begins[part[own] + 1] - begins[part[own]]
+            at = ragged(begins[part[own]], size)
+            cells = np.repeat(text[own] * found.shape[1], size) + self.example[at]
+            found.ravel()[:] += np.bincount(cells, np.repeat(weight[own], size) * self.share[at], minlength=found.size)
+
+        first = bound >= np.partition(bound, -min(FIRST, self.blocks), axis=1)[:, -min(FIRST, self.blocks), None]
+        search(first)
+        least = np.partition(found, -k, axis=1)[:, -k, None]
+        search(~first & (bound > 0) & (bound >= least - 1e-5))
+        return np.round(found[:, : len(self.ids)], 6)
 
     def nearest(self, chunk: Chunk, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, places and cosines of the ``k`` most similar examples, ties to the smaller id; none with cosine 0."""
         number, texts, counts = counted(chunk, self.known)
         weights = unit((1 + np.log(counts)) * self.weight[number], texts, len(chunk))
-        for first in range(0, len(chunk), BLOCK):
-            rows = min(BLOCK, len(chunk) - first)
+        k = min(k, len(self.ids))
+        for first in range(0, len(chunk), TEXTS):
+            rows = min(TEXTS, len(chunk) - first)
             own = slice(*np.searchsorted(texts, [first, first + rows]))
-            cosines = self.cosines(number[own], texts[own] - first, weights[own], rows)
-            k = min(k, len(self.ids))
+            cosines = self.cosines(number[own], texts[own] - first, weights[own], rows, k)
             least = np.partition(cosines, -k, axis=1)[:, -k]
             for row, limit in zip(cosines, least):
                 at = np.flatnonzero((row >= limit) & (row > 0))
-                at = at[np.argsort(-row[at], kind="stable")][:k]
+                at = at[np.lexsort((self.ids[at], -row[at]))][:k]
                 yield at, row[at]
 
     def score(self, at: np.ndarray, cosine: np.ndarray) -> float:
@@ -187,6 +223,19 @@ def unit(weights: np.ndarray, texts: np.ndarray, rows: int) -> np.ndarray:
     return weights / np.sqrt(np.bincount(texts, weights**2, minlength=rows))[texts]
 
 
+def alike(number: np.ndarray, example: np.ndarray, share: np.ndarray, examples: int) -> np.ndarray:
+    """An order of the examples in which similar ones stand together, each behind the nearest of some leaders."""
+    nearest, leader = np.zeros(examples), np.zeros(examples, dtype=np.int64)
+    for lead in range(0, examples, BLOCK):
+        own = example == lead
+        vector = np.zeros(number.max(initial=-1) + 1)
+        vector[number[own]] = share[own]
+        cosine = np.bincount(example, share * vector[number], minlength=examples)
+        closer = cosine > nearest
+        nearest[closer], leader[closer] = cosine[closer], lead
+    return np.lexsort((-nearest, leader))
+
+
 def indexed(docs: DataFrame, examples: pa.Table, totals: dict[int, int]) -> Index:
     """An index of ``examples``, with document frequencies from ``docs``; ``totals`` has the number of labels of each kind."""
     toxic = examples["toxic"].to_numpy()
@@ -205,7 +254,12 @@ def indexed(docs: DataFrame, examples: pa.Table, totals: dict[int, int]) -> Inde
     edges = np.searchsorted(number, np.arange(len(known) + 1))
     empty = votes[size == 0].sum()
     without = float((votes * toxic)[size == 0].sum() / empty) if empty else 0.0
-    return Index(examples["doc_id"].to_numpy(), toxic, votes, known, weight, edges, example, share, without)
+
+    order = alike(number, example, share, len(toxic))
+    example = np.argsort(order)[example]
+    by_block = np.lexsort((example, number))
+    ids = examples["doc_id"].to_numpy()[order]
+    return Index(ids, toxic[order], votes[order], known, weight, edges, example[by_block], share[by_block], without)
 
 
 def score_texts(
