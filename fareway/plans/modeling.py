@@ -25,7 +25,7 @@ from fareway.functions import (
     year_month,
 )
 from fareway.operators import models, quality
-from fareway.plans.workspace import Workspace, replacement_rows, written_files
+from fareway.plans.workspace import Workspace, input_changes, inputs_name, replacement_rows, written_files
 from fareway.sources.raw_table import raw_table_scan
 from fareway.sources.tables import taxi_zones, trip_records
 
@@ -216,7 +216,8 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
     ``CheckFailed`` and the previous tables stay live. Returns one row per model: rows, months, failed checks.
     """
     spark = ws.spark
-    raw = raw_table_scan(ws.log.read(), ws.store)
+    log = ws.log.read()
+    raw = raw_table_scan(log, ws.store)
     calendar = models.dim_date(spark)
 
     stg_dir = ws.new_version_dir(config.STAGING_TABLE)
@@ -251,7 +252,7 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
     month = config.ddl(config.TRIP_COLUMNS + [("pickup_month", "string")])
     fmonth = config.ddl(config.FACT_COLUMNS + [("pickup_month", "string")])
     names = {config.STAGING_TABLE: "stg_yellow_taxi_trips", config.FACT_TABLE: "fct_trips", DIM_DATE_TABLE: "dim_date"}
-    # The three models go live together: one commit holds one overwrite load per model.
+    # The three models go live together: one commit holds an overwrite load per model.
     committed = ws.log.append_loads(
         [
             (replacement_rows(ws, config.STAGING_TABLE, written_files(spark, stg_dir, month)),
@@ -260,6 +261,8 @@ def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:
              config.FACT_TABLE, "overwrite"),
             (replacement_rows(ws, DIM_DATE_TABLE, written_files(spark, dim_dir, "date_key date")),
              DIM_DATE_TABLE, "overwrite"),
+            # The raw files behind the models, so that later loads can be applied month by month.
+            *[(input_changes(log, log, name), inputs_name(name), "overwrite") for name in (config.STAGING_TABLE, config.FACT_TABLE)],
         ],
         committed_at,
     )

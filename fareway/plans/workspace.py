@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway import config
 from fareway.session import fresh_dir
 from fareway.sources.loadlog import LoadLog, live_files
 from fareway.sources.raw_table import DeliveredRowStore, WarehouseStore, stored_path
@@ -28,6 +29,8 @@ class Workspace:
         history = [table_path(src_dir, "load_log")] if with_history else []
         self.log = LoadLog(spark, f"{self.root}/_load_log", history)
         self._store = store
+        #: Version folders that this run has made; only these may be cleaned up.
+        self.made: list[str] = []
 
     @property
     def store(self):
@@ -44,7 +47,15 @@ class Workspace:
 
     def new_version_dir(self, table_name: str) -> str:
         """A fresh data folder for a full rewrite of a table; earlier versions stay for time travel."""
-        return f"{self.table_dir(table_name)}/v-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.table_dir(table_name)}/version={uuid.uuid4().hex[:12]}"
+        self.made.append(folder)
+        return folder
+
+    def kept(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written to the run folder and read back, so that it is computed once and outlives lost executors."""
+        folder = f"{self.root}/_runs/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
 
 def written_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -68,3 +79,17 @@ def replace_table_files(ws: Workspace, table_name: str, new_files: DataFrame, co
                         operation: str = "overwrite") -> DataFrame:
     """Logs a full rewrite as one load: remove every live file of the table, add every new one."""
     return ws.log.append(replacement_rows(ws, table_name, new_files), table_name, operation, committed_at)
+
+
+def inputs_name(table_name: str) -> str:
+    """The log name under which the raw files behind a model are recorded."""
+    return f"{table_name}.inputs"
+
+
+def input_changes(log: DataFrame, raw_log: DataFrame, table_name: str) -> DataFrame:
+    """Raw files behind a model that come and go: live in ``raw_log`` or in the record of the model, not in both."""
+    now = live_files(raw_log, config.RAW_TABLE).select("file_path", "record_count", "file_size")
+    then = live_files(log, inputs_name(table_name)).select("file_path", "record_count", "file_size")
+    come = now.join(then, "file_path", "left_anti").withColumn("action", F.lit("add"))
+    gone = then.join(now, "file_path", "left_anti").withColumn("action", F.lit("remove"))
+    return come.unionByName(gone)

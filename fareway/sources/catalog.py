@@ -1,34 +1,11 @@
-"""Tables as the load log sees them: list, describe, scan, drop, and expose to Spark SQL.
-
-A table exists when the log has rows for it; its namespace is the part of its name before the first dot.
-Scanning reads the data files the log has live for the table. Dropping appends one load that removes every
-live file, so the table reads empty and its history stays queryable; no data file is deleted.
-"""
+"""Reading a logged table's current files, and entering DataFrames as views for Spark SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareway import config
-from fareway.sources.loadlog import LoadLog, live_files
-
-
-def list_tables(log: DataFrame) -> DataFrame:
-    """``namespace, table, table_name, live_files``: every table the log names, dropped ones with 0 files."""
-    names = log.select("table_name").distinct()
-    live = live_files(log).groupBy("table_name").agg(F.count("*").alias("live_files"))
-    return names.join(live, "table_name", "left").select(
-        F.substring_index("table_name", ".", 1).alias("namespace"),
-        F.expr("substring(table_name, length(substring_index(table_name, '.', 1)) + 2)").alias("table"),
-        "table_name",
-        F.coalesce(F.col("live_files"), F.lit(0)).cast("bigint").alias("live_files"),
-    )
-
-
-def table_exists(log: DataFrame, table_name: str) -> bool:
-    """True when the log has any row for the table."""
-    return log.where(F.col("table_name") == table_name).limit(1).count() > 0
+from fareway.sources.loadlog import live_files
 
 
 def table_scan(spark: SparkSession, log: DataFrame, table_name: str, columns: list[tuple[str, str]]) -> DataFrame:
@@ -40,23 +17,6 @@ def table_scan(spark: SparkSession, log: DataFrame, table_name: str, columns: li
     return spark.read.schema(config.ddl(columns)).parquet(*files)
 
 
-def describe(df: DataFrame) -> DataFrame:
-    """``position, column_name, data_type, nullable`` of a DataFrame's schema."""
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
-    # One row per column of the schema: metadata, not table rows.
-    return df.sparkSession.createDataFrame(
-        rows, "position bigint, column_name string, data_type string, nullable boolean"
-    )
-
-
-def drop_table(log: LoadLog, table_name: str, committed_at: str | None = None) -> DataFrame:
-    """Drops a table by one load removing all its live files; landed and data files stay in place."""
-    live = live_files(log.read(), table_name).select(
-        "file_path", F.lit("remove").alias("action"), "record_count", "file_size"
-    )
-    return log.append(live, table_name, "drop", committed_at)
-
-
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
     """Exposes DataFrames to Spark SQL as temporary views; the views stay lazy."""
     for name, df in tables.items():

@@ -12,11 +12,11 @@ Each append is one Parquet write, so a load is either wholly present or absent.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway import config
+from fareway.sources.files import exists
 
 
 class LoadLog:
@@ -36,17 +36,15 @@ class LoadLog:
         self.snapshot = self._latest_snapshot()
 
     def _latest_snapshot(self) -> int | None:
-        try:
-            found = self.spark.read.parquet(f"{self.folder}_snapshots").agg(F.max("upto")).first()[0]
-        except AnalysisException:
+        if not exists(self.spark, f"{self.folder}_snapshots"):
             return None
+        found = self.spark.read.parquet(f"{self.folder}_snapshots").agg(F.max("upto")).first()[0]
         return None if found is None else int(found)
 
     def _read_paths(self, paths: list[str]) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(config.ddl(config.LOG_COLUMNS)).parquet(*paths)
-        except AnalysisException:
+        if not all(exists(self.spark, path) for path in paths):
             return None
+        return self.spark.read.schema(config.ddl(config.LOG_COLUMNS)).parquet(*paths)
 
     def consolidate(self) -> int | None:
         """Writes every log row as one snapshot and returns the snapshot's last load."""

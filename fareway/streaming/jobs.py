@@ -16,6 +16,7 @@ from fareway.operators import models
 from fareway.plans.ingestion import REGISTER_FILES_SQL, register
 from fareway.plans.modeling import FCT_TRIPS_SQL, RAW_SCAN_SQL, build_models, over_raw_table
 from fareway.plans.reports import HOURLY_KPIS_SQL
+from fareway.plans.stored_models import MODELS, has_model, update_models
 from fareway.plans.workspace import Workspace
 from fareway.sources.catalog import table_scan
 
@@ -68,11 +69,18 @@ def stream_register_files(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def refresh_stream(ws: Workspace, log_stream: DataFrame, checkpoint: str) -> None:
-    """Runs a full model rebuild for each micro-batch of log rows holding an add to the raw table."""
+    """Brings the models up to date for each micro-batch of log rows holding an add to the raw table.
+
+    The first build is a full one; after that only the months that the new files hold are written anew.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         raw_adds = batch.where((F.col("table_name") == config.RAW_TABLE) & (F.col("action") == "add"))
-        if raw_adds.limit(1).count() > 0:
+        if raw_adds.isEmpty():
+            return
+        if all(has_model(ws, name) for name in MODELS):
+            update_models(ws, list(MODELS))
+        else:
             build_models(ws)
 
     _run(log_stream.writeStream.foreachBatch(per_batch), checkpoint)

@@ -1,30 +1,14 @@
-"""Tables through the log catalog, Spark SQL views and Arrow hand-offs."""
+"""Spark SQL views and Arrow hand-offs."""
 
 from pyspark.sql import functions as F
 
 from conftest import same_rows
-from fareway import config
 from fareway.operators import analytics, models
 from fareway.plans import reports, views
-from fareway.plans.workspace import Workspace
-from fareway.sources import arrow, catalog
+from fareway.sources import arrow
 from fareway.sources.tables import trip_records
 
 
-def test_list_describe_and_drop(spark, sf01):
-    ws = Workspace(spark, sf01)
-    tables = {r["table_name"]: r for r in catalog.list_tables(ws.log.read()).collect()}
-    assert set(tables) == {config.RAW_TABLE, config.STAGING_TABLE, config.FACT_TABLE}
-    assert tables[config.FACT_TABLE]["namespace"] == "marts" and tables[config.FACT_TABLE]["table"] == "fct_trips"
-    assert catalog.table_exists(ws.log.read(), config.RAW_TABLE)
-    assert not catalog.table_exists(ws.log.read(), "marts.nothing")
-    catalog.drop_table(ws.log, config.FACT_TABLE, "2025-05-15 00:00:00")
-    after = {r["table_name"]: r["live_files"] for r in catalog.list_tables(ws.log.read()).collect()}
-    assert after[config.FACT_TABLE] == 0 and after[config.RAW_TABLE] == tables[config.RAW_TABLE]["live_files"]
-    cols = [r["column_name"] for r in catalog.describe(models.fct_trips(trip_records(spark, sf01))).collect()]
-    assert cols == config.FACT_COLUMN_NAMES
-
-
 def test_sql_views_match_dataframe_report(spark, sf01):
     names = views.register_trip_views(spark, sf01)
     assert "fct_trips" in names
