@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,6 +60,18 @@ def numbered(docs: DataFrame) -> DataFrame:
     return rows.join(small_side(files), "file").select(number.alias("number"), "row")
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lets what runs inside hand at most ``rows`` rows to Python at once; the session's own setting comes back after it."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Lets the session hand texts to Python in batches of at most ``rows``, so that a task holds a few megabytes of them."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
