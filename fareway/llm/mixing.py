@@ -75,15 +75,20 @@ def whole_budgets(sources: DataFrame, share: float = SHARE, epochs: int = MOST_E
     return sources.crossJoin(F.broadcast(level)).select("source", "source_size", target.cast("double").alias("target"))
 
 
+def random_key(seed: int = 0) -> Column:
+    """The place of a row in the random order of its source."""
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
 def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, extra: tuple[str, ...] = ()) -> DataFrame:
     """Adds to each row ``taken``, the words that the mix takes from it, with its source's size and target.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``; ``targets`` has a row per source as ``budgets`` returns it. A
     document is taken once for each whole pass over its source, and the last pass stops within a document at the exact
     budget. Null is a source like others. The order depends on ``doc_id`` and ``seed`` alone, so reruns agree; equal rows
-    are taken one after the other. Columns named in ``extra`` stay. No rows give no rows.
+    are taken one after the other, in order of the columns named in ``extra``, which stay. No rows give no rows.
     """
-    keyed = sizes.select("doc_id", "source", "size", *extra, F.xxhash64("doc_id", F.lit(seed)).alias("key"))
+    keyed = sizes.select("doc_id", "source", "size", *extra, random_key(seed).alias("key"))
     keyed = keyed.withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
@@ -94,7 +99,7 @@ def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, extra: tuple[str, .
     of_source = targets.select(F.col("source").alias("s"), "source_size", "target")
     ranges = ranges.join(of_source, F.col("source").eqNullSafe(F.col("s"))).drop("s")
     ranges = ranges.withColumnsRenamed({"source": "s", "range": "r"})
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", *extra).rowsBetween(Window.unboundedPreceding, 0)
     placed = keyed.withColumn("upto", F.sum("size").over(within)).join(
         ranges, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r"))
     )
