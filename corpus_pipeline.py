@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm.mixing import cycled_weights, mix, whole_budgets, word_count
+from fareway.llm.mixing import cycled_weights, mix, random_key, whole_budgets, word_count
 from fareway.llm.packing import pack
 from fareway.llm.repeats import remove_repeats
 from fareway.llm.shingle_join import similar_groups
 from fareway.llm.store import numbered, settled, stored
 from fareway.llm.toxicity import score_texts
+from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
 
 TOXIC_FROM = 0.5
@@ -73,18 +74,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is taken once at least, those without words exactly once, and rows that share an id each by their own turn.
     """
-    rows = numbered(docs)
+    rows = numbered(docs).select("number", "row", "row.doc_id", "row.source")
+    place = F.struct((random_key() < 0).alias("late"), random_key().alias("key"), "number")  # as mix() orders rows
 
-    def taken() -> DataFrame:
-        text = rows.select("number", "row.doc_id", "row.source", "row.text")
-        sizes = stored(text.select("number", "doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+    def cuts() -> DataFrame:
+        sizes = rows.select("number", "doc_id", "source", word_count("row.text").alias("size"))
+        sizes = stored(sizes, "mix-sizes")
         sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-        copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-        mixed = mix(sizes, whole_budgets(sources, epochs=MOST_PASSES), extra=("number",))
-        return mixed.select("number", copies.alias("copies")).where("copies > 0")
-
-    mixed = rows.join(settled(spark, taken, "copies"), "number")
-    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+        taken = mix(sizes, whole_budgets(sources, epochs=MOST_PASSES), extra=("number",)).where("size > 0")
+        taken = taken.select("source", place.alias("place"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+        # In its random order a source is taken once more up to some row than from there on.
+        return taken.groupBy("source", "copies").agg(F.max("place").alias("last"))
+
+    by_source = settled(spark, cuts, "mix-cuts").groupBy(F.col("source").alias("of"))
+    by_source = by_source.agg(F.array_sort(F.collect_list(F.struct("last", "copies"))).alias("cuts"))
+    mixed = rows.withColumn("place", place).join(small_side(by_source), F.col("source").eqNullSafe(F.col("of")), "left")
+    left = F.filter("cuts", lambda cut: cut["last"] >= F.col("place"))
+    copies = F.when(word_count("row.text") > 0, F.get(left, F.lit(0))["copies"]).otherwise(1)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
