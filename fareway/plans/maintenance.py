@@ -18,7 +18,7 @@ from fareway.plans.modeling import ENRICH_TRIPS_SQL
 from fareway.plans.workspace import Workspace, replace_table_files, written_files
 from fareway.sources.catalog import table_scan
 from fareway.sources.loadlog import live_files
-from fareway.sources.tables import taxi_zones, trip_corrections, trip_records, zone_snapshots
+from fareway.sources.tables import taxi_zones, trip_records, zone_snapshots
 
 PERIOD_COLUMN = "file_period"
 RESEND_SUFFIX = "-resend.parquet"
@@ -96,12 +96,8 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Upserts the latest correction of each trip key into the target: ``D`` deletes every row with the key,
-    ``U`` sets fare and tip; other rows pass unchanged. Applying the same feed again changes nothing."""
-    # The latest corrections are one row per corrected trip; broadcast them when their count allows, so the
-    # target (and any trip key repeated across many rows) is never shuffled for the merge.
-    latest = small_side(latest_corrections(corrections))
+def with_corrections(target: DataFrame, latest: DataFrame) -> DataFrame:
+    """Target rows after the one correction that applies to each trip key."""
     joined = target.join(latest, TRIP_KEY, "left")
     kept = joined.where(F.col("op").isNull() | (F.col("op") != "D"))
     upd = F.col("op") == "U"
@@ -115,27 +111,12 @@ def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Corrections whose trip key names no delivered trip."""
-    unique = corrections.dropDuplicates(["correction_id"])
-    named = small_side(unique.select(*TRIP_KEY).distinct())
-    keys = target.join(named, TRIP_KEY, "left_semi").select(*TRIP_KEY).distinct()
-    return unique.join(keys, TRIP_KEY, "left_anti")
-
-
-def merge_trips(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
-    """Applies the correction feed to every delivered trip and stores the merged table as one load."""
-    ws = Workspace(spark, src_dir, root, with_history=False)
-    trips, corrections = trip_records(spark, src_dir), trip_corrections(spark, src_dir)
-    # Corrections naming no delivered trip are kept as a report beside the merged table.
-    unmatched_corrections(trips, corrections).write.mode("overwrite").parquet(
-        f"{ws.root}/reports/unmatched_corrections"
-    )
-    merged = merge_corrections(trips, corrections)
-    folder = ws.new_version_dir("raw.trips_corrected")
-    merged.write.mode("overwrite").parquet(folder)
-    replace_table_files(ws, "raw.trips_corrected", written_files(spark, folder, config.ddl(config.TRIP_COLUMNS)), None)
-    return spark.read.schema(config.ddl(config.TRIP_COLUMNS)).parquet(folder)
+def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Upserts the latest correction of each trip key into the target: ``D`` deletes every row with the key,
+    ``U`` sets fare and tip; other rows pass unchanged. Applying the same feed again changes nothing."""
+    # The latest corrections are one row per corrected trip; broadcast them when their count allows, so the
+    # target (and any trip key repeated across many rows) is never shuffled for the merge.
+    return with_corrections(target, small_side(latest_corrections(corrections)))
 
 
 # Zone history ---------------------------------------------------------------------------------------------

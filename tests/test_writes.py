@@ -11,7 +11,7 @@ from fareway.plans import history, ingestion, maintenance, modeling
 from fareway.plans.workspace import Workspace
 from fareway.sources import raw_table
 from fareway.sources.loadlog import live_files
-from fareway.sources.tables import append_batches, ingest_requests, storage_objects, trip_records
+from fareway.sources.tables import append_batches, ingest_requests, storage_objects, trip_corrections, trip_records
 
 
 def rows_of(df):
@@ -108,7 +108,7 @@ def test_append_batches_demo(spark, tmp_path):
 
 
 def test_merge_twice_is_merge_once(spark, sf01):
-    trips, corrections = trip_records(spark, sf01), maintenance.trip_corrections(spark, sf01)
+    trips, corrections = trip_records(spark, sf01), trip_corrections(spark, sf01)
     once = maintenance.merge_corrections(trips, corrections)
     twice = maintenance.merge_corrections(once, corrections)
     assert rows_of(once) == rows_of(twice)
