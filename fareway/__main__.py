@@ -4,7 +4,7 @@
     spark-submit --master yarn -m fareway modeling.build_models_job s3a://bucket/tables --out s3a://bucket/runs/x
 
 The job is ``<module>.<function>`` of ``fareway.plans`` (or ``fareway.streaming``) taking ``(spark, src_dir)``.
-Its result is shown, or written as Parquet to ``--out``.
+Its result is shown, or written as Parquet to ``--out``. The run fails if the result holds a check that did not pass.
 """
 
 from __future__ import annotations
@@ -42,10 +42,15 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = resolve(args.job)(spark, args.src_dir, **({"root": args.root} if args.root else {}))
+    checked = "passed" in result.columns
+    if checked:
+        result = result.cache()  # a row per check
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if checked and not result.where("NOT passed").isEmpty():
+        raise SystemExit(f"{args.job}: some checks did not pass")
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from fareway.operators.quality import TRIP_KEY
 from fareway.plans.maintenance import latest_corrections, with_corrections
 from fareway.plans.modeling import MONTH_COLUMN, write_by_month
 from fareway.plans.stored_models import stored_rows
-from fareway.plans.workspace import Workspace, inputs_name, replacement_rows, written_files
+from fareway.plans.workspace import Workspace, inputs_name, replacement_rows, stored_version, written_files
 from fareway.sources.catalog import table_scan
 from fareway.sources.loadlog import live_files
 from fareway.sources.raw_table import stored_path
@@ -38,13 +38,6 @@ def delivered_files(delivered: DataFrame) -> DataFrame:
     )
 
 
-def stored_version(ws: Workspace, rows: DataFrame, table_name: str) -> DataFrame:
-    """Writes rows to a fresh folder of a table and returns its files."""
-    folder = ws.new_version_dir(table_name)
-    rows.write.parquet(folder)
-    return written_files(ws.spark, folder, rows.schema)
-
-
 def corrected_rows(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The trip keys that corrections find, with the ``file_path`` of each row and whether it ``changes``."""
     new_values = ~F.col("fare_amount").eqNullSafe(F.col("new_fare")) | ~F.col("tip_amount").eqNullSafe(F.col("new_tip"))

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway import config
-from fareway.plans.workspace import Workspace
+from fareway.plans.workspace import Workspace, replace_table_files, stored_version
 from fareway.sources import landing
+from fareway.sources.catalog import table_scan
 from fareway.sources.loadlog import live_files
 from fareway.sources.raw_table import stored_path
 from fareway.sources.tables import append_batches, ingest_requests, storage_objects
 
+REJECTED_TABLE = "reports.rejected_objects"
 REGISTERED = "file_path string, record_count bigint, file_size bigint"
 
 
@@ -40,9 +42,16 @@ def storage_listing(spark: SparkSession, src_dir: str, prefix: str = "warehouse/
     return landing.storage_listing(storage_objects(spark, src_dir), prefix, suffix)
 
 
-def validate_landing(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Each landing object with the reason it is not a loadable trip file, or ok."""
-    return landing.validate_landing(storage_objects(spark, src_dir))
+def validate_landing(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
+    """Each landing object with the reason it is not a loadable trip file, or ok.
+
+    Rejected objects and their reasons are kept as the table ``reports.rejected_objects``.
+    """
+    ws = Workspace(spark, src_dir, root)
+    judged = landing.validate_landing(storage_objects(spark, src_dir))
+    rejected = stored_version(ws, judged.where("reason <> 'ok'"), REJECTED_TABLE)
+    replace_table_files(ws, REJECTED_TABLE, rejected, None)
+    return judged
 
 
 def pending_files(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
@@ -101,19 +110,20 @@ def record_load(spark: SparkSession, src_dir: str, committed_at: str = "2025-05-
 
 
 def ensure_raw_table(ws: Workspace, objects: DataFrame, table_name: str = config.RAW_TABLE) -> DataFrame:
-    """Creates the raw table's schema from the earliest landed trip file, once; returns the stored schema.
+    """Creates the raw table's schema from that of the earliest landed trip file, once; returns the stored schema.
 
     The schema is kept as an empty, unpartitioned Parquet dataset in the table folder; later calls read it
-    and write nothing.
+    and write nothing. Without a landed file the table gets the declared trip columns.
     """
     spark = ws.spark
     schema_dir = f"{ws.table_dir(table_name)}/_schema"
     try:
         stored = spark.read.parquet(schema_dir)
     except AnalysisException:
-        earliest = landing.trip_files(objects).where(F.col("size_bytes") > 0).orderBy("period", "object_path").limit(1)
-        sample = ws.store.rows_of(earliest.select(F.col("object_path").alias("file_path")))
-        sample.drop("source_file").limit(0).write.mode("ignore").parquet(schema_dir)
+        earliest = landing.trip_files(objects).where(F.col("size_bytes") > 0).orderBy("period", "object_path").first()
+        declared = config.ddl([c for c in config.TRIP_COLUMNS if c[0] != "source_file"])
+        schema = ws.store.schema_of(earliest["object_path"]) if earliest else declared
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(schema_dir)
         stored = spark.read.parquet(schema_dir)
     fields = [
         (i + 1, f.name, f.dataType.simpleString(), True) for i, f in enumerate(stored.schema.fields)
@@ -248,7 +258,7 @@ def append(
     """Appends a backlog of batches to a table with a declared schema, one load per accepted batch.
 
     Batches with a NULL ``id`` are rejected whole. Accepted rows are written in one partitioned write, one
-    folder per batch, and each batch's files are logged as their own load, in batch order.
+    folder per batch, and each batch's files are logged as their own load, in batch order. Returns the whole table.
     """
     spark = ws.spark
     rejected = rejected_batches(batches).select("batch_no")
@@ -277,7 +287,7 @@ def append(
         F.col("file_size").cast("bigint"),
     )
     rows.coalesce(1).write.mode("append").parquet(ws.log.folder)
-    return data.select("batch_no", *[n for n, _ in APPEND_SCHEMA])
+    return table_scan(spark, ws.log.read(), table_name, [("batch_no", "bigint"), *APPEND_SCHEMA], ws.table_dir(table_name))
 
 
 def append_rows(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:

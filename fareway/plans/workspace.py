@@ -10,12 +10,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareway import config
 from fareway.session import fresh_dir
 from fareway.sources.loadlog import LoadLog, live_files
 from fareway.sources.raw_table import DeliveredRowStore, WarehouseStore, stored_path
-from fareway.sources.tables import table_path, trip_records
+from fareway.sources.tables import read_table, table_path, trip_records
 
 
 class Workspace:
@@ -39,7 +40,9 @@ class Workspace:
         Opened on first use, so jobs that never read trips need no trip feed.
         """
         if self._store is None:
-            self._store = DeliveredRowStore(trip_records(self.spark, self.src_dir))
+            self._store = DeliveredRowStore(
+                trip_records(self.spark, self.src_dir), read_table(self.spark, self.src_dir, "trip_records").schema
+            )
         return WarehouseStore(self._store, self.root)
 
     def table_dir(self, table_name: str) -> str:
@@ -58,7 +61,7 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(folder)
 
 
-def written_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def written_files(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """``file_path, record_count, file_size`` of every data file under ``folder``, from file metadata."""
     df = spark.read.schema(schema).parquet(folder)
     return df.groupBy(stored_path().alias("file_path")).agg(
@@ -66,6 +69,13 @@ def written_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     )
 
 
+def stored_version(ws: Workspace, rows: DataFrame, table_name: str) -> DataFrame:
+    """Writes rows to a fresh folder of a table and returns its files."""
+    folder = ws.new_version_dir(table_name)
+    rows.write.parquet(folder)
+    return written_files(ws.spark, folder, rows.schema)
+
+
 def replacement_rows(ws: Workspace, table_name: str, new_files: DataFrame) -> DataFrame:
     """File actions of a full rewrite: remove every live file of the table, add every new one."""
     old = live_files(ws.log.read(), table_name).select(

@@ -8,13 +8,18 @@ from fareway import config
 from fareway.sources.loadlog import live_files
 
 
-def table_scan(spark: SparkSession, log: DataFrame, table_name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """The table's current rows: its live data files read with the declared columns (by name)."""
+def table_scan(spark: SparkSession, log: DataFrame, table_name: str, columns: list[tuple[str, str]],
+               folder: str | None = None) -> DataFrame:
+    """The table's current rows: its live data files read with the declared columns (by name).
+
+    With the table's ``folder``, columns can also come from the names of the folders below it.
+    """
     # The file list is metadata the scan needs on the driver anyway; its size is the number of live files.
     files = [r["file_path"] for r in live_files(log, table_name).select("file_path").collect()]
     if not files:
         return spark.createDataFrame([], config.ddl(columns))
-    return spark.read.schema(config.ddl(columns)).parquet(*files)
+    options = {"basePath": folder} if folder else {}
+    return spark.read.schema(config.ddl(columns)).options(**options).parquet(*files).select(*[name for name, _ in columns])
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:

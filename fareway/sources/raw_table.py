@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareway import config
 from fareway.operators.joins import small_side
@@ -20,8 +21,13 @@ from fareway.sources.tables import read_by_name
 class DeliveredRowStore:
     """File contents held as rows tagged with the ``source_file`` they were delivered in."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, schema: StructType | None = None):
         self.rows = rows
+        self.schema = schema or rows.schema
+
+    def schema_of(self, path: str) -> StructType:
+        """The columns in which a file was delivered; all files of a feed share them."""
+        return StructType([f for f in self.schema if f.name != "source_file"])
 
     def rows_of(self, paths: DataFrame) -> DataFrame:
         """Rows of the files listed in ``paths.file_path``; a path listed twice is read once."""
@@ -49,6 +55,10 @@ class ParquetFileStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def schema_of(self, path: str) -> StructType:
+        """The columns that the file itself declares."""
+        return self.spark.read.parquet(f"{self.root}/{path}").schema
+
     def rows_of(self, paths: DataFrame) -> DataFrame:
         # The file list is metadata the scan needs on the driver anyway; its size is the number of files.
         files = [r["file_path"] for r in paths.select("file_path").distinct().collect()]
@@ -85,6 +95,10 @@ class WarehouseStore:
         self.landed = landed
         self.inside = f"{root.split(':', 1)[-1].rstrip('/')}/".replace("//", "/")
 
+    def schema_of(self, path: str) -> StructType:
+        """The columns of a landed file."""
+        return self.landed.schema_of(path)
+
     def _split(self, paths: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The landed paths, and the rows of the rewritten files with their ``_file``."""
         inside = F.contains(F.col("file_path"), F.lit(self.inside))

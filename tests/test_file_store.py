@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fareway import config
+from fareway.plans.ingestion import ensure_raw_table
+from fareway.plans.workspace import Workspace
 from fareway.sources.loadlog import live_files
 from fareway.sources.raw_table import DeliveredRowStore, ParquetFileStore, raw_table_scan
 from fareway.sources.tables import load_log_table, trip_records
@@ -31,6 +33,19 @@ def land_copies(root: str) -> dict[str, str]:
     return altered
 
 
+def test_a_new_table_takes_the_schema_of_the_earliest_file(spark, tmp_path):
+    bucket, names = tmp_path / "bucket", []
+    for month, columns in (("02", "vendor_id long"), ("01", "VendorID int, cbd_fee double")):
+        names.append(f"landing/yellow_taxi/year=2024/month={month}/yellow_tripdata_2024-{month}.parquet")
+        spark.createDataFrame([], columns).write.parquet(str(bucket / names[-1]))
+    listed = [("landing", name, 10, None) for name in names]
+    objects = spark.createDataFrame(listed, "bucket string, object_path string, size_bytes long, last_modified timestamp_ntz")
+    ws = Workspace(spark, str(tmp_path), str(tmp_path / "warehouse"), with_history=False, store=ParquetFileStore(spark, str(bucket)))
+    for found in (objects, objects.limit(0)):  # a table that exists keeps its schema
+        schema = [tuple(r)[:3] for r in ensure_raw_table(ws, found).collect()]
+        assert schema == [(1, "VendorID", "int"), (2, "cbd_fee", "double")]
+
+
 def test_file_store_reads_registered_files_by_name(spark, sf01, tmp_path):
     root = str(tmp_path / "bucket")
     altered = land_copies(root)

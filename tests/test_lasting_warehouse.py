@@ -6,6 +6,7 @@ from fareway.operators.quality import CheckFailed
 from fareway.plans import history, ingestion, modeling
 from fareway.plans.workspace import Workspace
 from fareway.sources import raw_table
+from fareway.sources.catalog import table_scan
 from fareway.sources.loadlog import live_files
 
 
@@ -30,11 +31,18 @@ def test_each_append_logs_its_own_files(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path), str(tmp_path / "warehouse"), with_history=False)
     for batch in (1, 2):
         rows = spark.createDataFrame([(batch, batch, "a", "b", 1.0)], "batch_no long, id long, name string, category string, amount double")
-        assert ingestion.append(ws, rows).count() == 1
+        assert sorted(r.batch_no for r in ingestion.append(ws, rows).collect()) == list(range(1, batch + 1))
     log = ws.log.read()
     assert log.select("load_id").distinct().count() == log.count() == 2
 
 
+def test_rejected_objects_are_kept_with_their_reason(spark, sf01, tmp_path):
+    judged = ingestion.validate_landing(spark, sf01, str(tmp_path))
+    columns = [("object_path", "string"), ("reason", "string")]
+    kept = table_scan(spark, Workspace(spark, sf01, str(tmp_path)).log.read(), ingestion.REJECTED_TABLE, columns)
+    assert sorted(kept.collect()) == sorted(r for r in judged.collect() if r.reason != "ok") != []
+
+
 def test_a_build_without_raw_rows_keeps_the_tables(spark, sf01, tmp_path):
     ws = Workspace(spark, sf01, str(tmp_path), with_history=False)
     with pytest.raises(CheckFailed):
