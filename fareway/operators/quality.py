@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import config
@@ -68,15 +68,23 @@ def relationships(trips: DataFrame, zones: DataFrame, corrections: DataFrame) ->
     """Non-NULL foreign keys with no parent: trip zones against the lookup, corrections against trips."""
     zone_keys = small_side(zones.select(F.col("location_id").alias("k")).distinct())
 
-    def zone_orphans(name: str, column: str) -> DataFrame:
-        child = trips.where(F.col(column).isNotNull()).select(F.col(column).alias("k"))
-        orphans = child.join(zone_keys, "k", "left_anti")
-        return orphans.agg(
+    # Trips collapse to one row per pair of zones before anything else, so both zone checks share a scan.
+    columns = {"pickup_zone": "pu_location_id", "dropoff_zone": "do_location_id"}
+    named = F.array(*[F.struct(F.lit(name).alias("relationship"), F.col(c).alias("k")) for name, c in columns.items()])
+    pairs = trips.groupBy(*columns.values()).agg(F.count("*").alias("n"))
+    zones_used = pairs.select("n", F.inline(named)).where(F.col("k").isNotNull())
+
+    def orphans_of(name: str) -> Column:
+        own = F.col("relationship") == name
+        return F.struct(
             F.lit(name).alias("relationship"),
-            F.count("*").alias("orphan_rows"),
-            F.count_distinct("k").alias("orphan_keys"),
+            F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_distinct(F.when(own, F.col("k"))).alias("orphan_keys"),
         )
 
+    zone_orphans = zones_used.join(zone_keys, "k", "left_anti").agg(F.array(*map(orphans_of, columns)).alias("found"))
+    zone_orphans = zone_orphans.select(F.inline("found"))
+
     key_ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in TRIP_KEY])
     child = corrections.where(key_ok).select(*TRIP_KEY)
     # Trips are the large side and a trip key may repeat many times: keep only trips whose key a correction
@@ -89,10 +97,7 @@ def relationships(trips: DataFrame, zones: DataFrame, corrections: DataFrame) ->
         F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
         F.count("*").alias("orphan_keys"),
     )
-    out = reduce(
-        DataFrame.unionByName,
-        [zone_orphans("pickup_zone", "pu_location_id"), zone_orphans("dropoff_zone", "do_location_id"), corr],
-    )
+    out = zone_orphans.unionByName(corr)
     return out.select(
         "relationship", F.col("orphan_rows").cast("bigint"), F.col("orphan_keys").cast("bigint")
     )

@@ -6,8 +6,6 @@ previous files and adds the new ones, so a failing run leaves the previous table
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,34 +177,26 @@ def quarantine_rejects(spark: SparkSession, src_dir: str, root: str | None = Non
 
 
 def layer_row_counts(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
-    """Rows in each layer of the model chain; a layer whose table is missing is reported with its error."""
-    ws = Workspace(spark, src_dir, root)
+    """Rows in each layer of the model chain, counted in one pass over the raw table.
 
-    def layer(name: str, build) -> DataFrame:
-        try:
-            df = build()
-            return df.agg(
-                F.lit(name).alias("layer"), F.count("*").alias("row_count"), F.lit(None).cast("string").alias("error")
-            )
-        except AnalysisException as exc:
-            message = (str(exc).strip().splitlines() or ["table could not be read"])[0]
-            return spark.range(1).select(
-                F.lit(name).alias("layer"),
-                F.lit(None).cast("bigint").alias("row_count"),
-                F.lit(message).alias("error"),
-            )
-
-    def raw() -> DataFrame:
-        return raw_table_scan(ws.log.read(), ws.store)
-
-    parts = [
-        layer("raw", raw),
-        layer("staging", lambda: models.stage_trips(raw())),
-        layer("intermediate", lambda: models.cleaned_trips(raw())),
-        layer("marts", lambda: models.fct_trips(raw())),
-        layer("dim_date", lambda: models.dim_date(spark)),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    If the raw table is missing, every layer that follows from it is reported with the error.
+    """
+    staged = models.staging_rule()
+    clean = staged & models.outlier_rule()
+    counts = {"raw": F.count("*"), "staging": F.count_if(staged), "intermediate": F.count_if(clean), "marts": F.count_if(clean)}
+    try:
+        ws = Workspace(spark, src_dir, root)
+        wide = raw_table_scan(ws.log.read(), ws.store).agg(*[count.alias(layer) for layer, count in counts.items()])
+        layers = wide.unpivot([], list(counts), "layer", "row_count").withColumn("error", F.lit(None).cast("string"))
+    except AnalysisException as exc:
+        message = (str(exc).strip().splitlines() or ["table could not be read"])[0]
+        layers = spark.range(1).select(
+            F.explode(F.lit(list(counts))).alias("layer"), F.lit(None).cast("bigint").alias("row_count"), F.lit(message).alias("error")
+        )
+    dates = models.dim_date(spark).agg(
+        F.lit("dim_date").alias("layer"), F.count("*").alias("row_count"), F.lit(None).cast("string").alias("error")
+    )
+    return layers.unionByName(dates)
 
 
 def build_models(ws: Workspace, committed_at: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareway import config
 from fareway.operators import history as ops
-from fareway.plans import history, ingestion, maintenance, modeling
+from fareway.plans import checks, history, ingestion, maintenance, modeling
 from fareway.plans.workspace import Workspace
 from fareway.sources import raw_table
 from fareway.sources.loadlog import live_files
@@ -148,9 +148,16 @@ def test_month_range_read_prunes_partitions(spark, sf01):
     assert files > months
 
 
+def test_row_counts_and_zone_checks_scan_the_trips_once(spark, sf01):
+    plan = modeling.layer_row_counts(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<tpep_pickup_datetime") == 1
+    plan = checks.check_relationships(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<pu_location_id:bigint,do_location_id:bigint>") == 1
+
+
 def test_layer_counts_report_missing_table(spark, tmp_path):
     out = {r["layer"]: r for r in modeling.layer_row_counts(spark, str(tmp_path)).collect()}
-    assert out["raw"]["row_count"] is None and out["raw"]["error"]
+    assert all(out[x]["row_count"] is None and out[x]["error"] for x in ("raw", "staging", "intermediate", "marts"))
     assert out["dim_date"]["row_count"] == 487 and out["dim_date"]["error"] is None
 
 
