@@ -19,6 +19,7 @@ from fareway.plans.reports import HOURLY_KPIS_SQL
 from fareway.plans.stored_models import MODELS, has_model, update_models
 from fareway.plans.workspace import Workspace
 from fareway.sources.catalog import table_scan
+from fareway.sources.tables import table_path
 
 OBJECT_SCHEMA = "object_path string, bucket string, size_bytes bigint, last_modified timestamp_ntz, etag string"
 
@@ -39,6 +40,12 @@ def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, src_dir: str, name: str, schema: str) -> DataFrame:
+    """A stream of all files of one table of a source folder, be it stored as a single file or as a folder of parts."""
+    # A stream takes a single file only as the match of a pattern; this one matches the table alone.
+    return file_stream(spark, table_path(src_dir, f"{{{name}}}"), schema)
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -58,7 +65,7 @@ def register_stream(ws: Workspace, objects: DataFrame, checkpoint: str, committe
 def stream_register_files(spark: SparkSession, src_dir: str) -> DataFrame:
     """Registers every pending landed trip file from the listing read as a stream; returns what it added."""
     ws = Workspace(spark, src_dir)
-    objects = file_stream(spark, src_dir, OBJECT_SCHEMA, "storage_objects.parquet")
+    objects = table_stream(spark, src_dir, "storage_objects", OBJECT_SCHEMA)
     register_stream(ws, objects, f"{ws.root}/_checkpoints/register")
     added = ws.log._read_paths([ws.log.folder])
     if added is None:
@@ -94,7 +101,7 @@ def log_stream(ws: Workspace) -> DataFrame:
 def refresh_on_load(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rebuilds the models whenever the load log shows a new raw load; returns the stored fact table."""
     ws = Workspace(spark, src_dir)
-    log_stream = file_stream(spark, src_dir, config.ddl(config.LOG_COLUMNS), "load_log.parquet")
+    log_stream = table_stream(spark, src_dir, "load_log", config.ddl(config.LOG_COLUMNS))
     refresh_stream(ws, log_stream, f"{ws.root}/_checkpoints/refresh")
     return table_scan(spark, ws.log.read(), config.FACT_TABLE, config.FACT_COLUMNS)
 

@@ -10,7 +10,7 @@ from fareway.operators import analytics, models
 from fareway.plans import ingestion
 from fareway.plans.workspace import Workspace
 from fareway.sources.catalog import table_scan
-from fareway.sources.tables import load_log_table, storage_objects, trip_records
+from fareway.sources.tables import load_log_table, read_table, storage_objects, trip_records
 from fareway.streaming import jobs
 
 
@@ -111,3 +111,12 @@ def test_backlog_in_small_batches_gives_the_same_report(spark, sf01, tmp_path):
     same_rows([tuple(r) for r in jobs.read_hourly(spark, out).collect()], expected, last_place=2)
     batches = [f for f in os.listdir(os.path.join(ckpt, "commits")) if not f.startswith(".")]
     assert len(batches) == 3
+
+
+def test_streams_read_tables_stored_in_parts(spark, sf01, tmp_path):
+    for name in ("trip_records", "load_log", "storage_objects"):
+        read_table(spark, sf01, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (jobs.refresh_on_load, jobs.stream_register_files):
+        expected = sorted(map(tuple, query(spark, sf01).collect()), key=str)
+        assert expected
+        same_rows(sorted(map(tuple, query(spark, str(tmp_path)).collect()), key=str), expected, last_place=2)
