@@ -28,13 +28,11 @@ OBJECT_SCHEMA = "object_path string, bucket string, size_bytes bigint, last_modi
 FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, schema: str,
                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder`` (optionally only names matching ``glob``),
-    oldest first, at most ``files_per_batch`` files per micro-batch."""
+    """A stream of the Parquet files that appear in ``folder``, oldest first, at most ``files_per_batch`` files
+    per micro-batch."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -146,7 +144,7 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_hourly_kpis(spark: SparkSession, src_dir: str) -> DataFrame:
     """The hourly report kept current over trip rows read as a stream."""
     ws = Workspace(spark, src_dir, with_history=False)
-    trips = file_stream(spark, src_dir, config.ddl(config.TRIP_COLUMNS), "trip_records.parquet")
+    trips = table_stream(spark, src_dir, "trip_records", config.ddl(config.TRIP_COLUMNS))
     out_dir = f"{ws.root}/hourly_kpis"
     hourly_stream(trips, out_dir, f"{ws.root}/_checkpoints/hourly")
     return read_hourly(spark, out_dir)

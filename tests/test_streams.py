@@ -116,7 +116,7 @@ def test_backlog_in_small_batches_gives_the_same_report(spark, sf01, tmp_path):
 def test_streams_read_tables_stored_in_parts(spark, sf01, tmp_path):
     for name in ("trip_records", "load_log", "storage_objects"):
         read_table(spark, sf01, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
-    for query in (jobs.refresh_on_load, jobs.stream_register_files):
+    for query in (jobs.stream_hourly_kpis, jobs.refresh_on_load, jobs.stream_register_files):
         expected = sorted(map(tuple, query(spark, sf01).collect()), key=str)
         assert expected
         same_rows(sorted(map(tuple, query(spark, str(tmp_path)).collect()), key=str), expected, last_place=2)
