@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareway import config
 from fareway.plans.workspace import Workspace, replace_table_files, stored_version
 from fareway.sources import landing
-from fareway.sources.catalog import table_scan
+from fareway.sources.catalog import shared_path, shared_scan
 from fareway.sources.loadlog import live_files
 from fareway.sources.raw_table import stored_path
 from fareway.sources.tables import append_batches, ingest_requests, storage_objects
@@ -252,13 +252,20 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch_no").agg(F.count_if(F.col("id").isNull()).alias("null_ids")).where("null_ids > 0")
 
 
+def appended(ws: Workspace, log: DataFrame, table_name: str) -> DataFrame:
+    """The rows of a table filled by ``append``, as of the end of ``log``."""
+    columns = [("batch_no", "bigint"), *APPEND_SCHEMA]
+    return shared_scan(ws.spark, log, table_name, columns, "batch_no", ws.table_dir(table_name))
+
+
 def append(
     ws: Workspace, batches: DataFrame, table_name: str = "demo.orders", committed_at: str | None = None
 ) -> DataFrame:
     """Appends a backlog of batches to a table with a declared schema, one load per accepted batch.
 
-    Batches with a NULL ``id`` are rejected whole. Accepted rows are written in one partitioned write, one
-    folder per batch, and each batch's files are logged as their own load, in batch order. Returns the whole table.
+    Batches with a NULL ``id`` are rejected whole. Accepted rows are written together, as a file for each small batch would
+    cost more than its rows, and each batch's parts of the files are logged as their own load, in batch order. Returns the
+    whole table.
     """
     spark = ws.spark
     rejected = rejected_batches(batches).select("batch_no")
@@ -268,11 +275,14 @@ def append(
         F.col("batch_no").cast("bigint"), *[F.col(n).cast(t).alias(n) for n, t in APPEND_SCHEMA]
     )
     folder = ws.new_version_dir(table_name)
-    accepted.write.mode("append").partitionBy("batch_no").parquet(folder)
-    data = spark.read.schema(config.ddl(APPEND_SCHEMA + [("batch_no", "bigint")])).parquet(folder)
-    files = data.groupBy(stored_path().alias("file_path"), "batch_no").agg(
-        F.count("*").alias("record_count"), F.max("_metadata.file_size").alias("file_size")
+    accepted.write.mode("append").parquet(folder)
+    data = spark.read.schema(accepted.schema).parquet(folder)
+    files = data.groupBy(shared_path("batch_no").alias("file_path"), "batch_no").agg(
+        F.count("*").alias("record_count"), F.max("_metadata.file_size").alias("bytes"), F.first(stored_path()).alias("file")
     )
+    # The bytes of a file are shared out by rows.
+    share = F.col("record_count") / F.sum("record_count").over(Window.partitionBy("file"))
+    files = files.withColumn("file_size", F.ceil(F.col("bytes") * share))
     load_id, first_entry = ws.log.next_ids()
     order = Window.orderBy("batch_no", "file_path")
     rows = files.select(
@@ -287,7 +297,7 @@ def append(
         F.col("file_size").cast("bigint"),
     )
     rows.coalesce(1).write.mode("append").parquet(ws.log.folder)
-    return table_scan(spark, ws.log.read(), table_name, [("batch_no", "bigint"), *APPEND_SCHEMA], ws.table_dir(table_name))
+    return appended(ws, ws.log.read(), table_name)
 
 
 def append_rows(spark: SparkSession, src_dir: str, root: str | None = None) -> DataFrame:
