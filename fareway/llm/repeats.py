@@ -8,7 +8,9 @@ passages meet at equal anchors. Neighbouring passages mostly share their anchor
 1. Groups are range-partitioned by their leading token at splitters from a sample, and each bucket sorts its own: by the
    leading token first, and only ties by the code of the group's whole text. Equal tokens never lie on both sides of a
    boundary. A group that a smaller document holds as a whole is removed.
-2. Where groups agree in the token but not in the whole, their passages are compared one by one in the same way.
+2. Groups that agree in the token but not in the whole may still share passages. Such a passage also holds half of its
+   other bytes before the token, or more than half after it. Where another document agrees in one of these longer
+   contexts too, the passages that hold it are compared one by one in the same way.
 3. The found spans are cut out of the texts.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.llm.store import numbered, short_batches, stored
+from fareway.llm.store import numbered, short_batches, spread, stored
 from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
 from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
@@ -32,7 +34,8 @@ TOKEN = 20
 SAMPLE_TEXTS = 500
 BUCKET_GROUPS = 250_000
 HELD_GROUPS = 400_000
-SUFFIX = {"token": 6, "whole": 5, "doc": 8, "start": 4, "count": 2}  # bytes of each number
+#: Bytes of each number.
+SUFFIX = {"token": 6, "whole": 5, "before": 3, "after": 3, "doc": 8, "start": 4, "early": 2, "late": 2}
 SUFFIX_SCHEMA = "bucket int, size long, " + ", ".join(f"{name} binary" for name in SUFFIX)
 SPAN_SCHEMA = "doc long, sure boolean, spans binary"
 OWN = "_doc"
@@ -64,11 +67,14 @@ def lowest(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def groups(chunk: Chunk, length: int) -> dict[str, np.ndarray]:
-    """Runs of neighbouring passages of a chunk that share an anchor; ``start`` counts from the start of the text."""
+    """Runs of neighbouring passages of a chunk that share an anchor; ``start`` counts from the start of the text.
+
+    The first ``early`` passages of a run hold the context coded in ``before``, and the ``late`` other ones that in ``after``.
+    """
     sizes = np.maximum(np.diff(chunk.offsets) - length + 1, 0)
     at = ragged(chunk.offsets[:-1], sizes)
     if not len(at):
-        return {k: np.zeros(0, dtype=np.uint64) for k in ("token", "whole", "text", "start", "count")}
+        return {k: np.zeros(0, dtype=np.uint64) for k in ("text", *SUFFIX) if k != "doc"}
     place = np.arange(len(chunk.data) - TOKEN + 1)
     codes = chunk.hashes(place, place + TOKEN)
     low = np.uint64(0xFFFFFFFF)
@@ -78,7 +84,16 @@ def groups(chunk: Chunk, length: int) -> dict[str, np.ndarray]:
     text = np.searchsorted(chunk.offsets, begin, side="right") - 1
     whole = mix(chunk.hashes(begin, begin + count - 1 + length) + (anchor - begin).astype(np.uint64))
     token = mix(codes[anchor])  # anchors have small codes; spread again, they fill the same buckets as single passages
-    return {"token": token, "whole": whole, "text": text, "start": begin - chunk.offsets[text], "count": count}
+    turn = anchor - (length - TOKEN) // 2  # the last passage that holds the context before the token
+    early = np.clip(turn - begin + 1, 0, count)
+    late = count - early
+    before, after = np.zeros((2, len(begin)), dtype=np.uint64)
+    has = early > 0
+    before[has] = chunk.hashes(turn[has], anchor[has] + TOKEN) >> np.uint64(40)
+    has = late > 0
+    after[has] = chunk.hashes(anchor[has], turn[has] + 1 + length) >> np.uint64(40)
+    found = {"token": token, "whole": whole, "before": before, "after": after, "early": early, "late": late}
+    return found | {"text": text, "start": begin - chunk.offsets[text]}
 
 
 def dealt(found: dict[str, np.ndarray], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -98,6 +113,18 @@ def dealt(found: dict[str, np.ndarray], splitters: np.ndarray) -> Iterator[pa.Re
     yield pa.RecordBatch.from_pydict(rows)
 
 
+def in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Flags the keys that occur in more than one document."""
+    order = np.argsort(keys)
+    keys, own = keys[order], doc[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+    out = np.zeros(len(keys), dtype=bool)
+    if len(keys):
+        edges = np.flatnonzero(new)
+        out[order] = (np.minimum.reduceat(own, edges) < np.maximum.reduceat(own, edges))[np.cumsum(new) - 1]
+    return out
+
+
 def compared(parts: pa.Table) -> pa.Table:
     """Spans to remove (sure), and groups whose passages are still to be compared, by document.
 
@@ -113,22 +140,26 @@ def compared(parts: pa.Table) -> pa.Table:
     tied[1:-1] = token[1:] == token[:-1]
     tied = np.flatnonzero(tied[1:] | tied[:-1])
     order, token = order[tied], token[tied]
-    whole, doc, start, count = (np.concatenate(read[k])[order] for k in ("whole", "doc", "start", "count"))
-    doc = doc.view(np.int64)
-    order = np.lexsort((doc, whole, token))
-    token, whole, doc, start, count = (x[order] for x in (token, whole, doc, start, count))
+    found = {k: np.concatenate(read.pop(k))[order] for k in list(read)}
+    found["doc"] = found["doc"].view(np.int64)
+    order = np.lexsort((found["doc"], found["whole"], token))
+    token, found = token[order], {k: x[order] for k, x in found.items()}
+    whole, doc = found["whole"], found["doc"]
 
     new_token = np.concatenate([[True], token[1:] != token[:-1]])[: len(token)]
     new = new_token.copy()
     new[1:] |= whole[1:] != whole[:-1]
-    same, alike = np.cumsum(new) - 1, np.cumsum(new_token) - 1
-    sure = doc > doc[new][same] if len(doc) else new
-    edges = np.flatnonzero(new_token)
-    several = np.bincount(alike[new], minlength=len(edges)) > 1
-    if len(edges):
-        several &= np.minimum.reduceat(doc, edges) < np.maximum.reduceat(doc, edges)
-    keep = np.flatnonzero(sure | several[alike] if len(edges) else sure)
-    order = keep[np.lexsort((start[keep], sure[keep], doc[keep]))]
+    sure = doc > doc[new][np.cumsum(new) - 1] if len(doc) else new
+    start, early, late = (found[k].astype(np.int64) for k in ("start", "early", "late"))
+    at = np.flatnonzero(sure)
+    spans = [(doc[at], sure[at], start[at], (early + late)[at])]
+    alike = np.cumsum(new_token).astype(np.uint64) << np.uint64(24)
+    for side, begin, count in (("before", start, early), ("after", start + early, late)):
+        at = np.flatnonzero(~sure & (count > 0))  # of equal groups, the first document's stands for all
+        at = at[in_several(alike[at] | found[side][at], doc[at])]
+        spans.append((doc[at], sure[at], begin[at], count[at]))
+    doc, sure, start, count = map(np.concatenate, zip(*spans))
+    order = np.lexsort((start, sure, doc))
     doc, sure, start, count = doc[order], sure[order], start[order], count[order]
     first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (sure[1:] != sure[:-1])])[: len(doc)])
     spans = np.stack([start, count], axis=1).astype("<u4")
@@ -180,10 +211,10 @@ def passages(docs: DataFrame, doubtful: DataFrame, splitters: np.ndarray, length
                 text = np.repeat(text, count)
                 begin = at + chunk.offsets[text]
                 code = chunk.hashes(begin, begin + length)
-                one = np.ones(len(at), dtype=np.int64)
-                yield from dealt(
-                    {"token": code, "whole": mix(code), "doc": ids[chunk.first + text], "start": at, "count": one}, splitters
-                )
+                rest = (code & np.uint64(0xFFFF)) << np.uint64(24)  # what the token leaves out of the code
+                none, one = np.zeros(len(at), dtype=np.uint64), np.ones(len(at), dtype=np.int64)
+                single = {"token": code, "whole": rest, "before": none, "after": none, "early": none, "late": one}
+                yield from dealt(single | {"doc": ids[chunk.first + text], "start": at}, splitters)
 
     # With all columns, the shuffled texts serve the last step too.
     return docs.join(doubtful, OWN).select(*docs.columns, "spans").mapInArrow(find, SUFFIX_SCHEMA)
@@ -236,6 +267,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, characters: boo
     short_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     rows = keyed(docs)
+    dealt_out = spread(rows)
+    rows = rows if dealt_out is rows else stored(dealt_out, "texts")  # they are read several times
+    rows = rows.where(F.col(OWN).isNotNull())  # true of all; with it, both joins below can use one shuffle of the texts
     splitters = sampled_splitters(rows, length)
     found = stored(suffixes(rows, splitters, length).groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA), "repeats")
 

@@ -16,6 +16,9 @@ from fareway.sources.files import delete_folder
 #: Rows that a file can hold before numbers of one file could run into those of the next.
 FILE_ROWS = 1 << 36
 
+#: Up to this many rows are left to one task, however idle the others are.
+TASK_ROWS = 20_000
+
 # Folders that this process has written with stored(), in order.
 _made: list[str] = []
 
@@ -60,6 +63,21 @@ def numbered(docs: DataFrame) -> DataFrame:
     return rows.join(small_side(files), "file").select(number.alias("number"), "row")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """``docs``, dealt evenly to more tasks if one task would read far more than its share; else as it is.
+
+    A row group of a file is read by one task. A table that was written as one large group would keep one core busy.
+    """
+    sizes = docs.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("rows"))
+    most, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if not total or most <= max(TASK_ROWS, 2 * total // cores):
+        return docs
+    # By a number and not in turn, which would sort all texts first.
+    dealt = docs.withColumn("_at", F.monotonically_increasing_id())
+    return dealt.repartition(max(4 * cores, total // TASK_ROWS), "_at").drop("_at")
+
+
 @contextmanager
 def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
     """Lets what runs inside hand at most ``rows`` rows to Python at once; the session's own setting comes back after it."""
