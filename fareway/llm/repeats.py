@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareway.llm.store import numbered, short_batches, spread, stored
-from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
+from fareway.llm.text import Chunk, binaries, chunks, mix, packed, per_text, ragged, unpacked
 from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
 
@@ -43,20 +43,6 @@ OWN = "_doc"
 LAST = 1 << 62
 
 
-def packed(values: np.ndarray, width: int) -> bytes:
-    """Integers as their lowest bytes, then the next ones and so on, compressed."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unpacked(blob: bytes, size: int, width: int) -> np.ndarray:
-    """The ``size`` integers of ``packed``."""
-    out = np.zeros((size, 8), dtype=np.uint8)
-    planes = pa.decompress(blob, decompressed_size=size * width, codec="zstd", asbytes=True)
-    out[:, :width] = np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel().astype(np.uint64)
-
-
 def lowest(values: np.ndarray, window: int) -> np.ndarray:
     """Minimum of every ``window`` neighbouring values."""
     size = 1
