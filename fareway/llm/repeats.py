@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareway.llm.store import numbered, short_batches, spread, stored
-from fareway.llm.text import Chunk, binaries, chunks, mix, packed, per_text, ragged, unpacked
+from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
 from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
 
@@ -36,8 +36,8 @@ BUCKET_GROUPS = 250_000
 HELD_GROUPS = 400_000
 #: Bytes of each number.
 SUFFIX = {"token": 6, "whole": 5, "before": 3, "after": 3, "doc": 8, "start": 4, "early": 2, "late": 2}
-SUFFIX_SCHEMA = "bucket int, size long, " + ", ".join(f"{name} binary" for name in SUFFIX)
-SPAN_SCHEMA = "doc long, sure boolean, spans binary"
+SUFFIX_SCHEMA = "bucket int, size long, suffixes binary"
+SPAN_SCHEMA = "doc long, sure boolean, passages long, spans binary"
 OWN = "_doc"
 #: Keys of rows without an id of their own start here.
 LAST = 1 << 62
@@ -83,22 +83,49 @@ def groups(chunk: Chunk, length: int) -> dict[str, np.ndarray]:
 
 
 def dealt(found: dict[str, np.ndarray], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with its suffixes in order of their leading token."""
+    """One row per bucket with its suffixes in order of their leading token.
+
+    ``suffixes`` has the lowest bytes of all tokens, then their next ones and so on through all numbers, compressed.
+    """
     token = found["token"] >> np.uint64(16)
     order = np.argsort(token)
-    edges = np.concatenate([[0], np.searchsorted(token[order], splitters), [len(token)]])
-    found = {name: (token if name == "token" else found[name])[order] for name in SUFFIX}
-    found["whole"] = found["whole"] >> np.uint64(24)
+    token = token[order]
+    edges = np.concatenate([[0], np.searchsorted(token, splitters), [len(token)]])
     full = np.flatnonzero(np.diff(edges))
-    rows = {"bucket": full.astype(np.int32), "size": np.diff(edges)[full]}
+    begin, end = edges[full], edges[full + 1]
+    steps = np.diff(token, prepend=np.uint64(0))  # shorter than the tokens
+    steps[begin] = token[begin]
+    planes, at = np.empty((sum(SUFFIX.values()), len(token)), dtype=np.uint8), 0
     for name, width in SUFFIX.items():
-        parts = [found[name][edges[b] : edges[b + 1]] for b in full]
-        if name == "token":  # steps are shorter than the numbers
-            parts = [np.diff(x, prepend=np.uint64(0)) for x in parts]
-        rows[name] = pa.array([packed(x, width) for x in parts], pa.binary())
+        values = steps if name == "token" else found[name][order]
+        if name == "whole":
+            values >>= np.uint64(24)
+        planes[at : at + width] = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].T
+        at += width
+    parts = [pa.compress(planes[:, a:b].tobytes(), codec="zstd", asbytes=True) for a, b in zip(begin, end)]
+    rows = {"bucket": full.astype(np.int32), "size": end - begin, "suffixes": pa.array(parts, pa.binary())}
     yield pa.RecordBatch.from_pydict(rows)
 
 
+def dealt_together(parts: Iterator[dict[str, np.ndarray]], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Deals the suffixes of many chunks at once.
+
+    Every deal makes a row for each bucket, and a larger corpus has more buckets, so a deal for each chunk would make rows
+    that hold next to nothing.
+    """
+    held: list[dict[str, np.ndarray]] = []
+    size = 0
+    for part in parts:
+        held.append(part)
+        size += len(part["doc"])
+        if size > HELD_GROUPS:
+            found = {k: np.concatenate([x[k] for x in held]) for k in SUFFIX}
+            held, size = [], 0
+            yield from dealt(found, splitters)
+    if size:
+        yield from dealt({k: np.concatenate([x[k] for x in held]) for k in SUFFIX}, splitters)
+
+
 def in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Flags the keys that occur in more than one document."""
     order = np.argsort(keys)
@@ -111,22 +138,36 @@ def in_several(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
+def numbers(planes: np.ndarray) -> np.ndarray:
+    """The integers whose lowest bytes are in the first row, their next ones in the second and so on."""
+    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view("<u8").ravel()
+
+
 def compared(parts: pa.Table) -> pa.Table:
     """Spans to remove (sure), and groups whose passages are still to be compared, by document.
 
     ``parts`` has all suffixes of a bucket.
     """
-    sizes = parts["size"].to_pylist()
-    read = {k: [unpacked(x, n, width) for x, n in zip(parts[k].to_pylist(), sizes)] for k, width in SUFFIX.items()}
-    read["token"] = [np.cumsum(x, dtype=np.uint64) for x in read["token"]]
-    token = np.concatenate(read.pop("token"))
+    edges = np.concatenate([[0], np.cumsum(parts["size"].to_numpy())])
+    planes = np.empty((sum(SUFFIX.values()), edges[-1]), dtype=np.uint8)
+    for part, begin, end in zip(parts["suffixes"], edges, edges[1:]):
+        size = len(planes) * int(end - begin)
+        own = pa.decompress(part.as_buffer(), decompressed_size=size, codec="zstd")
+        planes[:, begin:end] = np.frombuffer(own, dtype=np.uint8).reshape(len(planes), -1)
+    token = np.concatenate([[np.uint64(0)], np.cumsum(numbers(planes[: SUFFIX["token"]]), dtype=np.uint64)])
+    token = token[1:] - np.repeat(token[edges[:-1]], np.diff(edges))
     order = np.argsort(token)
     token = token[order]
     tied = np.zeros(len(token) + 1, dtype=bool)
     tied[1:-1] = token[1:] == token[:-1]
     tied = np.flatnonzero(tied[1:] | tied[:-1])
     order, token = order[tied], token[tied]
-    found = {k: np.concatenate(read.pop(k))[order] for k in list(read)}
+    found, at = {}, SUFFIX["token"]
+    for name, width in list(SUFFIX.items())[1:]:
+        found[name] = numbers(planes[at : at + width, order])
+        at += width
     found["doc"] = found["doc"].view(np.int64)
     order = np.lexsort((found["doc"], found["whole"], token))
     token, found = token[order], {k: x[order] for k, x in found.items()}
@@ -148,10 +189,9 @@ def compared(parts: pa.Table) -> pa.Table:
     order = np.lexsort((start, sure, doc))
     doc, sure, start, count = doc[order], sure[order], start[order], count[order]
     first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (sure[1:] != sure[:-1])])[: len(doc)])
-    spans = np.stack([start, count], axis=1).astype("<u4")
-    return pa.table(
-        {"doc": doc[first], "sure": sure[first], "spans": binaries(spans, 8 * np.append(first, len(doc)))}
-    )
+    edges = np.append(first, len(doc))
+    spans = binaries(np.stack([start, count], axis=1).astype("<u4"), 8 * edges)
+    return pa.table({"doc": doc[first], "sure": sure[first], "passages": per_text(count, edges), "spans": spans})
 
 
 def spans_of(value: bytes | None) -> np.ndarray:
@@ -162,23 +202,15 @@ def spans_of(value: bytes | None) -> np.ndarray:
 def suffixes(docs: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
     """The groups of all passages, by bucket."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict[str, np.ndarray]] = []
-
-        def sent() -> Iterator[pa.RecordBatch]:
-            if held:
-                yield from dealt({k: np.concatenate([x[k] for x in held]) for k in SUFFIX}, splitters)
-                held.clear()
-
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             ids = batch[OWN].to_numpy()
             for chunk in chunks(batch["text"]):
-                found = groups(chunk, length)
-                found["doc"] = ids[chunk.first + found.pop("text").astype(np.int64)]
-                held.append(found)
-                if sum(len(x["doc"]) for x in held) > HELD_GROUPS:
-                    yield from sent()
-        yield from sent()
+                own = groups(chunk, length)
+                yield own | {"doc": ids[chunk.first + own["text"].astype(np.int64)]}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return dealt_together(found(batches), splitters)
 
     return docs.select(OWN, "text").mapInArrow(find, SUFFIX_SCHEMA)
 
@@ -186,7 +218,7 @@ def suffixes(docs: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
 def passages(docs: DataFrame, doubtful: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
     """Every passage of the doubtful groups as a group of its own, by bucket."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             ids = batch[OWN].to_numpy()
             for chunk in chunks(batch["text"]):
@@ -200,12 +232,25 @@ def passages(docs: DataFrame, doubtful: DataFrame, splitters: np.ndarray, length
                 rest = (code & np.uint64(0xFFFF)) << np.uint64(24)  # what the token leaves out of the code
                 none, one = np.zeros(len(at), dtype=np.uint64), np.ones(len(at), dtype=np.int64)
                 single = {"token": code, "whole": rest, "before": none, "after": none, "early": none, "late": one}
-                yield from dealt(single | {"doc": ids[chunk.first + text], "start": at}, splitters)
+                yield single | {"doc": ids[chunk.first + text], "start": at}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return dealt_together(singles(batches), splitters)
 
     # With all columns, the shuffled texts serve the last step too.
     return docs.join(doubtful, OWN).select(*docs.columns, "spans").mapInArrow(find, SUFFIX_SCHEMA)
 
 
+def buckets_for(spark: SparkSession, suffixes: int) -> int:
+    """How many buckets keep each one small enough for a task's memory."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), suffixes // BUCKET_GROUPS)
+
+
+def even_splitters(buckets: int) -> np.ndarray:
+    """Splitters for the codes of single passages, which are spread evenly over all numbers of 48 bits."""
+    return np.array([(i << 48) // buckets for i in range(1, buckets)], dtype=np.uint64)
+
+
 def sampled_splitters(docs: DataFrame, length: int) -> np.ndarray:
     """Leading tokens that cut the suffixes into buckets of like size, from about ``SAMPLE_TEXTS`` texts."""
     total = docs.count()
@@ -213,8 +258,7 @@ def sampled_splitters(docs: DataFrame, length: int) -> np.ndarray:
     sample = docs.select("text").sample(fraction=share, seed=1).toArrow()
     tokens = [groups(chunk, length)["token"] >> np.uint64(16) for chunk in chunks(sample["text"])]
     tokens = np.sort(np.concatenate([*tokens, np.zeros(0, dtype=np.uint64)]))
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(least, int(len(tokens) / share / BUCKET_GROUPS))
+    buckets = buckets_for(docs.sparkSession, int(len(tokens) / share))
     return np.unique(tokens[np.arange(1, buckets) * len(tokens) // buckets]) if len(tokens) else tokens
 
 
@@ -262,7 +306,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, characters: boo
     def by_doc(spans: DataFrame) -> DataFrame:
         return spans.groupBy(F.col("doc").alias(OWN)).agg(F.collect_list("spans").alias("spans"))
 
-    single = passages(rows, by_doc(found.where("NOT sure")), splitters, length)
+    doubtful = found.where("NOT sure")
+    left = doubtful.agg(F.sum("passages")).first()[0] or 0  # a group can hold many passages, so they need buckets of their own
+    single = passages(rows, by_doc(doubtful), even_splitters(buckets_for(docs.sparkSession, left)), length)
     more = single.groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA)
     spans = by_doc(found.unionByName(more).where("sure"))
 

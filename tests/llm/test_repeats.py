@@ -44,3 +44,30 @@ def test_rows_of_one_row_group_reach_many_tasks(spark, tmp_path, monkeypatch):
     assert sorted(dealt.collect()) == sorted(docs.collect())
     assert store.spread(dealt) is dealt
     assert {r.n_removed for r in repeats.remove_repeats(docs).collect()} == {0}
+
+
+def test_passages_of_many_chunks_are_dealt_together(spark):
+    """The texts are random letters made up for this test, each larger than a chunk."""
+    rng = random.Random(7)
+    texts = [(i, "".join(rng.choices("abcdefgh", k=300_000))) for i in range(12)]
+    docs = spark.createDataFrame(texts, "_doc long, text string").coalesce(1)
+    spans = np.array([[0, 500]], dtype="<u4").tobytes()
+    doubtful = spark.createDataFrame([(i, [bytearray(spans)]) for i, _ in texts], "_doc long, spans array<binary>")
+    buckets = 16
+    splitters = np.array([(i << 48) // buckets for i in range(1, buckets)], dtype=np.uint64)
+    dealt = repeats.passages(docs, repeats.F.broadcast(doubtful), splitters, 50).select("bucket", "size").collect()
+    assert sum(r["size"] for r in dealt) == 12 * 500
+    assert sorted(r["bucket"] for r in dealt) == list(range(buckets))  # one row for each, not one for each chunk
+
+
+def test_buckets_grow_with_the_passages_left_to_compare(spark, monkeypatch):
+    """Texts around one passage, all made up for this test."""
+    rng = random.Random(9)
+    passage = "".join(rng.choices("abcdefgh", k=400))
+    texts = [(i, "".join(rng.choices("abcdefgh", k=100)) + passage[i:]) for i in range(8)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = sorted((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(docs, 200).collect())
+    assert [n for _, n in expected] == [0] + [400 - i for i in range(1, 8)]
+    monkeypatch.setattr(repeats, "BUCKET_GROUPS", 10)
+    assert repeats.buckets_for(spark, 1000) == 100
+    assert sorted((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(docs, 200).collect()) == expected
