@@ -11,7 +11,9 @@ passages meet at equal anchors. Neighbouring passages mostly share their anchor
 2. Groups that agree in the token but not in the whole may still share passages. Such a passage also holds half of its
    other bytes before the token, or more than half after it. Where another document agrees in one of these longer
    contexts too, the passages that hold it are compared one by one in the same way.
-3. The found spans are cut out of the texts.
+3. A text's passages lie in many buckets, and a larger corpus has more of them. Each bucket therefore sends on what it found
+   in few rows, one for each share of the texts, and a share joins the spans of each of its texts.
+4. The found spans are cut out of the texts.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareway.llm.store import numbered, short_batches, spread, stored
-from fareway.llm.text import Chunk, binaries, chunks, mix, per_text, ragged
+from fareway.llm.text import Chunk, binaries, chunks, mix, packed, per_text, ragged, unpacked
 from fareway.operators.joins import small_side
 from fareway.sources.tables import read_table
 
@@ -34,9 +36,12 @@ TOKEN = 20
 SAMPLE_TEXTS = 500
 BUCKET_GROUPS = 250_000
 HELD_GROUPS = 400_000
+#: For each so many suffixes there is one share of the texts, so that a task can hold what was found in it.
+SHARE_GROUPS = 1_000_000
 #: Bytes of each number.
 SUFFIX = {"token": 6, "whole": 5, "before": 3, "after": 3, "doc": 8, "start": 4, "early": 2, "late": 2}
 SUFFIX_SCHEMA = "bucket int, size long, suffixes binary"
+FOUND_SCHEMA = "share int, size long, found binary"
 SPAN_SCHEMA = "doc long, sure boolean, passages long, spans binary"
 OWN = "_doc"
 #: Keys of rows without an id of their own start here.
@@ -145,6 +150,22 @@ def numbers(planes: np.ndarray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def by_text(doc: np.ndarray, sure: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.Table:
+    """One row for each text and kind of span; spans that touch become one."""
+    order = np.lexsort((start, sure, doc))
+    doc, sure, start, count = doc[order], sure[order], start[order], count[order]
+    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (sure[1:] != sure[:-1])])[: len(doc)]
+    apart = new.copy()
+    apart[1:] |= start[1:] != (start + count)[:-1]
+    begin = np.flatnonzero(apart)
+    count = per_text(count, np.append(begin, len(doc)))
+    doc, sure, start, new = doc[begin], sure[begin], start[begin], new[begin]
+    first = np.flatnonzero(new)
+    edges = np.append(first, len(doc))
+    spans = binaries(np.stack([start, count], axis=1).astype("<u4"), 8 * edges)
+    return pa.table({"doc": doc[first], "sure": sure[first], "passages": per_text(count, edges), "spans": spans})
+
+
 def compared(parts: pa.Table) -> pa.Table:
     """Spans to remove (sure), and groups whose passages are still to be compared, by document.
 
@@ -185,13 +206,7 @@ def compared(parts: pa.Table) -> pa.Table:
         at = np.flatnonzero(~sure & (count > 0))  # of equal groups, the first document's stands for all
         at = at[in_several(alike[at] | found[side][at], doc[at])]
         spans.append((doc[at], sure[at], begin[at], count[at]))
-    doc, sure, start, count = map(np.concatenate, zip(*spans))
-    order = np.lexsort((start, sure, doc))
-    doc, sure, start, count = doc[order], sure[order], start[order], count[order]
-    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (sure[1:] != sure[:-1])])[: len(doc)])
-    edges = np.append(first, len(doc))
-    spans = binaries(np.stack([start, count], axis=1).astype("<u4"), 8 * edges)
-    return pa.table({"doc": doc[first], "sure": sure[first], "passages": per_text(count, edges), "spans": spans})
+    return by_text(*map(np.concatenate, zip(*spans)))
 
 
 def spans_of(value: bytes | None) -> np.ndarray:
@@ -199,6 +214,39 @@ def spans_of(value: bytes | None) -> np.ndarray:
     return np.frombuffer(value or b"", dtype="<u4").reshape(-1, 2).astype(np.int64)
 
 
+def shared_out(found: pa.Table, shares: int) -> pa.Table:
+    """The spans of ``compared`` in one row for each share of the texts that has some."""
+    spans = found["spans"].to_pylist()
+    start, count = spans_of(b"".join(spans)).T
+    each = np.array([len(x) // 8 for x in spans], dtype=np.int64)
+    doc, sure = np.repeat(found["doc"].to_numpy(), each), np.repeat(found["sure"].to_numpy(), each)
+    share = (mix(doc.view(np.uint64)) % np.uint64(shares)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    values = np.stack([doc, start, 2 * count + sure])[:, order]
+    full, begin = np.unique(share[order], return_index=True)
+    edges = np.append(begin, len(order))
+    rows = [packed(values[:, a:b].ravel(), 8) for a, b in zip(edges, edges[1:])]
+    return pa.table({"share": full, "size": np.diff(edges), "found": pa.array(rows, pa.binary())})
+
+
+def gathered(rows: pa.Table) -> pa.Table:
+    """What all buckets found in a share of the texts, by text."""
+    found = [unpacked(x, 3 * n, 8).reshape(3, n) for x, n in zip(rows["found"].to_pylist(), rows["size"].to_pylist())]
+    doc, start, count = np.concatenate(found, axis=1).view(np.int64)
+    return by_text(doc, count % 2 == 1, start, count // 2)
+
+
+def repeats_in(suffixes: DataFrame, size: int) -> DataFrame:
+    """The spans that follow from comparing about ``size`` suffixes, by text."""
+    shares = 1 + size // SHARE_GROUPS
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        return shared_out(compared(bucket), shares)
+
+    found = suffixes.groupBy("bucket").applyInArrow(compare, FOUND_SCHEMA)
+    return found.groupBy("share").applyInArrow(gathered, SPAN_SCHEMA)
+
+
 def suffixes(docs: DataFrame, splitters: np.ndarray, length: int) -> DataFrame:
     """The groups of all passages, by bucket."""
 
@@ -251,15 +299,19 @@ def even_splitters(buckets: int) -> np.ndarray:
     return np.array([(i << 48) // buckets for i in range(1, buckets)], dtype=np.uint64)
 
 
-def sampled_splitters(docs: DataFrame, length: int) -> np.ndarray:
-    """Leading tokens that cut the suffixes into buckets of like size, from about ``SAMPLE_TEXTS`` texts."""
+def sampled_splitters(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """Leading tokens that cut the suffixes into buckets of like size, and about how many suffixes there are.
+
+    Both are from about ``SAMPLE_TEXTS`` texts.
+    """
     total = docs.count()
     share = min(1.0, SAMPLE_TEXTS / max(total, 1))
     sample = docs.select("text").sample(fraction=share, seed=1).toArrow()
     tokens = [groups(chunk, length)["token"] >> np.uint64(16) for chunk in chunks(sample["text"])]
     tokens = np.sort(np.concatenate([*tokens, np.zeros(0, dtype=np.uint64)]))
-    buckets = buckets_for(docs.sparkSession, int(len(tokens) / share))
-    return np.unique(tokens[np.arange(1, buckets) * len(tokens) // buckets]) if len(tokens) else tokens
+    size = int(len(tokens) / share)
+    buckets = buckets_for(docs.sparkSession, size)
+    return np.unique(tokens[np.arange(1, buckets) * len(tokens) // buckets]) if len(tokens) else tokens, size
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -300,8 +352,8 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, characters: boo
     dealt_out = spread(rows)
     rows = rows if dealt_out is rows else stored(dealt_out, "texts")  # they are read several times
     rows = rows.where(F.col(OWN).isNotNull())  # true of all; with it, both joins below can use one shuffle of the texts
-    splitters = sampled_splitters(rows, length)
-    found = stored(suffixes(rows, splitters, length).groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA), "repeats")
+    splitters, size = sampled_splitters(rows, length)
+    found = stored(repeats_in(suffixes(rows, splitters, length), size), "repeats")
 
     def by_doc(spans: DataFrame) -> DataFrame:
         return spans.groupBy(F.col("doc").alias(OWN)).agg(F.collect_list("spans").alias("spans"))
@@ -309,8 +361,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, characters: boo
     doubtful = found.where("NOT sure")
     left = doubtful.agg(F.sum("passages")).first()[0] or 0  # a group can hold many passages, so they need buckets of their own
     single = passages(rows, by_doc(doubtful), even_splitters(buckets_for(docs.sparkSession, left)), length)
-    more = single.groupBy("bucket").applyInArrow(compared, SPAN_SCHEMA)
-    spans = by_doc(found.unionByName(more).where("sure"))
+    spans = by_doc(found.unionByName(repeats_in(single, left)).where("sure"))
 
     columns = ["text", "rest"]
     fields = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]

@@ -71,3 +71,24 @@ def test_buckets_grow_with_the_passages_left_to_compare(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_GROUPS", 10)
     assert repeats.buckets_for(spark, 1000) == 100
     assert sorted((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(docs, 200).collect()) == expected
+
+
+def test_what_many_buckets_find_in_a_text_travels_in_few_rows(spark, monkeypatch):
+    """Texts around one passage, all made up for this test."""
+    rng = random.Random(11)
+    passage = "".join(rng.choices("abcdefgh", k=500))
+    texts = [(i, "".join(rng.choices("abcdefgh", k=100)) + passage) for i in range(40)]
+    docs = spark.createDataFrame(texts, "_doc long, text string").coalesce(1)
+    spans = np.array([[0, 551]], dtype="<u4").tobytes()
+    doubtful = spark.createDataFrame([(i, [bytearray(spans)]) for i, _ in texts], "_doc long, spans array<binary>")
+    buckets = repeats.passages(docs, repeats.F.broadcast(doubtful), repeats.even_splitters(16), 50)
+
+    monkeypatch.setattr(repeats, "SHARE_GROUPS", 1001)
+    for size, shares in ((1000, 1), (3000, 3)):
+        rows = [repeats.shared_out(repeats.compared(pa.Table.from_pylist([r.asDict()])), shares) for r in buckets.collect()]
+        assert sum(map(len, rows)) <= 16 * shares  # a row for each text would make up to 16 * 39
+        found = repeats.repeats_in(buckets, size).collect()
+        assert sorted(r["doc"] for r in found) == list(range(1, 40))  # one row for each text, not one for each bucket too
+        for row in found:
+            [[start, count]] = repeats.spans_of(row["spans"]).tolist()
+            assert row["sure"] and 90 < start <= 100 and start + count == 551  # letters before the passage may agree too
